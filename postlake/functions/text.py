@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # '#' followed by a maximal run of letters, digits or '_'.
 HASHTAG_PATTERN = r"#([\p{L}\p{N}_]+)"
@@ -48,7 +49,7 @@ def caption_mentions(caption) -> Column:
 
 
 def _normalizer(form: str):
-    @pandas_udf("string")
+    @pandas_udf(StringType())
     def normalize(s: pd.Series) -> pd.Series:
         return s.map(
             lambda v: unicodedata.normalize(form, v) if isinstance(v, str) else v
