@@ -62,3 +62,12 @@ def assert_same_rows(df, folder: str, sql: str, digits: int = 6):
             f"rows differ: spark {sum(got.values())} vs sql {sum(want.values())}; "
             f"only in spark {extra}; only in sql {missing}"
         )
+
+
+def sample_folders(data_dir: str) -> list[str]:
+    """The smallest scale plus the folder of odd rows, when it exists beside it."""
+    folders = [os.path.join(data_dir, "sf0.001")]
+    odd = os.path.join(data_dir, "odd")
+    if os.path.isdir(odd):
+        folders.append(odd)
+    return folders
