@@ -16,6 +16,7 @@ from postlake.functions.media import feed_media
 from postlake.functions.text import caption_mentions, emoji, words
 from postlake.functions.time import ntz_to_epoch
 from postlake.operators.latest import first_and_last
+from postlake.operators.sequences import number_runs, with_previous
 from postlake.operators.ranking import top_with_ties
 from postlake.plans.context import inputs
 
@@ -171,24 +172,21 @@ def first_comment_latency_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def comment_sessions(comments: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Each commenter's activity split into sessions at silences longer than
-    ``gap_minutes``; equal times stay together."""
+    ``gap_minutes``; equal times stay together.
+
+    Ordering is done per commenter and day, with day summaries carrying the
+    previous time and the session count across days, so a very active
+    commenter is never sorted in a single task.
+    """
     cur = dedup_feed_comments(comments).where(
         F.col("owner").isNotNull() & F.col("created_at_utc").isNotNull()
+    ).select("owner", "post_key", "created_at_utc")
+    prev = with_previous(cur, ["owner"], "created_at_utc", "_prev")
+    gap = ntz_to_epoch("created_at_utc") - ntz_to_epoch("_prev")
+    flagged = prev.withColumn(
+        "_start", F.when(F.col("_prev").isNull() | (gap > gap_minutes * 60), 1).otherwise(0)
     )
-    by_owner = Window.partitionBy("owner").orderBy("created_at_utc")
-    prev = F.lag("created_at_utc").over(by_owner)
-    starts = cur.withColumn(
-        "_start",
-        F.when(
-            prev.isNull()
-            | (ntz_to_epoch("created_at_utc") - ntz_to_epoch(prev) > gap_minutes * 60),
-            1,
-        ).otherwise(0),
-    )
-    numbered = starts.withColumn(
-        "_session",
-        F.sum("_start").over(by_owner.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-    )
+    numbered = number_runs(flagged, ["owner"], "created_at_utc", "_start", "_session")
     return numbered.groupBy("owner", "_session").agg(
         F.min("created_at_utc").alias("session_start"),
         F.max("created_at_utc").alias("session_end"),
@@ -352,18 +350,20 @@ def emoji_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def account_activity_gaps(posts: DataFrame) -> DataFrame:
-    """Per owner: posts, first and last post and the longest silence in seconds."""
-    dated = posts.where(F.col("owner").isNotNull() & F.col("date").isNotNull())
-    by_owner = Window.partitionBy("owner").orderBy("date")
-    gaps = dated.select(
-        "owner", "date",
-        (ntz_to_epoch("date") - ntz_to_epoch(F.lag("date").over(by_owner))).alias("_gap"),
-    )
-    return gaps.groupBy("owner").agg(
+    """Per owner: posts, first and last post and the longest silence in seconds.
+
+    Consecutive posts are paired per owner and day, with day summaries for the
+    pairs that span days, so large accounts are not sorted in one task.
+    """
+    dated = posts.where(F.col("owner").isNotNull() & F.col("date").isNotNull()).select(
+        "owner", "date"
+    )
+    paired = with_previous(dated, ["owner"], "date", "_prev")
+    return paired.groupBy("owner").agg(
         F.count(F.lit(1)).alias("posts"),
         F.min("date").alias("first_post"),
         F.max("date").alias("last_post"),
-        F.max("_gap").alias("longest_gap_seconds"),
+        F.max(ntz_to_epoch("date") - ntz_to_epoch("_prev")).alias("longest_gap_seconds"),
     )
 
 

@@ -143,13 +143,17 @@ def engagement_forecast(
         F.count(F.lit(1)).cast("double").alias("posts"),
         F.coalesce(F.sum("likes"), F.lit(0)).cast("double").alias("likes"),
     )
-    last_week = weekly.agg(F.max("week").alias("last_week"))
+    # The anchor week is one scalar of the whole feed.
+    last_week = weekly.agg(F.max("week")).first()[0]
+    if last_week is None:
+        last_week = dt.date(1970, 1, 1)
+    weekly = weekly.withColumn("last_week", F.lit(last_week))
     n = float(history_weeks)
     sx = sum(range(history_weeks))
     sxx = sum(i * i for i in range(history_weeks))
     x = (F.lit(history_weeks - 1) - F.datediff("last_week", "week") / 7).cast("double")
     recent = (
-        weekly.join(F.broadcast(last_week), how="inner")
+        weekly
         .where(F.datediff("last_week", "week") < history_weeks * 7)
         .withColumn("x", x)
     )

@@ -124,3 +124,16 @@ def test_top_k_plan_limits_before_the_shuffle(spark, small):
     plan = engagement.top_posts_per_account(read_table(spark, small, "feed_posts"))
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in text
+
+
+def test_sessions_and_gaps_cross_midnight(spark):
+    t = dt.datetime(2024, 1, 1, 23, 50)
+    times = [t, t + dt.timedelta(minutes=20), t + dt.timedelta(hours=5), t + dt.timedelta(days=2)]
+    rows = [("p", i, i, "x", s, "u", 0) for i, s in enumerate(times)]
+    got = sorted((r.session_start, r.session_end, r.comments) for r in
+                 engagement.comment_sessions(feed_comments(spark, rows)).collect())
+    assert got == [(times[0], times[1], 2), (times[2], times[2], 1), (times[3], times[3], 1)]
+    posts = spark.createDataFrame(
+        [(f"k{i}", "o", s, None, None, None, None, 1, 0) for i, s in enumerate(times)], FEED_POSTS)
+    gaps = engagement.account_activity_gaps(posts).first()
+    assert (gaps.posts, gaps.longest_gap_seconds) == (4, int((times[3] - times[2]).total_seconds()))
