@@ -181,7 +181,7 @@ def comment_sessions(comments: DataFrame, gap_minutes: int = 30) -> DataFrame:
     cur = dedup_feed_comments(comments).where(
         F.col("owner").isNotNull() & F.col("created_at_utc").isNotNull()
     ).select("owner", "post_key", "created_at_utc")
-    prev = with_previous(cur, ["owner"], "created_at_utc", "_prev")
+    prev = with_previous(cur, ["owner"], "created_at_utc", "_prev", strict=True)
     gap = ntz_to_epoch("created_at_utc") - ntz_to_epoch("_prev")
     flagged = prev.withColumn(
         "_start", F.when(F.col("_prev").isNull() | (gap > gap_minutes * 60), 1).otherwise(0)
