@@ -72,9 +72,17 @@ def nfkc(c) -> Column:
     return _NFKC(_col(c))
 
 
+WHITESPACE = r"[\s\p{Z}]"
+
+
+def trim_whitespace(c) -> Column:
+    """Strip white space (tabs, line breaks and Unicode spaces too) at both ends."""
+    return F.regexp_replace(_col(c), f"^{WHITESPACE}+|{WHITESPACE}+$", "")
+
+
 def collapse_whitespace(c) -> Column:
     """Trim both ends and turn each inner run of white space into one space."""
-    return F.trim(F.regexp_replace(_col(c), r"[\s\p{Z}]+", " "))
+    return trim_whitespace(F.regexp_replace(_col(c), f"{WHITESPACE}+", " "))
 
 
 def normalize_caption(c) -> Column:
@@ -85,7 +93,7 @@ def normalize_caption(c) -> Column:
 
 def fold_tag(c) -> Column:
     """NFC, trimmed, lower-cased tag; null or empty gives null."""
-    folded = F.lower(F.trim(nfc(c), r"\s"))
+    folded = F.lower(trim_whitespace(nfc(c)))
     return F.nullif(folded, F.lit(""))
 
 

@@ -79,6 +79,7 @@ def test_silver_plan_prunes_nested_columns(spark, small):
     (gold.most_commented_post_job, gold.MOST_COMMENTED_POST_SQL),
     (gold.publish_comments_of_most_commented_post, gold.COMMENTS_OF_MOST_COMMENTED_POST_SQL),
     (gold.comments_of_most_commented_post_own_dates, gold.COMMENTS_OF_MOST_COMMENTED_POST_OWN_DATES_SQL),
+    (gold.hashtag_rank_folded_job, gold.HASHTAG_RANK_FOLDED_SQL),
 ])
 def test_jobs_match_reference_sql(spark, data_dir, job, sql):
     for folder in sample_folders(data_dir):
@@ -126,3 +127,13 @@ def test_refresh_lake_checks_conflicts_first_and_forced_rerun_is_idempotent(spar
              refresh_lake(spark, root, db, force=True, bronze=bronze).collect()}
     assert again == first
     assert sorted(map(str, spark.table(f"{db}.hashtag_rank").collect())) == before
+
+
+def test_folded_rank_merges_case_form_and_spaces(spark):
+    df = spark.createDataFrame(
+        [("p1", "Sun"), ("p1", " sun"), ("p2", "SUN\t"), ("p2", "cafe\u0301"), ("p3", "caf\u00e9"),
+         (None, "sun"), ("p4", None), ("p4", "  ")],
+        "post_id string, hashtags string",
+    )
+    got = sorted(tuple(r) for r in gold.hashtag_rank_folded(df).collect())
+    assert got == [("caf\u00e9", 2, 2), ("sun", 4, 2)]
