@@ -40,30 +40,41 @@ def change_order(ts: Column, op: Column) -> Column:
 
 
 def comments_array_to_map(arr: Column) -> Column:
-    """Comment array to a map by ``comment_id`` (the later entry wins on a
-    repeated id; elements without an id are dropped; null stays null).
-
-    Entries are sorted by (id, position descending) so the last entry of each
-    id comes first in its run, and runs are cut with a neighbour test: n log n
-    per array, which matters for a post with thousands of comments.
+    """Comment array to a map by ``comment_id`` in document order (the later
+    entry wins on a repeated id; elements without an id are dropped; null
+    stays null).
+
+    Arrays whose ids are all distinct, the normal case, convert in one pass.
+    Arrays with repeats are sorted by (id, position descending) so each id's
+    last entry leads its run, cut by a neighbour test and put back in position
+    order: n log n, which matters for a post with thousands of comments.
     """
     keyed = F.filter(arr, lambda c: c["comment_id"].isNotNull())
+
+    def body(c):
+        return F.struct(c["author"].alias("author"), c["date"].alias("date"),
+                        c["text"].alias("text"), c["likes"].alias("likes"))
+
+    fast = F.map_from_entries(
+        F.transform(keyed, lambda c: F.struct(c["comment_id"].alias("key"), body(c).alias("value")))
+    )
     indexed = F.transform(
         keyed,
-        lambda c, i: F.struct(
-            c["comment_id"].alias("k"),
-            (-i).alias("neg_pos"),
-            F.struct(c["author"].alias("author"), c["date"].alias("date"),
-                     c["text"].alias("text"), c["likes"].alias("likes")).alias("v"),
-        ),
+        lambda c, i: F.struct(c["comment_id"].alias("k"), (-i).alias("neg_pos"), body(c).alias("v")),
     )
     ordered = F.array_sort(indexed)
     last = F.filter(
         ordered,
         lambda e, j: F.coalesce(e["k"] != F.get(ordered, j - 1)["k"], F.lit(True)),
     )
-    entries = F.transform(last, lambda e: F.struct(e["k"].alias("key"), e["v"].alias("value")))
-    return F.when(arr.isNotNull(), F.map_from_entries(entries))
+    by_position = F.array_sort(F.transform(
+        last, lambda e: F.struct((-e["neg_pos"]).alias("pos"), e["k"].alias("key"), e["v"].alias("value"))
+    ))
+    slow = F.map_from_entries(
+        F.transform(by_position, lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value")))
+    )
+    unique = F.size(F.array_distinct(F.transform(keyed, lambda c: c["comment_id"]))) == F.size(keyed)
+    return F.when(arr.isNotNull(), F.when(unique, fast).otherwise(slow))
 
 
 def current_versions(bronze: DataFrame) -> DataFrame:
