@@ -77,12 +77,17 @@ def comments_array_to_map(arr: Column) -> Column:
     return F.when(arr.isNotNull(), F.when(unique, fast).otherwise(slow))
 
 
-def current_versions(bronze: DataFrame) -> DataFrame:
+def current_versions(bronze: DataFrame, results: Column | None = None) -> DataFrame:
     """Per envelope id the winning change row (deletes dropped), as
-    ``id, results, version_ts, versions``."""
+    ``id, results, version_ts, versions``.
+
+    ``results`` may replace the stored struct with a smaller one, so that a
+    report carries (and the scan reads) only the fields it uses.
+    """
+    payload = F.col("results") if results is None else results
     order = change_order(F.col("_ts"), F.col("__usr_opType"))
     picked = bronze.groupBy("id").agg(
-        F.max_by(F.struct("results", "__usr_opType", order.alias("o")), order).alias("w"),
+        F.max_by(F.struct(payload.alias("results"), "__usr_opType", order.alias("o")), order).alias("w"),
         F.count_distinct("_etag").alias("versions"),
     )
     return picked.where(F.col("w.__usr_opType") != "delete").select(
@@ -114,12 +119,19 @@ def latest_post_versions_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def media_by_type(bronze: DataFrame) -> DataFrame:
     """Engagement of current documents grouped by media type (null is a group)."""
-    cur = current_versions(bronze).where(F.col("results").isNotNull())
+    r = F.col("results")
+    slim = F.when(r.isNotNull(), F.struct(
+        r["media"].alias("media"),
+        r["likes"].alias("likes"),
+        r["video_viewers_count"].alias("viewers"),
+        F.coalesce(F.size(r["comments"]), F.lit(0)).alias("n_comments"),
+    ))
+    cur = current_versions(bronze, slim).where(F.col("results").isNotNull())
     return cur.groupBy(F.col("results.media").alias("media")).agg(
         F.count(F.lit(1)).alias("documents"),
         F.avg("results.likes").alias("avg_likes"),
-        F.avg("results.video_viewers_count").alias("avg_viewers"),
-        F.avg(F.coalesce(F.size("results.comments"), F.lit(0))).alias("avg_comments"),
+        F.avg("results.viewers").alias("avg_viewers"),
+        F.avg("results.n_comments").alias("avg_comments"),
     )
 
 

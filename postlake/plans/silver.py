@@ -46,9 +46,8 @@ def silver_comments(bronze: DataFrame) -> DataFrame:
     A null or empty array gives no row; a malformed date gives a null time.
     """
     exploded = bronze.select(
-        F.col("results.id").alias("post_id"),
-        F.explode("results.comments").alias("c"),
-    )
+        F.col("results.id").alias("post_id"), F.col("results.comments").alias("_list")
+    ).select("post_id", F.explode("_list").alias("c"))
     return exploded.select(
         "post_id",
         F.col("c.comment_id").alias("comment_id"),
@@ -60,10 +59,11 @@ def silver_comments(bronze: DataFrame) -> DataFrame:
 
 
 def _explode_list(bronze: DataFrame, field: str) -> DataFrame:
+    # Project the two nested fields first, so the scan reads only them whatever
+    # runs downstream of the explode.
     return bronze.select(
-        F.col("results.id").alias("post_id"),
-        F.explode(f"results.{field}").alias(field),
-    )
+        F.col("results.id").alias("post_id"), F.col(f"results.{field}").alias("_list")
+    ).select("post_id", F.explode("_list").alias(field))
 
 
 def silver_hashtags(bronze: DataFrame) -> DataFrame:

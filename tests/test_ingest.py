@@ -167,3 +167,42 @@ def test_normalize_matches_brute_force_on_sample(spark, small):
     got = sorted((r.path, r.id, r.result_id) for r in ingest.normalize_raw_files(
         spark.read.parquet(os.path.join(small, "raw_post_files.parquet")), BASE, "skip").collect())
     assert got == _python_normalize(small)
+
+
+def test_folder_readers_filter_names_case_sensitively(spark, tmp_path):
+    from postlake.sources import read_json_documents, read_media_files
+
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    (raw / "a.json").write_text('{\n  "k": {"date": 1}\n}\n')
+    (raw / "b.JSON").write_text("{}")
+    (raw / "c.json.tmp").write_text("{}")
+    docs = read_json_documents(spark, str(raw)).collect()
+    assert [os.path.basename(r.path) for r in docs] == ["a.json"]
+    assert json.loads(docs[0].json) == {"k": {"date": 1}}
+    media = tmp_path / "media"
+    media.mkdir()
+    for name in ["a.jpg", "b.mp4", "c.JPG", "x.txt"]:
+        (media / name).write_bytes(b"bytes of " + name.encode())
+    got = sorted((r.name, r.length) for r in read_media_files(spark, str(media)).collect())
+    assert got == [("a.jpg", 14), ("b.mp4", 14)]
+
+
+def test_export_records_from_feeds(spark):
+    import datetime as dt
+
+    from postlake.schemas import FEED_POSTS
+
+    posts = spark.createDataFrame(
+        [("k1", "o", dt.datetime(2024, 8, 23, 10), "p.jpg", "", None, "#Sun @a.b x@y.z", 5, 9),
+         ("k2", "o", dt.datetime(2024, 8, 23, 10), None, "v.mp4", 7, None, None, 0)], FEED_POSTS)
+    comments = spark.createDataFrame([("k1", 1, 20, "hi", dt.datetime(2024, 8, 23, 11), "u", 1)], FEED_COMMENTS)
+    out = {r.post_key: r for r in ingest.post_records(posts, comments, "2024-09-01 12:00:00").collect()}
+    k1, k2 = out["k1"], out["k2"]
+    assert (k1.date, k1.media, k1.hashtags, k1.mentions, k1.post_comments) == (
+        1724407200, "photo", ["sun"], ["a.b"], 9)
+    assert list(k1.comments) == ["20"] and k2.comments == {} and k2.media == "video"
+    assert k1.ingestion_date == "2024-09-01 12:00:00.000000"
+    assert k1.file_name == f"{k1.uuid}_20240823_20240901.json"
+    again = ingest.post_records(posts, comments, "2024-09-02 00:00:00").where("post_key = 'k1'").first()
+    assert again.uuid == k1.uuid
