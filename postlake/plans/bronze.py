@@ -10,7 +10,7 @@ map-side, so a document with a long history does not pile up in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlake.functions.time import parse_second_text
@@ -269,3 +269,75 @@ UNION ALL SELECT 'null_hashtag', count(*) FILTER (WHERE t IS NULL) FROM h
 UNION ALL SELECT 'empty_media_url', count(*) FILTER (WHERE results.media_url = '') FROM bronze_posts
 UNION ALL SELECT 'repeated_rows', count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM bronze_posts)) FROM bronze_posts
 """
+
+
+# ---------------------------------------------------------------------------
+# Current silver posts and like growth across stored versions.
+# ---------------------------------------------------------------------------
+
+
+def silver_posts_current(bronze: DataFrame) -> DataFrame:
+    """Silver post columns over the current version of each document only:
+    one row per live document, where silver posts keep every change row."""
+    cur = current_versions(bronze).where(F.col("results").isNotNull())
+    return silver_posts(cur)
+
+
+def silver_posts_current_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver posts built from the current document versions."""
+    return silver_posts_current(inputs(spark, folder).table("bronze_posts"))
+
+
+def like_growth(bronze: DataFrame) -> DataFrame:
+    """Likes gained between consecutive stored versions of each document.
+
+    Versions are the distinct ``_etag`` rows with results, ordered by store
+    time; a document's versions are few, so the per-document window is small.
+    """
+    versions = (
+        bronze.where(F.col("results").isNotNull())
+        .select("id", "_etag", F.col("_ts").try_cast("long").alias("ts"),
+                F.col("results.likes").alias("likes"))
+        .dropDuplicates(["_etag"])
+        .where(F.col("ts").isNotNull())
+    )
+    w = Window.partitionBy("id").orderBy("ts", "_etag")
+    prev_ts, prev_likes = F.lag("ts").over(w), F.lag("likes").over(w)
+    step = versions.select(
+        "id", F.col("ts").alias("version_ts"), prev_ts.alias("prev_ts"), "likes",
+        prev_likes.alias("prev_likes"),
+    ).where(F.col("prev_ts").isNotNull())
+    delta = F.col("likes") - F.col("prev_likes")
+    hours = (F.col("version_ts") - F.col("prev_ts")) / 3600.0
+    return step.select(
+        "id", "version_ts", "prev_ts", "likes", "prev_likes", delta.alias("delta"),
+        F.when(hours > 0, delta / hours).alias("likes_per_hour"),
+    )
+
+
+def like_growth_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Likes gained per hour between stored versions of each post document."""
+    return like_growth(inputs(spark, folder).table("bronze_posts"))
+
+
+SILVER_POSTS_CURRENT_SQL = f"""
+WITH {_CURRENT_CTE}
+SELECT results.id AS id,
+       strftime(make_timestamp(results.date * 1000000), '%Y-%m-%d %H:%M:%S') AS created_date,
+       results.media AS media, results.media_url AS media_url,
+       results.video_viewers_count AS video_viewers_count, results.caption AS caption,
+       results.likes AS likes, results.post_comments AS post_comments,
+       results.ingestion_date AS ingestion_date
+FROM cur WHERE results IS NOT NULL
+"""
+
+LIKE_GROWTH_SQL = """
+WITH v AS (SELECT DISTINCT ON (_etag) id, _etag, TRY_CAST(_ts AS BIGINT) AS ts, results.likes AS likes
+           FROM bronze_posts WHERE results IS NOT NULL),
+s AS (SELECT id, ts AS version_ts, lag(ts) OVER w AS prev_ts, likes, lag(likes) OVER w AS prev_likes
+      FROM v WHERE ts IS NOT NULL WINDOW w AS (PARTITION BY id ORDER BY ts, _etag))
+SELECT id, version_ts, prev_ts, likes, prev_likes, likes - prev_likes AS delta,
+       CASE WHEN version_ts > prev_ts THEN (likes - prev_likes) / ((version_ts - prev_ts) / 3600.0) END
+         AS likes_per_hour
+FROM s WHERE prev_ts IS NOT NULL
+"""

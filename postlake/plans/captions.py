@@ -294,3 +294,68 @@ g AS (SELECT norm, min(post_key) AS group_first, count(*) AS group_size
       FROM n WHERE norm IS NOT NULL GROUP BY norm HAVING count(*) >= 2)
 SELECT n.post_key, g.group_first, g.group_size FROM n JOIN g USING (norm)
 """
+
+
+def hashtag_pair_lift(posts: DataFrame, min_posts: int = 2) -> DataFrame:
+    """How much more often two hashtags appear together than independence
+    predicts: lift = posts(a, b) * N / (posts(a) * posts(b)), N = posts with
+    any hashtag.  Pairs used together in fewer than ``min_posts`` posts are
+    left out, since their lift is noise."""
+    tags = F.array_distinct(caption_hashtags("caption"))
+    tagged = posts.select("post_key", tags.alias("tags")).where(F.size("tags") > 0)
+    per_tag = tagged.select(F.explode("tags").alias("tag")).groupBy("tag").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    total = tagged.count()
+    pairs = hashtag_pairs(posts).where(F.col("posts") >= min_posts)
+    a = per_tag.select(F.col("tag").alias("tag_a"), F.col("n").alias("posts_a"))
+    b = per_tag.select(F.col("tag").alias("tag_b"), F.col("n").alias("posts_b"))
+    return pairs.join(a, "tag_a").join(b, "tag_b").select(
+        "tag_a", "tag_b", "posts", "posts_a", "posts_b",
+        (F.col("posts") * F.lit(float(total)) / (F.col("posts_a") * F.col("posts_b"))).alias("lift"),
+    )
+
+
+def hashtag_pair_lift_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Hashtag pairs used together more often than chance, for tag suggestions."""
+    return hashtag_pair_lift(inputs(spark, folder).table("feed_posts"))
+
+
+def mutual_mentions(posts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Pairs of accounts that mention each other in captions, with the posts
+    each way (account_a < account_b)."""
+    edges = mention_edges(posts, profiles).where(F.col("source") != F.col("target"))
+    fwd = edges.select(F.col("source").alias("account_a"), F.col("target").alias("account_b"),
+                       F.col("posts").alias("posts_a_to_b"))
+    back = edges.select(F.col("target").alias("account_a"), F.col("source").alias("account_b"),
+                        F.col("posts").alias("posts_b_to_a"))
+    return fwd.join(back, ["account_a", "account_b"]).where(F.col("account_a") < F.col("account_b"))
+
+
+def mutual_mentions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that mention each other."""
+    run = inputs(spark, folder)
+    return mutual_mentions(run.table("feed_posts"), run.table("profiles"))
+
+
+HASHTAG_PAIR_LIFT_SQL = f"""
+WITH {_HASHTAGS_CTE},
+d AS (SELECT DISTINCT post_key, hashtag FROM occ),
+n AS (SELECT count(DISTINCT post_key) AS total FROM d),
+t AS (SELECT hashtag, count(*) AS c FROM d GROUP BY hashtag),
+p AS (SELECT a.hashtag AS tag_a, b.hashtag AS tag_b, count(*) AS posts
+      FROM d a JOIN d b ON a.post_key = b.post_key AND a.hashtag < b.hashtag GROUP BY 1, 2)
+SELECT p.tag_a, p.tag_b, p.posts, ta.c AS posts_a, tb.c AS posts_b,
+       p.posts * n.total::DOUBLE / (ta.c * tb.c) AS lift
+FROM p JOIN t ta ON ta.hashtag = p.tag_a JOIN t tb ON tb.hashtag = p.tag_b, n
+WHERE p.posts >= 2
+"""
+
+MUTUAL_MENTIONS_SQL = f"""
+WITH {_MENTIONS_CTE},
+e AS (SELECT owner AS source, mention AS target, count(DISTINCT post_key) AS posts
+      FROM mocc WHERE owner IS NOT NULL AND owner <> mention GROUP BY 1, 2)
+SELECT f.source AS account_a, f.target AS account_b, f.posts AS posts_a_to_b, b.posts AS posts_b_to_a
+FROM e f JOIN e b ON b.source = f.target AND b.target = f.source
+WHERE f.source < f.target
+"""

@@ -39,6 +39,10 @@ CASES = [
     (profiles.profile_history_job, profiles.PROFILE_HISTORY_SQL),
     (bronze.media_by_type_job, bronze.MEDIA_BY_TYPE_SQL),
     (bronze.bronze_quality_report_job, bronze.BRONZE_QUALITY_REPORT_SQL),
+    (bronze.silver_posts_current_job, bronze.SILVER_POSTS_CURRENT_SQL),
+    (bronze.like_growth_job, bronze.LIKE_GROWTH_SQL),
+    (captions.hashtag_pair_lift_job, captions.HASHTAG_PAIR_LIFT_SQL),
+    (captions.mutual_mentions_job, captions.MUTUAL_MENTIONS_SQL),
 ]
 
 
