@@ -71,12 +71,17 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-10,
+    checkpoint_every: int = 1,
 ) -> DataFrame:
     """``(node, rank)`` for a weighted directed graph ``src, dst, weight``.
 
     rank(v) = (1 - d)/N + d * (sum_u rank(u) * w(u,v) / W(u) + D/N), where W(u)
     is u's total out-weight and D the rank held by nodes without out-edges.
     Iterates from the uniform vector until the L1 change is below ``tol``.
+    Every ``checkpoint_every`` rounds the ranks are checkpointed (other rounds
+    are cached).  Checkpointing every round is the default: it keeps each
+    round's plan small, which is faster than caching, and bounds what a lost
+    executor replays to one round.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -100,7 +105,9 @@ def pagerank(
         return spark.createDataFrame([], "node string, rank double")
     ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint()
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).collect()[0][0] or 0.0
+    rounds = 0
     while True:
+        rounds += 1
         flow = (
             links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
             .groupBy("dst")
@@ -113,8 +120,8 @@ def pagerank(
                 "node", "has_out",
                 (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
             )
-            .checkpoint()
         )
+        new = new.checkpoint() if rounds % checkpoint_every == 0 else new.cache()
         stats = (
             new.alias("a").join(ranks.alias("b"), "node")
             .agg(
@@ -123,8 +130,13 @@ def pagerank(
             )
             .collect()[0]
         )
+        if ranks.is_cached:
+            ranks.unpersist()
         ranks = new
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tol:
             break
-    return ranks.select("node", "rank")
+    result = ranks.select("node", "rank").checkpoint()
+    if ranks.is_cached:
+        ranks.unpersist()
+    return result

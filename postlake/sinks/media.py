@@ -1,70 +1,47 @@
 """The media object store: binary objects keyed by ``media/<name>``.
 
-The store is a Parquet table ``(key, length, content, bucket)`` partitioned by
-a hash bucket of the key.  An upload rewrites only the buckets it touches:
-their surviving objects plus the new ones are staged in a fresh folder, then
-swapped in with dynamic partition overwrite, so untouched buckets are never
-read or written.  The store has a single writer at a time.
+The store is an append-only Parquet table ``(key, length, content, _upload)``
+partitioned by upload.  Each upload writes only its own files into a new
+partition, so its cost is the size of what is uploaded, never of the store.
+The current object of a key is the one from its latest upload: uploading an
+existing key replaces it, and keys not uploaded stay as they were.  Reading
+resolves the latest upload per key from the keys alone and then fetches those
+objects, so object bytes are shuffled once.  The store has a single writer at
+a time (upload ids are ordered by time).
 """
 
 from __future__ import annotations
 
-import uuid
+import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-DEFAULT_BUCKETS = 64
+UPLOAD_COL = "_upload"
 
 
-def _bucket(key_col, buckets: int):
-    return F.pmod(F.xxhash64(key_col), F.lit(buckets)).cast("int")
-
-
-def store_media(
-    files: DataFrame,
-    path: str,
-    prefix: str = "media/",
-    buckets: int = DEFAULT_BUCKETS,
-) -> str:
+def store_media(files: DataFrame, path: str, prefix: str = "media/") -> str:
     """Upload ``files`` (``name, content``) as objects ``<prefix><name>``.
 
-    Uploading an existing key replaces its object; other objects stay.  Returns
-    the store path.
+    Returns the store path.
     """
-    spark = files.sparkSession
-    new = files.select(
+    upload = time.time_ns()
+    objects = files.select(
         F.concat(F.lit(prefix), F.col("name")).alias("key"),
         F.length("content").cast("long").alias("length"),
         F.col("content"),
-    ).withColumn("bucket", _bucket(F.col("key"), buckets))
-    new = new.dropDuplicates(["key"])
-    try:
-        current = spark.read.parquet(path)
-    except AnalysisException:
-        current = None
-    if current is None:
-        new.write.mode("errorifexists").partitionBy("bucket").parquet(path)
-        return path
-    touched = new.select("bucket").distinct()
-    kept = (
-        current.join(touched, "bucket", "left_semi")
-        .join(new.select("key"), "key", "left_anti")
-        .select("key", "length", "content", "bucket")
-    )
-    staged = f"{path.rstrip('/')}_work/staged_{uuid.uuid4().hex}"
-    kept.unionByName(new).write.mode("errorifexists").partitionBy("bucket").parquet(staged)
+    ).dropDuplicates(["key"])
     (
-        spark.read.parquet(staged)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
+        objects.withColumn(UPLOAD_COL, F.lit(upload))
+        .write.mode("append")
+        .partitionBy(UPLOAD_COL)
         .parquet(path)
     )
     return path
 
 
-def read_media_store(spark, path: str) -> DataFrame:
-    """All stored objects as ``(key, length, content)``."""
-    return spark.read.parquet(path).select("key", "length", "content")
+def read_media_store(spark: SparkSession, path: str) -> DataFrame:
+    """The current objects as ``(key, length, content)``."""
+    store = spark.read.parquet(path)
+    latest = store.groupBy("key").agg(F.max(UPLOAD_COL).alias(UPLOAD_COL))
+    return store.join(latest, ["key", UPLOAD_COL]).select("key", "length", "content")

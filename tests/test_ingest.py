@@ -114,8 +114,8 @@ def test_named_json_documents_keep_nulls_and_replace(spark, tmp_path):
 def test_media_store_replaces_same_names_and_keeps_others(spark, tmp_path):
     path = str(tmp_path / "objects")
     first = spark.createDataFrame([("a.jpg", b"1"), ("b.mp4", b"22")], "name string, content binary")
-    store_media(first, path, buckets=4)
-    store_media(spark.createDataFrame([("a.jpg", b"333")], first.schema), path, buckets=4)
+    store_media(first, path)
+    store_media(spark.createDataFrame([("a.jpg", b"333")], first.schema), path)
     got = {r.key: (r.length, bytes(r.content)) for r in read_media_store(spark, path).collect()}
     assert got == {"media/a.jpg": (3, b"333"), "media/b.mp4": (2, b"22")}
 
