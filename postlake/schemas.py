@@ -7,8 +7,6 @@ ignored when a document is parsed.
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
-    BooleanType,
-    DoubleType,
     LongType,
     MapType,
     StringType,
@@ -200,9 +198,3 @@ TABLE_SCHEMAS = {
     "bronze_posts": BRONZE,
     "media_files": MEDIA_FILES,
 }
-
-__all__ = [
-    "BooleanType",
-    "DoubleType",
-    "TABLE_SCHEMAS",
-]
