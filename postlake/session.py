@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 LAKE_ROOT_CONF = "postlake.lake.root"
+CHECKPOINT_ROOT_CONF = "postlake.checkpoint.root"
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -26,18 +27,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this must be set (a shared, fault-tolerant store).  When it is
     unset and Spark runs in local mode, a fresh local folder is created and
-    registered, which is what tests and single-machine runs want.
+    registered as the context's checkpoint folder, which is what tests and
+    single-machine runs want.  ``spark.checkpoint.dir`` itself cannot change
+    at runtime, so the chosen folder is remembered under ``postlake.checkpoint.root``.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        or spark.conf.get(CHECKPOINT_ROOT_CONF, None)
+    )
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir must name a shared folder on a cluster"
-            )
-        root = tempfile.mkdtemp(prefix="postlake-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = spark.sparkContext.getCheckpointDir()
+        if not root:
+            if not spark.sparkContext.master.startswith("local"):
+                raise RuntimeError(
+                    "spark.checkpoint.dir must name a shared folder on a cluster"
+                )
+            root = tempfile.mkdtemp(prefix="postlake-ckpt-")
+        spark.conf.set(CHECKPOINT_ROOT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -1,13 +1,13 @@
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+from postlake.session import checkpoint_root
+
 
 @pytest.fixture(scope="session")
 def spark():
-    ckpt = tempfile.mkdtemp(prefix="postlake-test-ckpt-")
     session = (
         SparkSession.builder.master("local[*]")
         .appName("postlake-tests")
@@ -18,8 +18,9 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", ckpt)
+    # Uses spark.checkpoint.dir when the installation sets it; otherwise the
+    # library registers a fresh local folder (local mode only).
+    checkpoint_root(session)
     yield session
     session.stop()
 
