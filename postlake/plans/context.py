@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlake.session import fresh_dir, use_utc
+from postlake.session import fresh_dir, lake_root, use_utc
 from postlake.sources.tables import read_table
 
 
@@ -23,6 +23,11 @@ class Run:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
+    def shared(self, purpose: str) -> str:
+        """A stable folder under the lake root that every run writes to, for
+        outputs addressed by name (reruns replace same-named files)."""
+        return f"{lake_root(self.spark)}/{purpose}"
+
 
 def start(spark: SparkSession, folder: str, purpose: str = "lake") -> Run:
     """Pin UTC and allocate a fresh lake root and catalog database for a run."""
