@@ -87,3 +87,46 @@ def test_comment_counts_and_dedup_across_restarts(spark, tmp_path):
     assert counts == [("p", 2, t + dt.timedelta(hours=1)), ("q", 1, t)]
     dedup = spark.read.parquet(dedup_out).drop("_batch")
     assert dedup.count() == 3
+
+
+def test_late_comments_are_diverted_not_dropped(spark, tmp_path):
+    folder, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    os.makedirs(folder)
+    t = dt.datetime(2024, 1, 10, 12, 0, 0)
+    waves = [
+        [("p", 1, 1, "a", t, "u", 0), ("p", 2, 2, "b", t + dt.timedelta(minutes=10), "u", 0)],
+        # Watermark is now 12:10 - 6 h = 06:10; 05:00 is late, 07:00 is not.
+        [("p", 3, 3, "c", t - dt.timedelta(hours=7), "u", 0), ("q", 1, 4, "d", t - dt.timedelta(hours=5), "u", 0)],
+    ]
+    for i, rows in enumerate(waves):
+        land(spark.createDataFrame(rows, FEED_COMMENTS), folder, "feed_comments", i)
+        jobs.late_comments(jobs.read_stream(spark, folder, "feed_comments"), out, ckpt).awaitTermination()
+    got = sorted(tuple(r) for r in jobs.hourly_with_late(spark, out).collect())
+    assert got == [
+        ("p", dt.datetime(2024, 1, 10, 5), 0, 1),
+        ("p", dt.datetime(2024, 1, 10, 12), 2, 0),
+        ("q", dt.datetime(2024, 1, 10, 7), 1, 0),
+    ]
+
+
+def test_hashtag_windows_update_across_restarts(spark, tmp_path):
+    from postlake.schemas import FEED_POSTS
+
+    folder, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    os.makedirs(folder)
+    t = dt.datetime(2024, 1, 10, 12, 30)
+    waves = [
+        [("k1", "o", t, None, None, None, "#a #a #b", 1, 0)],
+        [("k2", "o", t + dt.timedelta(minutes=20), None, None, None, "#A", 1, 0),
+         ("k3", "o", t - dt.timedelta(days=3), None, None, None, "#a", 1, 0),
+         ("k4", "o", None, None, None, None, "#a", 1, 0)],
+    ]
+    for i, rows in enumerate(waves):
+        land(spark.createDataFrame(rows, FEED_POSTS), folder, "feed_posts", i)
+        jobs.hashtag_windows(jobs.read_stream(spark, folder, "feed_posts"), out, ckpt).awaitTermination()
+    got = sorted(tuple(r) for r in jobs.current_windows(spark, out).collect())
+    assert got == [
+        (dt.datetime(2024, 1, 7, 12), "a", 1),
+        (dt.datetime(2024, 1, 10, 12), "a", 2),
+        (dt.datetime(2024, 1, 10, 12), "b", 1),
+    ]
