@@ -6,9 +6,8 @@ lineage and makes a lost executor cost one round, not the whole history.  The
 loop stops on convergence, measured by one small aggregate per round; only
 that scalar goes to the driver.
 
-* Connected components: min-label propagation.  Every node starts with its own
-  name as label and repeatedly takes the smallest label among itself and its
-  neighbours; rounds are bounded by the graph's diameter.
+* Connected components: alternating large-star and small-star rounds, which
+  turn every component into a star around its smallest node.
 * PageRank: power iteration with dangling mass spread evenly, until the L1
   change between rounds falls below a tolerance.
 """
@@ -21,44 +20,80 @@ from pyspark.sql import functions as F
 from postlake.session import checkpoint_root
 
 
+def _undirected(edges: DataFrame) -> DataFrame:
+    """Both directions of every edge, self-loops dropped (repeats are harmless:
+    each step takes minima and deduplicates its output)."""
+    return (
+        edges.select("src", "dst")
+        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        .where(F.col("src") != F.col("dst"))
+    )
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Connect every larger neighbour of each node to the smallest node of its
+    closed neighbourhood."""
+    und = _undirected(edges)
+    low = und.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("m"))
+    return (
+        und.join(low, "src")
+        .where(F.col("dst") > F.col("src"))
+        .select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+        .distinct()
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Connect each node and its smaller neighbours to the smallest of them."""
+    und = _undirected(edges)
+    smaller = und.where(F.col("dst") < F.col("src"))
+    low = smaller.groupBy("src").agg(F.min("dst").alias("m"))
+    members = smaller.select("src", F.col("dst").alias("v")).unionByName(
+        smaller.select("src", F.col("src").alias("v"))
+    )
+    return (
+        members.join(low, "src")
+        .where(F.col("v") != F.col("m"))
+        .select(F.col("v").alias("src"), F.col("m").alias("dst"))
+        .distinct()
+    )
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """``(node, component)`` where component is the smallest node name
     (code-point order) of the node's connected component.
 
     ``edges`` has columns ``src, dst`` (undirected); ``nodes`` (column
-    ``node``) adds isolated nodes.
+    ``node``) adds isolated nodes.  Alternates the large-star and small-star
+    steps (Kiveris et al., 2014) until every component is a star around its
+    smallest node: each node then has one edge, to a node with none.  The
+    number of rounds grows with the logarithm of component size, not with
+    the graph's diameter.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    both = (
-        edges.select("src", "dst")
-        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
-        .checkpoint()
-    )
-    all_nodes = both.select(F.col("src").alias("node"))
-    if nodes is not None:
-        all_nodes = all_nodes.unionByName(nodes.select("node"))
-    labels = all_nodes.distinct().select("node", F.col("node").alias("label")).checkpoint()
+    current = _undirected(edges).where(F.col("src") > F.col("dst")).distinct().checkpoint()
     while True:
-        offers = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
+        current = _small_star(_large_star(current)).checkpoint()
+        # Converged when every node has at most one edge and no edge ends at a
+        # node that has one itself: one aggregate per node answers both.
+        roles = (
+            current.select("src", F.lit(1).alias("out"), F.lit(0).alias("inn"))
+            .unionByName(current.select(F.col("dst").alias("src"), F.lit(0).alias("out"),
+                                        F.lit(1).alias("inn")))
+            .groupBy("src")
+            .agg(F.sum("out").alias("out"), F.max("inn").alias("inn"))
         )
-        proposed = (
-            labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        )
-        updated = proposed.checkpoint()
-        changed = (
-            updated.alias("n").join(labels.alias("o"), "node")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
+        unsettled = roles.where((F.col("out") > 1) | ((F.col("out") > 0) & (F.col("inn") > 0)))
+        if unsettled.limit(1).count() == 0:
             break
-    return labels.select("node", F.col("label").alias("component"))
+    labels = current.select(F.col("src").alias("node"), F.col("dst").alias("label"))
+    roots = current.select(F.col("dst").alias("node"), F.col("dst").alias("label"))
+    known = labels.unionByName(roots)
+    if nodes is not None:
+        alone = nodes.select("node").distinct().join(known.select("node"), "node", "left_anti")
+        known = known.unionByName(alone.select("node", F.col("node").alias("label")))
+    return known.distinct().select("node", F.col("label").alias("component"))
 
 
 def component_sizes(labels: DataFrame) -> DataFrame:

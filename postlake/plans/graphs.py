@@ -9,6 +9,7 @@ from postlake.operators.graph import component_sizes, connected_components, page
 from postlake.plans.captions import hashtag_occurrences, mention_edges
 from postlake.plans.context import inputs
 from postlake.plans.engagement import dedup_feed_comments
+from postlake.session import checkpoint_root
 
 
 def commenter_components(posts: DataFrame, comments: DataFrame) -> DataFrame:
@@ -17,11 +18,14 @@ def commenter_components(posts: DataFrame, comments: DataFrame) -> DataFrame:
     owners = posts.where(F.col("owner").isNotNull()).select(
         "post_key", F.col("owner").alias("account")
     )
+    # The edge list feeds both the edges and the node list: build it once.
+    checkpoint_root(posts.sparkSession)
     links = (
         cur.select("post_key", F.col("owner").alias("commenter"))
         .join(owners, "post_key")
         .select(F.col("commenter").alias("src"), F.col("account").alias("dst"))
         .distinct()
+        .checkpoint()
     )
     nodes = links.select(F.col("src").alias("node")).unionByName(
         links.select(F.col("dst").alias("node"))
@@ -43,7 +47,8 @@ def hashtag_components(posts: DataFrame) -> DataFrame:
     same tags as every pair would, with one edge per tag instead of a square
     number of pairs.
     """
-    occ = hashtag_occurrences(posts).select("post_key", "hashtag").distinct()
+    checkpoint_root(posts.sparkSession)
+    occ = hashtag_occurrences(posts).select("post_key", "hashtag").distinct().checkpoint()
     hub = occ.groupBy("post_key").agg(F.min("hashtag").alias("hub"))
     links = occ.join(hub, "post_key").select(
         F.col("hashtag").alias("src"), F.col("hub").alias("dst")

@@ -81,3 +81,25 @@ def test_pagerank_solves_the_linear_system(spark):
     want = np.linalg.solve(np.eye(n) - 0.85 * m.T, np.full(n, 0.15 / n))
     assert max(abs(got[k] - want[idx[k]]) for k in nodes) < 1e-9
     assert abs(sum(got.values()) - 1.0) < 1e-9
+
+
+def test_components_on_random_graphs_and_long_chains(spark):
+    rnd = random.Random(5)
+    for trial in range(3):
+        n = 60
+        edges = [(f"n{rnd.randrange(n):02d}", f"n{rnd.randrange(n):02d}") for _ in range(45)]
+        edges += [(f"c{i:03d}", f"c{i + 1:03d}") for i in range(40)]   # a long chain
+        df = spark.createDataFrame(edges, "src string, dst string")
+        got = {r.node: r.component for r in connected_components(df).collect()}
+        parent = {}
+
+        def find(x):
+            while parent.setdefault(x, x) != x:
+                x = parent[x]
+            return x
+        for a, b in edges:
+            ra, rb = find(a), find(b)
+            if ra != rb:
+                parent[max(ra, rb)] = min(ra, rb)
+        want = {x: find(x) for x in parent}
+        assert got == want, trial
