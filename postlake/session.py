@@ -78,3 +78,15 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return os.fspath(path)
+
+
+def path_exists(path: str) -> bool:
+    """Whether a file or folder exists, for local paths and filesystem URIs."""
+    from pyarrow import fs as pafs
+
+    uri = path if "://" in path else "file://" + os.path.abspath(local_path(path))
+    try:
+        filesystem, inner = pafs.FileSystem.from_uri(uri)
+    except (pafs.ArrowInvalid, OSError, ValueError):
+        return True
+    return filesystem.get_file_info(inner).type != pafs.FileType.NotFound

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.utils import AnalysisException
 
+from postlake.session import path_exists
+
 
 class SchemaChangeError(ValueError):
     """The new rows do not have the stored table's schema."""
@@ -25,6 +27,8 @@ def _shape(schema):
 
 
 def _stored_schema(df: DataFrame, path: str, fmt: str):
+    if not path_exists(path):
+        return None
     try:
         return df.sparkSession.read.format(fmt).load(path).schema
     except AnalysisException:
