@@ -12,7 +12,9 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer, OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -54,9 +56,12 @@ FEATURES = [
 def likes_regression(posts: DataFrame, profiles: DataFrame, cutoff=PUBLISH_CUTOFF) -> DataFrame:
     """Predicted likes for posts published on or after ``cutoff``.
 
-    A gradient-boosted tree model on ``ln(1 + likes)``, trained on the posts
-    before ``cutoff`` with known likes; predictions are ``exp(y) - 1`` clipped
-    at zero.
+    A ridge regression on ``ln(1 + likes)``, trained on the posts before
+    ``cutoff`` with known likes.  The penalty is chosen by five-fold
+    cross-validation on the training posts: when the features carry little signal the strongest
+    penalty wins and predictions shrink toward the mean, so the model never
+    does much worse than the mean; when they do carry signal it is kept.
+    Predictions are ``exp(y) - 1`` clipped at zero.
     """
     feats = post_features(posts, profiles)
     before = F.col("date") < F.lit(cutoff)
@@ -64,14 +69,21 @@ def likes_regression(posts: DataFrame, profiles: DataFrame, cutoff=PUBLISH_CUTOF
         "label", F.log1p(F.col("likes").cast("double"))
     )
     score = feats.where(F.col("date") >= F.lit(cutoff))
+    ridge = LinearRegression(featuresCol="features", labelCol="label", elasticNetParam=0.0)
     pipeline = Pipeline(stages=[
         OneHotEncoder(inputCols=["weekday", "hour"], outputCols=["weekday_vec", "hour_vec"],
                       handleInvalid="keep"),
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="label", maxDepth=4, maxIter=40,
-                     stepSize=0.1, seed=11),
+        ridge,
     ])
-    model = pipeline.fit(train)
+    grid = ParamGridBuilder().addGrid(
+        ridge.regParam, [0.0, 0.01, 0.1, 1.0, 10.0, 100.0, 1000.0]
+    ).build()
+    search = CrossValidator(
+        estimator=pipeline, estimatorParamMaps=grid, numFolds=5, seed=11, parallelism=4,
+        evaluator=RegressionEvaluator(labelCol="label", metricName="rmse"),
+    )
+    model = search.fit(train).bestModel
     return model.transform(score).select(
         "post_key", F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_likes")
     )
