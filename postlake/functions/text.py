@@ -55,7 +55,11 @@ def _normalizer(form: str):
             lambda v: unicodedata.normalize(form, v) if isinstance(v, str) else v
         )
 
-    return normalize
+    # Normalization is deterministic, but declaring it otherwise keeps the
+    # optimizer from copying the Python call into pushed-down filters and
+    # collapsed projections, where it would run again (and inside array
+    # lambdas, once per element).  It then runs exactly once per row.
+    return normalize.asNondeterministic()
 
 
 _NFC = _normalizer("NFC")

@@ -124,14 +124,23 @@ def stratified_post_sample_job(spark: SparkSession, folder: str) -> DataFrame:
     return stratified_post_sample(inputs(spark, folder).table("feed_posts"))
 
 
-def caption_shingles(normalized, n: int = 3):
-    """Distinct word ``n``-grams of a normalized caption (null if fewer words)."""
-    words = F.split(F.col(normalized) if isinstance(normalized, str) else normalized, " ")
+def with_shingles(df: DataFrame, normalized: str, out: str, n: int = 3) -> DataFrame:
+    """Keeps rows whose normalized caption has at least ``n`` words and adds
+    ``out``: their distinct word ``n``-grams.
+
+    Rows are filtered on the word count before the n-grams are built, so no
+    filter ever refers to the n-gram column: a filter pushed below the
+    projection would copy the whole expression, and inside the n-gram lambda
+    the caption would be split again for every position.
+    """
+    words = df.withColumn("_words", F.split(F.col(normalized), " ")).where(
+        F.size("_words") >= n
+    )
     grams = F.transform(
-        F.sequence(F.lit(0), F.size(words) - n),
-        lambda i: F.array_join(F.slice(words, i + 1, n), " "),
+        F.sequence(F.lit(0), F.size("_words") - n),
+        lambda i: F.array_join(F.slice(F.col("_words"), i + 1, n), " "),
     )
-    return F.when(F.size(words) >= n, F.array_distinct(grams))
+    return words.withColumn(out, F.array_distinct(grams)).drop("_words")
 
 
 _MERSENNE = np.uint64((1 << 61) - 1)
@@ -177,9 +186,7 @@ def near_duplicate_pairs(
     """
     k = bands * rows_per_band
     normalized = posts.select("post_key", normalize_caption("caption").alias("norm"))
-    sets = normalized.select("post_key", caption_shingles("norm").alias("s")).where(
-        F.col("s").isNotNull()
-    ).select("post_key", F.array_sort("s").alias("s"))
+    sets = with_shingles(normalized, "norm", "s").select("post_key", F.array_sort("s").alias("s"))
     sets = sets.withColumn("set_id", F.sha2(F.array_join("s", "\u0001"), 256))
     checkpoint_root(posts.sparkSession)
     sets = sets.checkpoint()

@@ -63,9 +63,14 @@ def comments_array_to_map(arr: Column) -> Column:
         lambda c, i: F.struct(c["comment_id"].alias("k"), (-i).alias("neg_pos"), body(c).alias("v")),
     )
     ordered = F.array_sort(indexed)
-    last = F.filter(
-        ordered,
-        lambda e, j: F.coalesce(e["k"] != F.get(ordered, j - 1)["k"], F.lit(True)),
+    # Pair each entry with the previous entry's id without a lambda reaching
+    # back into the array (which would redo the sort for every element).
+    previous_ids = F.concat(F.array(F.lit(None).cast("string")), F.transform(ordered, lambda e: e["k"]))
+    paired = F.arrays_zip(ordered.alias("e"), previous_ids.alias("prev"))
+    last = F.transform(
+        F.filter(paired, lambda x: x["e"].isNotNull()
+                 & F.coalesce(x["e"]["k"] != x["prev"], F.lit(True))),
+        lambda x: x["e"],
     )
     by_position = F.array_sort(F.transform(
         last, lambda e: F.struct((-e["neg_pos"]).alias("pos"), e["k"].alias("key"), e["v"].alias("value"))

@@ -88,9 +88,11 @@ def hashtag_pairs(posts: DataFrame) -> DataFrame:
     """Posts per unordered pair of distinct hashtags used together.
 
     Each post's pairs are generated from its own distinct tag set with array
-    lambdas (no self-join), then counted with a partial aggregate.
+    lambdas (no self-join), then counted with a partial aggregate.  The tag
+    set is a column of its own, so the lambdas read it instead of extracting
+    the tags again for every element.
     """
-    tags = F.array_distinct(caption_hashtags("caption"))
+    tags = F.col("_tags")
     pairs = F.flatten(
         F.transform(
             tags,
@@ -100,7 +102,8 @@ def hashtag_pairs(posts: DataFrame) -> DataFrame:
         )
     )
     return (
-        posts.select(F.explode(pairs).alias("p"))
+        posts.select(F.array_distinct(caption_hashtags("caption")).alias("_tags"))
+        .select(F.explode(pairs).alias("p"))
         .groupBy(F.col("p.tag_a").alias("tag_a"), F.col("p.tag_b").alias("tag_b"))
         .agg(F.count(F.lit(1)).alias("posts"))
     )
