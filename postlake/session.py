@@ -80,13 +80,27 @@ def local_path(path: str) -> str:
     return os.fspath(path)
 
 
-def path_exists(path: str) -> bool:
-    """Whether a file or folder exists, for local paths and filesystem URIs."""
+def _file_type(path: str):
     from pyarrow import fs as pafs
 
     uri = path if "://" in path else "file://" + os.path.abspath(local_path(path))
     try:
         filesystem, inner = pafs.FileSystem.from_uri(uri)
     except (pafs.ArrowInvalid, OSError, ValueError):
-        return True
-    return filesystem.get_file_info(inner).type != pafs.FileType.NotFound
+        return None
+    return filesystem.get_file_info(inner).type
+
+
+def path_exists(path: str) -> bool:
+    """Whether a file or folder exists, for local paths and filesystem URIs
+    (assumed to exist when the filesystem cannot be inspected from here)."""
+    from pyarrow import fs as pafs
+
+    kind = _file_type(path)
+    return kind is None or kind != pafs.FileType.NotFound
+
+
+def is_directory(path: str) -> bool:
+    from pyarrow import fs as pafs
+
+    return _file_type(path) == pafs.FileType.Directory

@@ -20,6 +20,7 @@ from postlake.functions.time import snapshot_time
 from postlake.plans.bronze import change_order, comments_array_to_map, RESULT_FIELDS
 from postlake.plans.context import start
 from postlake.schemas import BRONZE, PROFILE_SNAPSHOTS, TABLE_SCHEMAS
+from postlake.session import is_directory
 from postlake.streaming.sinks import appended_rows, batch_log_writer, latest_by_key
 
 
@@ -28,15 +29,17 @@ def read_stream(
 ) -> DataFrame:
     """Stream the Parquet files of table ``name`` arriving in ``folder``.
 
-    Files named ``<name>.parquet`` directly in the folder, or any Parquet file
-    in the folder ``<name>`` is a table's own folder, are picked up.
+    When ``<folder>/<name>.parquet`` is a folder of part files, that folder is
+    streamed; otherwise files named ``<name>*.parquet`` directly in ``folder``
+    are picked up.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option(
-        "pathGlobFilter", f"{name}*.parquet"
-    )
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    table_folder = f"{folder.rstrip('/')}/{name}.parquet"
+    if is_directory(table_folder):
+        return reader.parquet(table_folder)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
 def _start(df: DataFrame, mode: str, path: str, checkpoint: str, trigger: dict) -> StreamingQuery:
