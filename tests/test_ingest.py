@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from postlake.plans import ingest, silver
+from postlake.plans import exports, ingest, media, silver
 from postlake.plans.bronze import comments_array_to_map
 from postlake.schemas import FEED_COMMENTS, MEDIA_FILES, RAW_POST_FILES
 from postlake.sinks.documents import insert_documents, write_json_documents
@@ -127,7 +127,7 @@ def test_upload_media_takes_only_jpg_and_mp4(spark, tmp_path):
     files = spark.createDataFrame(
         [("media/a.jpg", now, 1, b"x"), ("media/b.mp4", now, 0, b""), ("media/c.JPG", now, 1, b"x"),
          ("media/d.txt", now, 1, b"x"), ("media/e.jpeg", now, 1, b"x")], MEDIA_FILES)
-    path = ingest.upload_media(files, str(tmp_path / "store"))
+    path = media.upload_media(files, str(tmp_path / "store"))
     assert sorted(r.key for r in read_media_store(spark, path).collect()) == ["media/a.jpg", "media/b.mp4"]
 
 
@@ -137,7 +137,7 @@ def test_nest_comments_orders_by_first_position(spark):
     t = dt.datetime(2024, 1, 1, 10, 0, 0)
     rows = [("p", 1, 20, "a", t, "u1", 1), ("p", 2, 10, None, t, None, 2),
             ("p", 3, 20, "a2", t, "u1", 5), ("p", 3, 20, "a2", t, "u1", 5)]
-    out = ingest.nest_comments(spark.createDataFrame(rows, FEED_COMMENTS)).first()
+    out = exports.nest_comments(spark.createDataFrame(rows, FEED_COMMENTS)).first()
     assert list(out.comments.keys()) == ["20", "10"] and out.n_comments == 2
     assert out.comments["20"].text == "a2" and out.comments["20"].likes == 5
     assert out.comments["20"].date == "2024-01-01 10:00:00" and out.comments["10"].text is None
@@ -197,12 +197,12 @@ def test_export_records_from_feeds(spark):
         [("k1", "o", dt.datetime(2024, 8, 23, 10), "p.jpg", "", None, "#Sun @a.b x@y.z", 5, 9),
          ("k2", "o", dt.datetime(2024, 8, 23, 10), None, "v.mp4", 7, None, None, 0)], FEED_POSTS)
     comments = spark.createDataFrame([("k1", 1, 20, "hi", dt.datetime(2024, 8, 23, 11), "u", 1)], FEED_COMMENTS)
-    out = {r.post_key: r for r in ingest.post_records(posts, comments, "2024-09-01 12:00:00").collect()}
+    out = {r.post_key: r for r in exports.post_records(posts, comments, "2024-09-01 12:00:00").collect()}
     k1, k2 = out["k1"], out["k2"]
     assert (k1.date, k1.media, k1.hashtags, k1.mentions, k1.post_comments) == (
         1724407200, "photo", ["sun"], ["a.b"], 9)
     assert list(k1.comments) == ["20"] and k2.comments == {} and k2.media == "video"
     assert k1.ingestion_date == "2024-09-01 12:00:00.000000"
     assert k1.file_name == f"{k1.uuid}_20240823_20240901.json"
-    again = ingest.post_records(posts, comments, "2024-09-02 00:00:00").where("post_key = 'k1'").first()
+    again = exports.post_records(posts, comments, "2024-09-02 00:00:00").where("post_key = 'k1'").first()
     assert again.uuid == k1.uuid
