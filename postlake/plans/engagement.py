@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postlake.functions.media import feed_media
 from postlake.functions.text import caption_mentions, emoji, words
 from postlake.functions.time import ntz_to_epoch
 from postlake.operators.latest import first_and_last
@@ -412,11 +411,6 @@ def like_outliers_job(spark: SparkSession, folder: str) -> DataFrame:
     return like_outliers(inputs(spark, folder).table("feed_posts"))
 
 
-def media_type(posts: DataFrame) -> DataFrame:
-    """Feed posts with their media type: video, photo or none."""
-    return posts.withColumn("media", feed_media("url", "video_url"))
-
-
 # Reference SQL (DuckDB dialect) over the input tables, used to check the jobs.
 _DEDUP_CTE = """
 dd AS (

@@ -67,10 +67,6 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{lake_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or "://" not in path
-
-
 def local_path(path: str) -> str:
     """A plain OS path for a ``file:`` URI or bare path."""
     if path.startswith("file://"):

@@ -130,3 +130,38 @@ def test_hashtag_windows_update_across_restarts(spark, tmp_path):
         (dt.datetime(2024, 1, 10, 12), "a", 2),
         (dt.datetime(2024, 1, 10, 12), "b", 1),
     ]
+
+
+def test_raw_file_ingest_processes_each_file_once_across_restarts(spark, tmp_path):
+    import json as _json
+
+    from postlake.streaming.ingest import (
+        ingest_raw_files,
+        ingested_documents,
+        quarantined_files,
+        read_raw_file_stream,
+    )
+
+    landing = tmp_path / "landing" / "posts"
+    landing.mkdir(parents=True)
+    out = {k: str(tmp_path / k) for k in ("bronze", "quarantine", "ckpt")}
+
+    def run():
+        files = read_raw_file_stream(spark, str(tmp_path / "landing"), max_files=1)
+        ingest_raw_files(files, str(tmp_path / "landing"), out["bronze"], out["quarantine"],
+                         out["ckpt"], "https://m.example").awaitTermination()
+
+    # Raw files made up for the test, including a broken one and a wrong suffix.
+    (landing / "a_20240601.json").write_text(_json.dumps({"data": {"uuid": "u1", "date": 1}}))
+    (landing / "b_20240601.json").write_text('{"k": {"date": 1')
+    run()
+    (landing / "c_20240602.json").write_text(_json.dumps({"k2": {"date": 2}, "k3": {}}))
+    (landing / "d_20240602.JSON").write_text("{}")
+    (landing / "e_20240602.json").write_text(_json.dumps({"data": {"uuid": "u1", "date": 1}}))
+    run()
+    run()
+    docs = sorted((r.path, r.id) for r in ingested_documents(spark, out["bronze"]).collect())
+    assert docs == [("posts/a_20240601.json", "u1"), ("posts/c_20240602.json", "k2"),
+                    ("posts/c_20240602.json", "k3"), ("posts/e_20240602.json", "u1")]
+    bad = sorted(tuple(r) for r in quarantined_files(spark, out["quarantine"]).collect())
+    assert bad == [("posts/b_20240601.json", "malformed"), ("posts/d_20240602.JSON", "name")]
