@@ -141,3 +141,37 @@ def test_sessions_and_gaps_cross_midnight(spark):
         [(f"k{i}", "o", s, None, None, None, None, 1, 0) for i, s in enumerate(times)], FEED_POSTS)
     gaps = engagement.account_activity_gaps(posts).first()
     assert (gaps.posts, gaps.longest_gap_seconds) == (4, int((times[3] - times[2]).total_seconds()))
+
+
+def test_word_counts_match_brute_force(spark, small):
+    import os
+    import unicodedata
+    from collections import defaultdict
+
+    import pyarrow.parquet as pq
+    import regex
+
+    rows = pq.read_table(os.path.join(small, "feed_comments.parquet")).to_pylist()
+    last = {}
+    for r in rows:
+        key = (r["post_key"], r["id"])
+        if key not in last or r["seq"] > last[key]["seq"]:
+            last[key] = r
+    occ, texts = defaultdict(int), defaultdict(set)
+    for key, r in last.items():
+        if r["text"] is None:
+            continue
+        for w in regex.findall(r"[\p{L}\p{M}\p{N}]+", unicodedata.normalize("NFKC", r["text"]).lower()):
+            occ[w] += 1
+            texts[w].add(key)
+    want = {w: (occ[w], len(texts[w])) for w in occ}
+    got = {r.word: (r.occurrences, r.comments) for r in engagement.comment_word_counts_job(spark, small).collect()}
+    assert got == want
+
+
+def test_no_row_at_a_time_python_in_plans(spark, small):
+    jobs = [captions.caption_exact_duplicates_job, engagement.comment_word_counts_job,
+            engagement.comment_sessions_job, captions.hashtag_pairs_job]
+    for job in jobs:
+        plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
+        assert "BatchEvalPython" not in plan, job.__name__
