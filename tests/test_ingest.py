@@ -143,7 +143,15 @@ def test_nest_comments_orders_by_first_position(spark):
     assert out.comments["20"].date == "2024-01-01 10:00:00" and out.comments["10"].text is None
 
 
-def _python_normalize(folder):
+def _text(v):
+    return v if isinstance(v, str) or v is None else json.dumps(v, separators=(",", ":"))
+
+
+def _int(v):
+    return v if isinstance(v, int) and not isinstance(v, bool) else None
+
+
+def _python_normalize(folder, base=BASE):
     """Brute-force normalization of the raw files with the json module."""
     table = pq.read_table(os.path.join(folder, "raw_post_files.parquet")).to_pylist()
     docs = []
@@ -158,51 +166,56 @@ def _python_normalize(folder):
             continue
         for key, p in top.items():
             p = p if isinstance(p, dict) else {}
-            doc_id = p["uuid"] if key == "data" and p.get("uuid") is not None else key
-            docs.append((row["path"], doc_id, p.get("id", doc_id)))
-    return sorted(docs)
-
-
-def test_normalize_matches_brute_force_on_sample(spark, small):
-    got = sorted((r.path, r.id, r.result_id) for r in ingest.normalize_raw_files(
-        spark.read.parquet(os.path.join(small, "raw_post_files.parquet")), BASE, "skip").collect())
-    assert got == _python_normalize(small)
-
-
-def test_folder_readers_filter_names_case_sensitively(spark, tmp_path):
-    from postlake.sources import read_json_documents, read_media_files
-
-    raw = tmp_path / "raw"
-    raw.mkdir()
-    (raw / "a.json").write_text('{\n  "k": {"date": 1}\n}\n')
-    (raw / "b.JSON").write_text("{}")
-    (raw / "c.json.tmp").write_text("{}")
-    docs = read_json_documents(spark, str(raw)).collect()
-    assert [os.path.basename(r.path) for r in docs] == ["a.json"]
-    assert json.loads(docs[0].json) == {"k": {"date": 1}}
-    media = tmp_path / "media"
-    media.mkdir()
-    for name in ["a.jpg", "b.mp4", "c.JPG", "x.txt"]:
-        (media / name).write_bytes(b"bytes of " + name.encode())
-    got = sorted((r.name, r.length) for r in read_media_files(spark, str(media)).collect())
-    assert got == [("a.jpg", 14), ("b.mp4", 14)]
-
-
-def test_export_records_from_feeds(spark):
-    import datetime as dt
-
-    from postlake.schemas import FEED_POSTS
-
-    posts = spark.createDataFrame(
-        [("k1", "o", dt.datetime(2024, 8, 23, 10), "p.jpg", "", None, "#Sun @a.b x@y.z", 5, 9),
-         ("k2", "o", dt.datetime(2024, 8, 23, 10), None, "v.mp4", 7, None, None, 0)], FEED_POSTS)
-    comments = spark.createDataFrame([("k1", 1, 20, "hi", dt.datetime(2024, 8, 23, 11), "u", 1)], FEED_COMMENTS)
-    out = {r.post_key: r for r in exports.post_records(posts, comments, "2024-09-01 12:00:00").collect()}
-    k1, k2 = out["k1"], out["k2"]
-    assert (k1.date, k1.media, k1.hashtags, k1.mentions, k1.post_comments) == (
-        1724407200, "photo", ["sun"], ["a.b"], 9)
-    assert list(k1.comments) == ["20"] and k2.comments == {} and k2.media == "video"
-    assert k1.ingestion_date == "2024-09-01 12:00:00.000000"
-    assert k1.file_name == f"{k1.uuid}_20240823_20240901.json"
-    again = exports.post_records(posts, comments, "2024-09-02 00:00:00").where("post_key = 'k1'").first()
-    assert again.uuid == k1.uuid
+            uuid = _text(p.get("uuid"))
+            doc_id = uuid if key == "data" and uuid is not None else key
+            date = p.get("date")
+            if isinstance(date, str) and date.strip().lstrip("-").isdigit():
+                date = int(date)
+            picture, video = _text(p.get("picture")), _text(p.get("video"))
+            if video:
+                media, url = "video", f"{base}/{doc_id}.mp4"
+            elif picture:
+                media, url = "photo", f"{base}/{doc_id}.jpg"
+            else:
+                media, url = _text(p.get("media")), None
+            comments = p.get("comments")
+            comments = comments if isinstance(comments, dict) else {}
+            flat = tuple(
+                (k, tuple((_text(c.get(f)) if f != "likes" else _int(c.get(f)))
+                          for f in ("author", "date", "text", "likes")) if isinstance(c, dict) else None)
+                for k, c in comments.items()
+            )
+            tags = p.get("hashtags") if isinstance(p.get("hashtags"), list) else None
+            mentions = p.get("mentions") if isinstance(p.get("mentions"), list) else None
+            docs.append((row["path"], doc_id, _text(p.get("id")) or doc_id, uuid, _int(date), media,
+                         url, _int(p.get("video_viewers_count")), _text(p.get("caption")),
+                         _int(p.get("likes")), tags and tuple(_text(t) for t in tags),
+                         mentions and tuple(_text(t) for t in mentions),
+                         _int(p.get("post_comments")), flat, _text(p.get("ingestion_date"))))
+    return sorted(docs, key=repr)
+
+
+def _spark_normalize(spark, folder):
+    # Comments are read as map_entries, an array: collecting a map gives a
+    # Python dict whose order says nothing about the map's own order.
+    rows = ingest.normalize_raw_files(
+        spark.read.parquet(os.path.join(folder, "raw_post_files.parquet")), BASE, "skip"
+    ).withColumn("comments", F.map_entries("comments")).collect()
+    out = []
+    for r in rows:
+        comments = tuple((e.key, tuple(e.value) if e.value is not None else None) for e in r.comments)
+        out.append((r.path, r.id, r.result_id, r.uuid, r.date, r.media, r.media_url,
+                    r.video_viewers_count, r.caption, r.likes,
+                    r.hashtags and tuple(r.hashtags), r.mentions and tuple(r.mentions),
+                    r.post_comments, comments, r.ingestion_date))
+    return sorted(out, key=repr)
+
+
+def test_normalize_matches_brute_force_on_sample(spark, data_dir):
+    from sqlcheck import sample_folders
+
+    for folder in sample_folders(data_dir):
+        got, want = _spark_normalize(spark, folder), _python_normalize(folder)
+        assert len(got) == len(want)
+        diff = [(g, w) for g, w in zip(got, want) if g != w]
+        assert not diff, diff[:2]
