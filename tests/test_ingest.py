@@ -39,11 +39,12 @@ def raw_files(spark):
 
 
 def test_normalize_handles_every_layout(spark):
-    docs = {r.id: r for r in ingest.normalize_raw_files(raw_files(spark), BASE, "skip").collect()}
+    docs = {r.id: r for r in ingest.normalize_raw_files(raw_files(spark), BASE, "skip")
+            .withColumn("order", F.map_keys("comments")).collect()}
     assert set(docs) == {"u1", "k2", "k3", "data"}
     u1 = docs["u1"]
     assert (u1.result_id, u1.date, u1.media, u1.media_url) == ("u1", 1700000000, "photo", f"{BASE}/u1.jpg")
-    assert list(u1.comments.keys()) == ["9", "2"]
+    assert u1.order == ["9", "2"]
     assert u1.comments["2"].author is None
     k2 = docs["k2"]
     assert (k2.date, k2.media, k2.media_url, k2.comments) == (1700000001, "video", f"{BASE}/k2.mp4", {})
@@ -67,12 +68,11 @@ def test_documents_round_trip_through_bronze_to_silver(spark, tmp_path):
     docs = ingest.normalize_raw_files(raw_files(spark), BASE, "skip")
     path = ingest.land_bronze(docs, str(tmp_path))
     bronze = spark.read.parquet(path)
-    flat = ingest.flatten_envelopes(bronze).collect()
+    flat = ingest.flatten_envelopes(bronze).withColumn("order", F.map_keys("comments")).collect()
     assert sorted(r.id for r in flat) == ["data", "k2", "k3", "u1"]
     comments = silver.silver_comments(bronze).collect()
-    assert sorted(c.comment_id for c in comments) == ["2", "9"]
-    again = {r.id: r.comments for r in flat}
-    assert list(again["u1"].keys()) == ["2", "9"] or set(again["u1"]) == {"2", "9"}
+    assert [c.comment_id for c in comments] == ["9", "2"]
+    assert {r.id: r.order for r in flat}["u1"] == ["9", "2"]
 
 
 def test_array_to_map_keeps_the_later_entry(spark):
@@ -137,8 +137,9 @@ def test_nest_comments_orders_by_first_position(spark):
     t = dt.datetime(2024, 1, 1, 10, 0, 0)
     rows = [("p", 1, 20, "a", t, "u1", 1), ("p", 2, 10, None, t, None, 2),
             ("p", 3, 20, "a2", t, "u1", 5), ("p", 3, 20, "a2", t, "u1", 5)]
-    out = exports.nest_comments(spark.createDataFrame(rows, FEED_COMMENTS)).first()
-    assert list(out.comments.keys()) == ["20", "10"] and out.n_comments == 2
+    out = exports.nest_comments(spark.createDataFrame(rows, FEED_COMMENTS)).withColumn(
+        "order", F.map_keys("comments")).first()
+    assert out.order == ["20", "10"] and out.n_comments == 2
     assert out.comments["20"].text == "a2" and out.comments["20"].likes == 5
     assert out.comments["20"].date == "2024-01-01 10:00:00" and out.comments["10"].text is None
 
