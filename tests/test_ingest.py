@@ -190,8 +190,9 @@ def _python_normalize(folder, base=BASE):
             mentions = p.get("mentions") if isinstance(p.get("mentions"), list) else None
             docs.append((row["path"], doc_id, _text(p.get("id")) or doc_id, uuid, _int(date), media,
                          url, _int(p.get("video_viewers_count")), _text(p.get("caption")),
-                         _int(p.get("likes")), tags and tuple(_text(t) for t in tags),
-                         mentions and tuple(_text(t) for t in mentions),
+                         _int(p.get("likes")),
+                         None if tags is None else tuple(_text(t) for t in tags),
+                         None if mentions is None else tuple(_text(t) for t in mentions),
                          _int(p.get("post_comments")), flat, _text(p.get("ingestion_date"))))
     return sorted(docs, key=repr)
 
@@ -207,7 +208,8 @@ def _spark_normalize(spark, folder):
         comments = tuple((e.key, tuple(e.value) if e.value is not None else None) for e in r.comments)
         out.append((r.path, r.id, r.result_id, r.uuid, r.date, r.media, r.media_url,
                     r.video_viewers_count, r.caption, r.likes,
-                    r.hashtags and tuple(r.hashtags), r.mentions and tuple(r.mentions),
+                    None if r.hashtags is None else tuple(r.hashtags),
+                    None if r.mentions is None else tuple(r.mentions),
                     r.post_comments, comments, r.ingestion_date))
     return sorted(out, key=repr)
 
@@ -220,3 +222,34 @@ def test_normalize_matches_brute_force_on_sample(spark, data_dir):
         assert len(got) == len(want)
         diff = [(g, w) for g, w in zip(got, want) if g != w]
         assert not diff, diff[:2]
+
+
+def _flat_rows(df):
+    """Rows as comparable tuples; comments as ordered (key, value) pairs."""
+    rows = df.withColumn("comments", F.map_entries("comments")).collect()
+    return sorted((
+        tuple(tuple((e.key, tuple(e.value) if e.value is not None else None) for e in v)
+              if name == "comments" else (tuple(v) if isinstance(v, list) else v)
+              for name, v in zip(df.columns, r))
+        for r in rows), key=repr)
+
+
+def test_land_bronze_keeps_the_smallest_path_per_id(spark, small):
+    want = {}
+    for doc in _python_normalize(small, base=ingest.DEFAULT_MEDIA_BASE):
+        if doc[1] not in want or doc[0] < want[doc[1]][0]:
+            want[doc[1]] = doc
+    got = ingest.land_bronze_job(spark, small)
+    got_rows = _flat_rows(got.select("id", "result_id", "uuid", "date", "media", "media_url",
+                                     "video_viewers_count", "caption", "likes", "hashtags",
+                                     "mentions", "post_comments", "comments", "ingestion_date"))
+    assert got_rows == sorted((d[1:] for d in want.values()), key=repr)
+
+
+def test_load_refuses_batches_with_repeated_ids(spark, small):
+    from collections import Counter
+
+    counts = Counter(doc[1] for doc in _python_normalize(small))
+    want = {k: n for k, n in counts.items() if n > 1}
+    got = {r.id: r.n for r in ingest.load_post_documents(spark, small).collect()}
+    assert got == want
