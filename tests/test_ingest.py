@@ -253,3 +253,49 @@ def test_load_refuses_batches_with_repeated_ids(spark, small):
     want = {k: n for k, n in counts.items() if n > 1}
     got = {r.id: r.n for r in ingest.load_post_documents(spark, small).collect()}
     assert got == want
+
+
+def test_quarantine_and_media_jobs_match_brute_force(spark, data_dir):
+    import hashlib
+
+    from sqlcheck import sample_folders
+
+    for folder in sample_folders(data_dir):
+        reasons = {}
+        expected = set()
+        for row in pq.read_table(os.path.join(folder, "raw_post_files.parquet")).to_pylist():
+            if not row["path"].endswith(".json"):
+                reasons[row["path"]] = "name"
+                continue
+            try:
+                top = json.loads(row["json"])
+            except ValueError:
+                top = None
+            if not isinstance(top, dict):
+                reasons[row["path"]] = "malformed"
+            elif not top:
+                reasons[row["path"]] = "empty"
+            else:
+                for key, p in top.items():
+                    p = p if isinstance(p, dict) else {}
+                    doc_id = p["uuid"] if key == "data" and p.get("uuid") is not None else key
+                    if p.get("picture"):
+                        expected.add(doc_id + ".jpg")
+                    if p.get("video"):
+                        expected.add(doc_id + ".mp4")
+        got = {r.path: r.reason for r in ingest.raw_file_quarantine(spark, folder).collect()}
+        assert got == reasons
+
+        files = pq.read_table(os.path.join(folder, "media_files.parquet")).to_pylist()
+        present = {f["path"].rsplit("/", 1)[-1] for f in files}
+        want_inventory = {n: (n in expected, n in present) for n in expected | present}
+        got_inventory = {r.name: (r.expected, r.present) for r in media.media_inventory_job(spark, folder).collect()}
+        assert got_inventory == want_inventory
+
+        groups = {}
+        for f in files:
+            if f["content"]:
+                groups.setdefault(hashlib.sha256(f["content"]).hexdigest(), []).append(f["path"])
+        want_dups = {p: (min(g), len(g)) for g in groups.values() if len(g) > 1 for p in g}
+        got_dups = {r.path: (r.group_first, r.copies) for r in media.media_duplicates_job(spark, folder).collect()}
+        assert got_dups == want_dups
