@@ -27,9 +27,18 @@ def _epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
+# Epoch seconds of 0001-01-01 and 9999-12-31 23:59:59, the timestamp range.
+_MIN_EPOCH, _MAX_EPOCH = -62135596800, 253402300799
+
+
 def epoch_to_ntz(c) -> Column:
-    """Epoch seconds (number or numeric text) to a zone-less UTC timestamp."""
-    return F.timestamp_add("SECOND", _col(c).try_cast("long"), _epoch())
+    """Epoch seconds (number or numeric text) to a zone-less UTC timestamp.
+
+    Values outside the timestamp range give null instead of failing the job.
+    """
+    secs = _col(c).try_cast("long")
+    in_range = secs.between(F.lit(_MIN_EPOCH), F.lit(_MAX_EPOCH))
+    return F.when(in_range, F.timestamp_add("SECOND", secs, _epoch()))
 
 
 def ntz_to_epoch(c) -> Column:

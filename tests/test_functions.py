@@ -49,6 +49,8 @@ def test_epoch_to_text_is_utc(spark):
     assert one(spark, 1700000000, epoch_to_text("c"), "c long") == "2023-11-14 22:13:20"
     assert one(spark, "1700000000", epoch_to_text("c")) == "2023-11-14 22:13:20"
     assert one(spark, None, epoch_to_text("c"), "c long") is None
+    assert one(spark, 10**15, epoch_to_text("c"), "c long") is None
+    assert one(spark, "x", epoch_to_text("c")) is None
 
 
 def test_local_time_to_epoch_in_a_zone(spark):
