@@ -149,25 +149,24 @@ def pagerank(
             .agg(F.sum(F.col("rank") * F.col("share")).alias("inflow"))
         )
         base = (1.0 - damping) / n + damping * dangling / n
+        # The new rank is computed beside the old one, so the change between
+        # rounds needs no second join.
         new = (
-            nodes.join(flow.withColumnRenamed("dst", "node"), "node", "left")
+            ranks.join(flow.withColumnRenamed("dst", "node"), "node", "left")
             .select(
                 "node", "has_out",
                 (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
+                F.col("rank").alias("previous"),
             )
         )
         new = new.checkpoint() if rounds % checkpoint_every == 0 else new.cache()
-        stats = (
-            new.alias("a").join(ranks.alias("b"), "node")
-            .agg(
-                F.sum(F.abs(F.col("a.rank") - F.col("b.rank"))).alias("delta"),
-                F.sum(F.when(~F.col("a.has_out"), F.col("a.rank"))).alias("dangling"),
-            )
-            .collect()[0]
-        )
+        stats = new.agg(
+            F.sum(F.abs(F.col("rank") - F.col("previous"))).alias("delta"),
+            F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling"),
+        ).collect()[0]
         if ranks.is_cached:
             ranks.unpersist()
-        ranks = new
+        ranks = new.drop("previous")
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tol:
             break
