@@ -31,6 +31,8 @@ RAW = [
     ("p/6.JSON", json.dumps({"k6": {}})),
     ("p/7.json.tmp", json.dumps({"k7": {}})),
     ("p/8.json", json.dumps({"data": {"date": 5, "likes": "many"}})),
+    ("p/9.json", json.dumps({"k9": {"date": 9}}) + " trailing"),
+    ("p/10.json", json.dumps({"k10": {"date": 10}}) + "\n\n"),
 ]
 
 
@@ -41,7 +43,7 @@ def raw_files(spark):
 def test_normalize_handles_every_layout(spark):
     docs = {r.id: r for r in ingest.normalize_raw_files(raw_files(spark), BASE, "skip")
             .withColumn("order", F.map_keys("comments")).collect()}
-    assert set(docs) == {"u1", "k2", "k3", "data"}
+    assert set(docs) == {"u1", "k2", "k3", "data", "k10"}
     u1 = docs["u1"]
     assert (u1.result_id, u1.date, u1.media, u1.media_url) == ("u1", 1700000000, "photo", f"{BASE}/u1.jpg")
     assert u1.order == ["9", "2"]
@@ -61,7 +63,7 @@ def test_normalize_fails_on_malformed_file_by_default(spark):
 def test_quarantine_reasons(spark):
     got = dict((r.path, r.reason) for r in ingest.quarantine(raw_files(spark)).collect())
     assert got == {"p/3.json": "empty", "p/4.json": "malformed", "p/5.json": "malformed",
-                   "p/6.JSON": "name", "p/7.json.tmp": "name"}
+                   "p/6.JSON": "name", "p/7.json.tmp": "name", "p/9.json": "malformed"}
 
 
 def test_documents_round_trip_through_bronze_to_silver(spark, tmp_path):
@@ -69,7 +71,7 @@ def test_documents_round_trip_through_bronze_to_silver(spark, tmp_path):
     path = ingest.land_bronze(docs, str(tmp_path))
     bronze = spark.read.parquet(path)
     flat = ingest.flatten_envelopes(bronze).withColumn("order", F.map_keys("comments")).collect()
-    assert sorted(r.id for r in flat) == ["data", "k2", "k3", "u1"]
+    assert sorted(r.id for r in flat) == ["data", "k10", "k2", "k3", "u1"]
     comments = silver.silver_comments(bronze).collect()
     assert [c.comment_id for c in comments] == ["9", "2"]
     assert {r.id: r.order for r in flat}["u1"] == ["9", "2"]
