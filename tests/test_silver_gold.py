@@ -100,6 +100,16 @@ def test_overwrite_refuses_a_changed_schema(spark, tmp_path):
         overwrite_layer(df.withColumn("w", F.lit(1)), root, "silver", "t")
 
 
+def test_replace_accepts_a_new_schema(spark, tmp_path):
+    from postlake.sinks.layers import replace_layer
+
+    root = str(tmp_path)
+    replace_layer(spark.createDataFrame([("a", 1)], "k string, v long"), root, "silver", "t")
+    replace_layer(spark.createDataFrame([("b", "x", 2)], "k string, w string, v long"), root, "silver", "t")
+    got = spark.read.parquet(f"{root}/silver/t")
+    assert got.columns == ["k", "w", "v"] and [tuple(r) for r in got.collect()] == [("b", "x", 2)]
+
+
 def test_publish_table_fails_unless_forced(spark, tmp_path):
     df = spark.createDataFrame([("a", 1)], "k string, v long")
     db = "pl_test_publish"
