@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from postlake.functions.text import caption_mentions, emoji, words
 from postlake.functions.time import ntz_to_epoch
 from postlake.operators.latest import first_and_last
+from postlake.operators.quantiles import exact_quantiles
 from postlake.operators.sequences import number_runs, with_previous
 from postlake.operators.ranking import top_with_ties
 from postlake.plans.context import inputs
@@ -372,15 +373,16 @@ def account_activity_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def like_percentiles_exact(posts: DataFrame) -> DataFrame:
-    """Per owner: count, exact interpolated median and 90th percentile, maximum."""
+    """Per owner: count, exact interpolated median and 90th percentile, maximum.
+
+    Computed with ``operators.quantiles.exact_quantiles``, which spreads a large
+    account's values over many tasks instead of buffering them in one.
+    """
     eligible = posts.where(F.col("owner").isNotNull() & F.col("likes").isNotNull())
-    out = eligible.groupBy("owner").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("likes", [0.5, 0.9]).alias("_p"),
-        F.max("likes").alias("max_likes"),
-    )
+    out = exact_quantiles(eligible, "owner", "likes", [0.5, 0.9])
     return out.select(
-        "owner", "n", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p90"), "max_likes"
+        "owner", "n", F.col("q0").alias("p50"), F.col("q1").alias("p90"),
+        F.col("max_value").alias("max_likes"),
     )
 
 

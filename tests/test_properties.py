@@ -54,3 +54,20 @@ def test_rank_counts_sum_to_silver_rows(spark, lists):
     want = Counter(x for t in lists if t for x in t)
     assert {r.hashtags: r["count"] for r in ranked} == dict(want)
     assert sum(r["count"] for r in ranked) == h.count()
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]), st.integers(0, 30)),
+                min_size=1, max_size=40))
+def test_exact_quantiles_equal_spark_percentile(spark, rows):
+    from pyspark.sql import functions as F
+
+    from postlake.operators.quantiles import exact_quantiles
+
+    df = spark.createDataFrame(rows, "k string, v long")
+    got = {r.k: (r.n, r.q0, r.q1, r.max_value)
+           for r in exact_quantiles(df, "k", "v", [0.5, 0.9], partitions=3).collect()}
+    want = {r.k: (r.n, r.p[0], r.p[1], r.m) for r in df.groupBy("k").agg(
+        F.count(F.lit(1)).alias("n"), F.percentile("v", [0.5, 0.9]).alias("p"),
+        F.max("v").alias("m")).collect()}
+    assert got == want
