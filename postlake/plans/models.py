@@ -22,6 +22,7 @@ from postlake.functions.media import feed_media
 from postlake.functions.text import caption_hashtags, caption_mentions
 from postlake.plans.context import inputs
 from postlake.plans.profiles import latest_profiles
+from postlake.session import checkpoint_root
 
 PUBLISH_CUTOFF = dt.datetime(2024, 6, 1)
 
@@ -65,9 +66,12 @@ def likes_regression(posts: DataFrame, profiles: DataFrame, cutoff=PUBLISH_CUTOF
     """
     feats = post_features(posts, profiles)
     before = F.col("date") < F.lit(cutoff)
+    # Cross-validation scans the training rows once per fold and setting:
+    # derive the features once and checkpoint them.
+    checkpoint_root(posts.sparkSession)
     train = feats.where(before & F.col("likes").isNotNull()).withColumn(
         "label", F.log1p(F.col("likes").cast("double"))
-    )
+    ).checkpoint()
     score = feats.where(F.col("date") >= F.lit(cutoff))
     ridge = LinearRegression(featuresCol="features", labelCol="label", elasticNetParam=0.0)
     pipeline = Pipeline(stages=[
