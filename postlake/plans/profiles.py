@@ -55,6 +55,70 @@ def follower_growth_job(spark: SparkSession, folder: str) -> DataFrame:
     return follower_growth(inputs(spark, folder).table("profile_snapshots"))
 
 
+def follower_change_vs_posting(snapshots: DataFrame, posts: DataFrame) -> DataFrame:
+    """Follower change between consecutive snapshots of each account beside the
+    number of posts the account published in between, i.e. with a post time in
+    (previous snapshot time, snapshot time].
+
+    No range join: snapshots and posts form one event list; a window per
+    (account, day) counts each snapshot's same-day posts up to its time, and a
+    window per account over day summaries gives the posts before each day.  A
+    hot account's posts are thus spread over its days, and the per-account
+    windows hold one row per day or per snapshot only.  Snapshots without a
+    readable time, and posts without owner or time, have no place in a timeline
+    and are left out; the first snapshot of an account has no interval (nulls).
+    """
+    snaps = _distinct_snapshots(snapshots).where(F.col("_t").isNotNull())
+    events = snaps.select(
+        "username", "_t", "ingestion_date", "followers", F.lit(0).alias("_post")
+    ).unionByName(
+        posts.where(F.col("owner").isNotNull() & F.col("date").isNotNull()).select(
+            F.col("owner").alias("username"),
+            F.col("date").alias("_t"),
+            F.lit(None).cast("string").alias("ingestion_date"),
+            F.lit(None).cast("bigint").alias("followers"),
+            F.lit(1).alias("_post"),
+        )
+    ).withColumn("_day", F.to_date("_t"))
+
+    # Posts at a snapshot's exact time belong to the interval that snapshot closes.
+    in_day = Window.partitionBy("username", "_day").orderBy(
+        F.col("_t"), F.col("_post").desc()
+    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    at_snap = events.withColumn("_in_day", F.sum("_post").over(in_day)).where("_post = 0")
+
+    # Combined map-side: one row per (account, day) per task crosses the shuffle.
+    days = events.groupBy("username", "_day").agg(F.sum("_post").alias("_n"))
+    before = Window.partitionBy("username").orderBy("_day").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    days = days.select(
+        "username", "_day", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")
+    )
+
+    cum = at_snap.join(days, ["username", "_day"]).withColumn(
+        "_cum", F.col("_before") + F.col("_in_day")
+    )
+    by_user = Window.partitionBy("username").orderBy("_t", "ingestion_date")
+    prev_t = F.lag("_t").over(by_user)
+    prev_followers = F.lag("followers").over(by_user)
+    return cum.select(
+        "username", "ingestion_date",
+        F.lag("ingestion_date").over(by_user).alias("prev_ingestion_date"),
+        "followers",
+        prev_followers.alias("prev_followers"),
+        (F.col("followers") - prev_followers).alias("delta"),
+        (F.col("_cum") - F.lag("_cum").over(by_user)).alias("posts_between"),
+        (F.timestamp_diff("MICROSECOND", prev_t, F.col("_t")) / 3.6e9).alias("hours_between"),
+    )
+
+
+def follower_change_vs_posting_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's follower change between snapshots against its posting in between."""
+    run = inputs(spark, folder)
+    return follower_change_vs_posting(run.table("profile_snapshots"), run.table("feed_posts"))
+
+
 def profile_history(snapshots: DataFrame) -> DataFrame:
     """Type-2 history of (full_name, biography) with validity intervals.
 
@@ -121,6 +185,23 @@ SELECT username, ingestion_date, followers,
 FROM s WINDOW w AS (PARTITION BY username ORDER BY t NULLS FIRST, ingestion_date)
 """
 
+FOLLOWER_CHANGE_VS_POSTING_SQL = f"""
+WITH s AS (SELECT DISTINCT ON (username, ingestion_date) *, {_SNAP_TIME} AS t
+           FROM profile_snapshots),
+o AS (SELECT username, ingestion_date, followers, t,
+             lag(ingestion_date) OVER w AS prev_ingestion_date,
+             lag(followers) OVER w AS prev_followers, lag(t) OVER w AS prev_t
+      FROM s WHERE t IS NOT NULL
+      WINDOW w AS (PARTITION BY username ORDER BY t, ingestion_date))
+SELECT username, ingestion_date, prev_ingestion_date, followers, prev_followers,
+       followers - prev_followers AS delta,
+       CASE WHEN prev_t IS NOT NULL THEN
+         (SELECT count(*) FROM feed_posts p
+          WHERE p.owner = o.username AND p.date > o.prev_t AND p.date <= o.t) END AS posts_between,
+       date_diff('microsecond', prev_t, t) / 3600000000.0 AS hours_between
+FROM o
+"""
+
 PROFILE_HISTORY_SQL = f"""
 WITH s AS (SELECT DISTINCT ON (username, ingestion_date) *, {_SNAP_TIME} AS t
            FROM profile_snapshots),

@@ -36,6 +36,7 @@ CASES = [
     (engagement.like_outliers_job, engagement.LIKE_OUTLIERS_SQL),
     (profiles.latest_profiles_job, profiles.LATEST_PROFILES_SQL),
     (profiles.follower_growth_job, profiles.FOLLOWER_GROWTH_SQL),
+    (profiles.follower_change_vs_posting_job, profiles.FOLLOWER_CHANGE_VS_POSTING_SQL),
     (profiles.profile_history_job, profiles.PROFILE_HISTORY_SQL),
     (bronze.media_by_type_job, bronze.MEDIA_BY_TYPE_SQL),
     (bronze.bronze_quality_report_job, bronze.BRONZE_QUALITY_REPORT_SQL),
@@ -175,3 +176,56 @@ def test_no_row_at_a_time_python_in_plans(spark, small):
     for job in jobs:
         plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan, job.__name__
+
+
+def test_follower_change_counts_posts_between_snapshots_by_brute_force(spark):
+    snaps = [("u", None, None, 10, 1, 1, "2024-06-01 06:00:00"),
+             ("u", None, None, 10, 1, 1, "2024-06-01 06:00:00"),
+             ("u", None, None, None, 1, 1, "2024-06-03 06:00:00.25"),
+             ("u", None, None, 15, 1, 1, "2024-06-03 06:00:00.250000"),
+             ("u", None, None, 18, 1, 1, "not a time"),
+             ("u", None, None, 30, 1, 1, "2024-06-05 00:00:00"),
+             ("v", None, None, 5, 1, 1, "2024-06-02 12:00:00"),
+             ("v", None, None, 4, 1, 1, "2024-06-04 12:00:00")]
+    day = dt.datetime(2024, 6, 1)
+    post_times = [("u", day + dt.timedelta(hours=6)),            # at the first snapshot
+                  ("u", day + dt.timedelta(hours=6, seconds=1)),
+                  ("u", day + dt.timedelta(days=2, hours=6, microseconds=250000)),
+                  ("u", day + dt.timedelta(days=3, hours=23)),
+                  ("u", day + dt.timedelta(days=4)),             # at the last snapshot
+                  ("u", day + dt.timedelta(days=9)),
+                  ("u", None), (None, day + dt.timedelta(days=1)),
+                  ("v", day + dt.timedelta(days=3)), ("v", day - dt.timedelta(days=30))]
+    posts = spark.createDataFrame(
+        [(f"k{i}", o, t, None, None, None, None, 1, 0) for i, (o, t) in enumerate(post_times)], FEED_POSTS)
+    got = {(r.username, r.ingestion_date): r for r in profiles.follower_change_vs_posting(
+        spark.createDataFrame(snaps, PROFILE_SNAPSHOTS), posts).collect()}
+
+    def parse(text):
+        try:
+            return dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S.%f")
+        except ValueError:
+            try:
+                return dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+            except ValueError:
+                return None
+
+    timed = sorted({(u, d, parse(d), f) for u, _, _, f, _, _, d in snaps if parse(d)},
+                   key=lambda s: (s[0], s[2], s[1]))
+    expected = {}
+    for i, (u, d, t, f) in enumerate(timed):
+        prev = timed[i - 1] if i and timed[i - 1][0] == u else None
+        if prev is None:
+            expected[(u, d)] = (None, None, None)
+            continue
+        n = sum(1 for o, pt in post_times if o == u and pt is not None and prev[2] < pt <= t)
+        expected[(u, d)] = (prev[1], n, (t - prev[2]).total_seconds() / 3600)
+    assert set(got) == set(expected)
+    for key, (prev_d, n, hours) in expected.items():
+        r = got[key]
+        assert (r.prev_ingestion_date, r.posts_between) == (prev_d, n), key
+        assert (r.hours_between is None) == (hours is None)
+        assert hours is None or abs(r.hours_between - hours) < 1e-9
+    last = got[("u", "2024-06-05 00:00:00")]
+    assert (last.posts_between, last.prev_followers, last.delta) == (2, 15, 15)
+    assert got[("u", "2024-06-03 06:00:00.25")].delta is None
