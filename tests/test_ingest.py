@@ -301,3 +301,17 @@ def test_quarantine_and_media_jobs_match_brute_force(spark, data_dir):
         want_dups = {p: (min(g), len(g)) for g in groups.values() if len(g) > 1 for p in g}
         got_dups = {r.path: (r.group_first, r.copies) for r in media.media_duplicates_job(spark, folder).collect()}
         assert got_dups == want_dups
+
+
+def test_a_non_object_top_level_value_keeps_the_other_payloads(spark):
+    raw = spark.createDataFrame(
+        [("posts/a.json", '{"data": {"uuid": "u1", "likes": 3}, "extra": 5}'),
+         ("posts/b.json", '{"data": {"uuid": "u2", "likes": 4}, "extra": [1, 2]}'),
+         ("posts/c.json", '{"data": {"uuid": "u3", "likes": "many"}, "more": {"likes": 1}}'),
+         ("posts/d.json", '{"data": {"uuid": "u4"}} trailing')],
+        "path string, json string")
+    got = sorted((r.path, r.key, r.uuid, r.likes) for r in ingest.parse_raw_files(raw, mode="skip").select(
+        "path", "key", "payload.uuid", "payload.likes").collect())
+    assert got == [("posts/a.json", "data", "u1", 3), ("posts/a.json", "extra", None, None),
+                   ("posts/b.json", "data", "u2", 4), ("posts/b.json", "extra", None, None),
+                   ("posts/c.json", "data", "u3", None), ("posts/c.json", "more", None, 1)]
