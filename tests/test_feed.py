@@ -229,3 +229,13 @@ def test_follower_change_counts_posts_between_snapshots_by_brute_force(spark):
     last = got[("u", "2024-06-05 00:00:00")]
     assert (last.posts_between, last.prev_followers, last.delta) == (2, 15, 15)
     assert got[("u", "2024-06-03 06:00:00.25")].delta is None
+
+
+def test_follower_change_plan_has_no_range_join(spark, small):
+    from postlake.sources.tables import read_table
+
+    plan = profiles.follower_change_vs_posting(
+        read_table(spark, small, "profile_snapshots"), read_table(spark, small, "feed_posts"))
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
+    assert "SortMergeJoin" in text or "BroadcastHashJoin" in text
