@@ -12,8 +12,8 @@ from pyspark.sql import types as T
 from postlake.session import checkpoint_root
 from postlake.sources.tables import table_path
 
-#: Texts handed to Python code at once; long texts make smaller groups.
-GROUP_CHARS = 8_000_000
+#: Bytes of rows that Python code gets at once, so that long texts come in smaller groups.
+GROUP_BYTES = 8_000_000
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,13 +36,14 @@ def with_arrow_columns(
     df: DataFrame,
     schema: str,
     start: Callable[[], Callable[[pa.RecordBatch], list[pa.Array]]],
+    group_bytes: int = GROUP_BYTES,
 ) -> DataFrame:
     """``df`` with columns that Python computes from Arrow batches.
 
     ``start`` runs once in each task and returns the function that turns a
     batch into the new columns, in the order of ``schema``.  An input column
     named like a new one is replaced.  Texts are grouped so that one call sees
-    about ``GROUP_CHARS`` characters, whatever their lengths.
+    about ``group_bytes`` bytes, whatever their lengths.
     """
     spark = df.sparkSession
     added = T.StructType.fromDDL(schema)
@@ -53,7 +54,7 @@ def with_arrow_columns(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
         for batch in batches:
-            size = max(1, min(batch.num_rows, batch.num_rows * GROUP_CHARS // max(1, batch.nbytes)))
+            size = max(1, min(batch.num_rows, batch.num_rows * group_bytes // max(1, batch.nbytes)))
             for at in range(0, batch.num_rows, size):
                 part = batch.slice(at, size)
                 arrays = [part.column(i) for i in kept] + compute(part)

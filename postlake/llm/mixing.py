@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from postlake.llm.common import load, stored, without
 
+#: Rates are broadcast up to so many numbers (8 bytes each) and joined by a shuffle beyond.
+BROADCAST_NUMBERS = 2_000_000
+
 
 def _size(text: Column) -> Column:
     """UTF-8 bytes of a text; one for a null or empty text, so that it counts."""
@@ -67,9 +70,12 @@ def mix_sources(docs: DataFrame, weights: DataFrame, epochs: float = 1.0, seed:
     shares = stored(sizes.select(key.alias("key"), "bytes").join(wanted, "key"))
     all_bytes, all_weight = shares.agg(F.sum("bytes"), F.sum("weight")).first()
     scale = epochs * (all_bytes or 0.0) / (all_weight or 1.0)
-    rates = shares.select(
-        F.col("key").alias("rate_key"), _poisson_steps(F.col("weight") / F.col("bytes") * scale).alias("upto")
+    rates = stored(
+        shares.select(F.col("key").alias("rate_key"), _poisson_steps(F.col("weight") / F.col("bytes") * scale).alias("upto"))
     )
+    # Spark can't tell the size of stored rows, so it would shuffle all texts for this join.
+    if (rates.agg(F.sum(F.size("upto") + 10)).first()[0] or 0) <= BROADCAST_NUMBERS:
+        rates = F.broadcast(rates)
     rows = docs.select(F.struct(*without(docs, ["copy"])).alias("doc"), key.alias("key"))
     drawn = F.xxhash64(F.lit(seed), F.col("doc.doc_id"), F.col("doc.text"))
     uniform = (F.shiftrightunsigned(drawn, 11).cast("double") + 0.5) / F.lit(float(2**53))

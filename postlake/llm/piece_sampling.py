@@ -26,6 +26,8 @@ from postlake.llm.common import load, with_arrow_columns
 
 #: SentencePiece's sign for a blank.
 BLANK = "▁"
+#: Bytes of text whose lattices are in memory at once.
+GROUP_BYTES = 3_000_000
 BASE, STIR = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -76,7 +78,7 @@ class Pieces:
         ]
 
     def edges(self, points: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, length and id of the pieces that fit into words.
+        """Start, length and id of the pieces that fit into words, the longest first.
 
         ``points`` are the words' code points and ``left`` says how many remain in
         the word from each on.  A character that is no piece has an edge of id -1.
@@ -95,7 +97,7 @@ class Pieces:
             lengths.append(np.full(len(starts[-1]), length))
             ids.append(piece[some])
             at, key = at[known], key[known]
-        return np.concatenate(starts), np.concatenate(lengths), np.concatenate(ids)
+        return np.concatenate(starts[::-1]), np.concatenate(lengths[::-1]), np.concatenate(ids[::-1])
 
 
 class Lattices:
@@ -109,15 +111,19 @@ class Lattices:
         self.last = end - 1  # of each word, the position of its final character
         place = np.arange(len(self.points)) - np.repeat(end - self.size, self.size)
         start, length, piece = pieces.edges(self.points, np.repeat(self.size, self.size) - place)
-        plain = self.points[start]
-        width = 1 + (plain >= 0x80).astype(int) + (plain >= 0x800) + (plain >= 0x10000)
-        self.width = np.where(piece < 0, width, 1)
-        weight = np.where(piece < 0, self.width * pieces.log_byte, pieces.log_p[piece])
+        width, weight = np.ones(len(piece), np.int8), pieces.log_p[piece]
+        strange = np.flatnonzero(piece < 0)
+        plain = self.points[start[strange]]
+        width[strange] += (plain >= 0x80).astype(np.int8) + (plain >= 0x800) + (plain >= 0x10000)
+        weight[strange] = width[strange] * pieces.log_byte
         # Edges by the place of their end in the word, then by that end; longest first.
         stop = start + length - 1
-        order = np.lexsort((-length, stop, place[stop]))
+        # (Equal lengths are in order already, so both sorts are fast.)
+        order = np.argsort(stop, kind="stable")
+        level = place[stop[order]].astype(np.uint16 if self.size.max() < 1 << 16 else np.int64)
+        order = order[np.argsort(level, kind="stable")]
         self.start, self.length, self.piece = start[order], length[order], piece[order]
-        self.width, weight, stop = self.width[order], weight[order], stop[order]
+        self.width, weight, stop, depth = width[order], weight[order], stop[order], place[start[order]]
         self.first = np.zeros(len(self.points), np.int64)
         heads = np.flatnonzero(np.concatenate([[True], stop[1:] != stop[:-1]]))
         self.first[stop[heads]] = heads
@@ -127,7 +133,7 @@ class Lattices:
         for low, high in zip(steps[:-1], steps[1:], strict=True):
             a, b = heads[low], heads[high] if high < len(heads) else len(stop)
             begins, group = heads[low:high] - a, np.repeat(np.arange(high - low), np.diff([*heads[low:high], b]))
-            before = np.where(place[self.start[a:b]] > 0, reach[self.start[a:b] - 1], 0.0)
+            before = np.where(depth[a:b] > 0, reach[self.start[a:b] - 1], 0.0)
             way = before + weight[a:b]
             most = np.maximum.reduceat(way, begins)
             share = np.exp(way - most[group])
@@ -200,7 +206,7 @@ def sample_pieces(docs: DataFrame, model_file: str, key: str = "doc_id", seed: i
 
         return compute
 
-    return with_arrow_columns(docs, "piece_ids array<int>", start)
+    return with_arrow_columns(docs, "piece_ids array<int>", start, GROUP_BYTES)
 
 
 def decode_pieces(rows: DataFrame, model_file: str) -> DataFrame:

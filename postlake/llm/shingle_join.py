@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postlake.llm.common import GROUP_CHARS, load, stored, with_arrow_columns
+from postlake.llm.common import GROUP_BYTES, load, stored, with_arrow_columns
 from postlake.llm.quality import Remembering
 from postlake.operators.graph import connected_components
 
@@ -61,7 +61,7 @@ def frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingler(words)
         for batch in batches:
-            size = max(1, batch.num_rows * 4 * GROUP_CHARS // max(1, batch.nbytes))
+            size = max(1, batch.num_rows * 4 * GROUP_BYTES // max(1, batch.nbytes))
             for at in range(0, batch.num_rows, size):
                 texts = batch.column(0).slice(at, size).cast(pa.binary()).to_pylist()
                 found, counts = np.unique(np.concatenate([shingles(t) for t in texts]), return_counts=True)

@@ -67,6 +67,10 @@ class CoverTree:
         radius = finest
         while len(self.levels[-1][0]) > 1:
             points, below, _ = self.levels[-1]
+            # Skip radii at which a sample shows that few nodes would merge.
+            sample = _gaps(self.units[points[:: -(-len(points) // 128)]], self.units[points])
+            reach = float(np.quantile(np.partition(sample, 1, axis=1)[:, 1], 0.25))
+            radius *= 2.0 ** max(0, math.ceil(math.log2(max(reach, radius) / radius)))
             centres, owner = cover(self.units[points], radius) if radius < 2 else (np.zeros(1, int), np.zeros(len(points), int))
             radius *= 2
             if len(centres) > 0.8 * len(points):
