@@ -7,7 +7,7 @@ prefixes.
 
 What is wanted are the connected components, so most pairs within a large group
 of near copies need no look.  Each set is first compared with the one set that
-most of its prefix leads to.  Then only pairs of different components that
+most of its prefix leads to, the least edited of its kind.  Then only pairs of different components that
 share enough of their prefixes are compared, all of them, so no link between
 components is missed.
 """
@@ -19,20 +19,32 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlake.llm.common import GROUP_BYTES, load, stored, with_arrow_columns
-from postlake.llm.quality import Remembering
 from postlake.operators.graph import connected_components
 
 #: Shingles known as frequent.  They only move back in the order of rarity, so
 #: this bound affects speed and never the result.
 FREQUENT = 1 << 17
+#: Rows of three numbers that may be broadcast; more are joined by a shuffle.
+BROADCAST_ROWS = 500_000
+
+
+BASE, STIR = 0x9E3779B97F4A7C15 | 1, np.uint64(0xBF58476D1CE4E5B9)
+SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], np.uint64) + np.uint64(1)
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    powers = np.full(count, base, np.uint64)
+    powers[0] = 1
+    return np.cumprod(powers)
 
 
 class Shingler:
-    """Hashed sets of a text's word shingles.
+    """Hashed sets of texts' word shingles.
 
     Words are what stands between ASCII white space, with A-Z in lower case.  A
     text with fewer words than a shingle has one shingle of all its words.
@@ -40,19 +52,51 @@ class Shingler:
 
     def __init__(self, words: int):
         self.words = words
-        self.hashes = Remembering(xxhash.xxh3_64_intdigest)
-
-    def __call__(self, text: bytes | None) -> np.ndarray:
-        split = (text or b"").lower().split()
-        if not split:
-            return np.zeros(0, np.int64)
-        found = np.fromiter(map(self.hashes.__getitem__, split), np.uint64, len(split))
-        size, count = min(self.words, len(found)), max(1, len(found) - self.words + 1)
-        rolled = np.full(count, size, np.uint64)
-        for i in range(size):
-            rolled = (rolled ^ found[i:i + count]) * np.uint64(0x9E3779B97F4A7C15)
-            rolled ^= rolled >> np.uint64(29)
-        return np.unique(rolled.view(np.int64))
+        self.up = self.down = np.ones(1, np.uint64)
+
+    def word_hashes(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of every word in ``data``, and where each text's words begin."""
+        if len(self.up) < len(data):
+            self.up, self.down = _powers(BASE, len(data)), _powers(pow(BASE, -1, 1 << 64), len(data))
+        space = SPACE[data]
+        begins = ~space
+        begins[1:] &= space[:-1]
+        edges = offsets[:-1][(offsets[:-1] < offsets[1:])]
+        begins[edges] = ~space[edges]
+        starts = np.flatnonzero(begins)
+        if not len(starts):
+            return np.zeros(0, np.uint64), np.zeros(len(offsets), int)
+        # A sum of characters times powers of their place, taken back to the word's start.
+        terms = LOWER[data] * self.up[:len(data)]
+        terms[space] = 0
+        hashes = np.add.reduceat(terms, starts) * self.down[starts]
+        return (hashes ^ (hashes >> np.uint64(31))) * STIR, np.searchsorted(starts, offsets)
+
+    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
+        """The sorted set of each text; none for a null one."""
+        texts = texts.cast(pa.large_binary())
+        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        size = int(offsets[-1] - offsets[0])
+        data = np.frombuffer(texts.buffers()[2], np.uint8, size, int(offsets[0])) if size else np.zeros(0, np.uint8)
+        hashes, bounds = self.word_hashes(data, offsets - offsets[0])
+
+        def rolled(found: np.ndarray, width: int) -> np.ndarray:
+            count = len(found) - width + 1
+            value = np.full(count, width, np.uint64)
+            for i in range(width):
+                value = (value ^ found[i:i + count]) * STIR
+                value ^= value >> np.uint64(29)
+            return value.view(np.int64)
+
+        every = rolled(hashes, self.words) if len(hashes) >= self.words else None
+        sets = []
+        for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+            if b - a < self.words:
+                sets.append(rolled(hashes[a:b], b - a) if b > a else np.zeros(0, np.int64))
+            else:
+                found = np.sort(every[a:b - self.words + 1])
+                sets.append(found[np.concatenate([[True], found[1:] != found[:-1]])])
+        return sets
 
 
 def frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
@@ -61,12 +105,15 @@ def frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingler(words)
         for batch in batches:
-            size = max(1, batch.num_rows * 4 * GROUP_BYTES // max(1, batch.nbytes))
+            size = max(1, batch.num_rows * GROUP_BYTES // max(1, batch.nbytes))
             for at in range(0, batch.num_rows, size):
-                texts = batch.column(0).slice(at, size).cast(pa.binary()).to_pylist()
-                found, counts = np.unique(np.concatenate([shingles(t) for t in texts]), return_counts=True)
+                found = np.sort(np.concatenate(shingles(batch.column(0).slice(at, size))))
+                heads = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]])[:len(found)])
+                counts = np.diff([*heads, len(found)])
                 some = counts > 2
-                yield pa.RecordBatch.from_arrays([pa.array(found[some]), pa.array(counts[some])], names=["shingle", "n"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found[heads[some]]), pa.array(counts[some])], names=["shingle", "n"]
+                )
 
     seen = docs.select("text").mapInArrow(run, "shingle long, n long")
     top = seen.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(FREQUENT)
@@ -74,10 +121,11 @@ def frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def _shingled(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id, text_key, n_shingles, node, prefix`` of every document.
+    """``row, doc_id, text_key, n_shingles, node, bundle, prefix`` of every document.
 
     ``node`` stands for the set, ``prefix`` holds its rarest shingles: so many
-    that no text similar enough can lack them all.
+    that no text similar enough can lack them all.  ``bundle`` stands for sets of
+    one size and prefix.
     """
     frequent = frequent_shingles(docs, words)
     order = np.argsort(frequent)
@@ -87,9 +135,8 @@ def _shingled(docs: DataFrame, words: int, percent: int) -> DataFrame:
         shingles, (keys, ranks) = Shingler(words), known.value
 
         def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-            sizes, nodes, prefixes = [], [], []
-            for text in batch.column("text").cast(pa.binary()).to_pylist():
-                found = shingles(text)
+            sizes, nodes, bundles, prefixes = [], [], [], []
+            for found in shingles(batch.column("text")):
                 sizes.append(len(found))
                 nodes.append(xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63))
                 if len(keys):
@@ -97,20 +144,38 @@ def _shingled(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     rank = np.where(keys[place] == found, ranks[place], 0)
                     found = found[np.argsort(rank, kind="stable")]
                 prefixes.append(found[:len(found) + (-percent * len(found) // 100) + 1] if len(found) else found)
-            return [pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))]
+                bundles.append(xxhash.xxh3_64_intdigest(prefixes[-1].tobytes(), seed=len(found)) - (1 << 63))
+            return [
+                pa.array(sizes, pa.int64()),
+                pa.array(nodes, pa.int64()),
+                pa.array(bundles, pa.int64()),
+                pa.array(prefixes, pa.list_(pa.int64())),
+            ]
 
         return compute
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
-    return with_arrow_columns(rows, "n_shingles long, node long, prefix array<long>", start).drop("text")
+    return with_arrow_columns(rows, "n_shingles long, node long, bundle long, prefix array<long>", start).select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", "text_key", "n_shingles", "node", "bundle", "prefix"
+    )
+
+
+def _may_be_similar(percent: int) -> Column:
+    """Whether sets of ``n_a`` and ``n_b`` shingles with ``c`` common ones in their prefixes
+    can be similar: beyond those they share at most what the longer remainder holds."""
+    remainder = F.ceil(F.greatest("n_a", "n_b") * percent / 100) - 1
+    return (100 + percent) * (F.col("c") + remainder) >= percent * (F.col("n_a") + F.col("n_b"))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _similar(docs: DataFrame, pairs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """Of ``pairs`` (``src, dst``) those whose shingle sets are similar enough."""
+    pairs = stored(pairs)
+    ends = pairs.select(F.col("src").alias("node")).unionByName(pairs.select(F.col("dst").alias("node"))).distinct()
+    sets = _sets(docs, members.join(ends, "node"), words)
     left = sets.select(F.col("node").alias("src"), F.col("shingles").alias("left"))
     right = sets.select(F.col("node").alias("dst"), F.col("shingles").alias("right"))
     common = F.size(F.array_intersect("left", "right"))
-    return (
+    return stored(
         pairs.join(left, "src")
         .join(right, "dst")
         .where(100 * common >= percent * (F.size("left") + F.size("right") - common))
@@ -130,40 +195,51 @@ def link_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """
     rows = stored(_shingled(docs, words, percent))
     full = rows.where("n_shingles > 0")
+    # The shingles of a prefix are read from one row of each group only.
     nodes = full.groupBy("node").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("example"),
+        F.first("bundle").alias("bundle"),
         F.first("n_shingles").alias("n"),
-        F.first("prefix").alias("prefix"),
-    )
-    nodes = nodes.withColumn("group_key", F.struct("n", F.xxhash64("prefix"), F.hash("prefix")))
-    groups = nodes.groupBy("group_key").agg(
-        F.min("node").alias("head"), F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.count(F.lit(1)).alias("members")
+        F.min(F.struct("row", "doc_id", "text_key")).alias("example"),
     )
-    same = Window.partitionBy("shingle")
-    # The index: prefixes' shingles that lead from one set to another, and the
-    # set that stands first there in an order common to all shingles.
+    group = Window.partitionBy("bundle")
+    nodes = stored(nodes.withColumn("head", F.min("node").over(group)).withColumn("members", F.count("node").over(group)))
+    heads = nodes.where("node = head").select(F.col("example.row").alias("row"), "head", "members")
+    shingle = Window.partitionBy("shingle")
+    # The index: prefixes' shingles that lead from one set to another.
     index = stored(
-        groups.select(F.explode("prefix").alias("shingle"), "head", "n", "members")
-        .withColumn("sets", F.sum("members").over(same))
-        .withColumn("hub", F.min(F.struct(F.xxhash64("head"), F.col("head"))).over(same)["head"])
-        .where("sets > 1")
-        .select("shingle", "head", "n", "hub")
+        rows.select("row", "prefix")
+        .join(heads, "row")
+        .select(F.explode("prefix").alias("shingle"), "head", (F.col("members") > 1).alias("several"))
+        .withColumn("shared", F.col("several") | (F.min("head").over(shingle) < F.max("head").over(shingle)))
+        .where("shared")
+        .select("shingle", "head")
     )
     members = stored(
-        nodes.join(groups.select("group_key", "head"), "group_key")
-        .join(index.select("head").distinct(), "head", "left_semi")
-        .select("node", "head", "example")
+        nodes.join(index.select("head").distinct(), "head", "left_semi").select("node", "head", "n", "example")
+    )
+    # Of near copies the least edited one is nearest to all others; its prefix
+    # has the fewest shingles of its own.
+    size = members.where("node = head").select("head", "n")
+    own = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - F.col("count")
+    central = stored(index.groupBy("head").count().join(size, "head").select("head", "n", own.alias("own")))
+    votes = (
+        index.join(central, "head")
+        .withColumn("hub", F.min(F.struct(F.col("own") / F.col("n"), F.xxhash64("head"), "head")).over(shingle)["head"])
+        .where("head != hub")
+        .groupBy("head", "hub")
+        .agg(F.count(F.lit(1)).alias("c"))
+        .join(size.withColumnRenamed("n", "n_a"), "head")
+        .join(size.select(F.col("head").alias("hub"), F.col("n").alias("n_b")), "hub")
+        .where(_may_be_similar(percent))
     )
-    sets = _sets(docs, members, words)
-    votes = index.where("head != hub").groupBy("head", "hub").count()
     first = (
-        votes.groupBy("head").agg(F.max_by("hub", F.struct("count", "hub")).alias("dst")).select(F.col("head").alias("src"), "dst")
+        votes.groupBy("head").agg(F.max_by("hub", F.struct("c", "hub")).alias("dst")).select(F.col("head").alias("src"), "dst")
     ).unionByName(members.where("node != head").select(F.col("node").alias("src"), F.col("head").alias("dst")))
-    links = stored(_similar(first, sets, percent))
+    links = _similar(docs, first, members, words, percent)
     near = connected_components(links, members.select("node"))
-    labelled = stored(members.select("node", "head").join(near, "node"))
+    labelled = stored(members.select("node", "head", "n").join(near, "node"))
 
-    rest = stored(_similar(_open_pairs(index, labelled, percent), sets, percent))
+    rest = _similar(docs, _open_pairs(index, central, labelled, percent), members, words, percent)
     final = connected_components(links.unionByName(rest))
     named = rows.join(final, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -193,46 +269,46 @@ def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
 
 
 def _sets(docs: DataFrame, members: DataFrame, words: int) -> DataFrame:
-    """``node, shingles`` of the sets that may have a partner, from one text of each."""
+    """``node, shingles`` of each of ``members``, from one text of each."""
 
     def start():
         shingles = Shingler(words)
-        return lambda batch: [
-            pa.array([shingles(t) for t in batch.column("text").cast(pa.binary()).to_pylist()], pa.list_(pa.int64()))
-        ]
+        return lambda batch: [pa.array(shingles(batch.column("text")), pa.list_(pa.int64()))]
 
     wanted = members.select("node", F.col("example.doc_id").alias("id"), F.col("example.text_key").alias("key"))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("key"), "text")
     same = texts["id"].eqNullSafe(wanted["id"]) & (texts["key"] == wanted["key"])
-    found = texts.join(wanted, same).select("node", "text")
-    return stored(with_arrow_columns(found, "shingles array<long>", start).drop("text").dropDuplicates(["node"]))
+    if wanted.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
+    found = texts.join(wanted, same).select("node", "text").dropDuplicates(["node"])
+    return stored(with_arrow_columns(found, "shingles array<long>", start).drop("text"))
 
 
-def _open_pairs(index: DataFrame, labelled: DataFrame, percent: int) -> DataFrame:
+def _open_pairs(index: DataFrame, central: DataFrame, labelled: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets in different components that share enough of their prefixes.
 
-    With ``c`` common prefix shingles, two sets share at most ``c`` and what the
-    longer remainder after a prefix holds.
+    A set shares none of its ``own`` shingles, so heavily edited copies drop out early.
     """
-    parts = labelled.select("head", "component").distinct()
+    parts = labelled.select("head", "component").distinct().join(central, "head")
     by_shingle = Window.partitionBy("shingle")
     mixed = stored(
-        index.select("shingle", "head", "n")
+        index.select("shingle", "head")
         .join(parts, "head")
         .withColumn("low", F.min("component").over(by_shingle))
         .withColumn("high", F.max("component").over(by_shingle))
         .where("low < high")
-        .select("shingle", "head", "n", "component")
+        .select("shingle", "head", "n", "own", "component")
     )
-    a = mixed.select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("head", "n", "component")])
-    b = mixed.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("head", "n", "component")])
+    a = mixed.select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("head", "n", "own", "component")])
+    b = mixed.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("head", "n", "own", "component")])
     sized = (100 * F.col("n_a") >= percent * F.col("n_b")) & (100 * F.col("n_b") >= percent * F.col("n_a"))
-    remainder = F.ceil(F.greatest("n_a", "n_b") * percent / 100) - 1
+    most = F.least(F.col("n_a") - F.col("own_a"), F.col("n_b") - F.col("own_b"))
+    open_pair = (F.col("component_a") < F.col("component_b")) & ((100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b")))
     pairs = (
-        a.join(b, (a["shingle"] == b["shingle"]) & (F.col("component_a") < F.col("component_b")) & sized)
+        a.join(b, (a["shingle"] == b["shingle"]) & open_pair & sized)
         .groupBy("head_a", "n_a", "component_a", "head_b", "n_b", "component_b")
         .agg(F.count(F.lit(1)).alias("c"))
-        .where((100 + percent) * (F.col("c") + remainder) >= percent * (F.col("n_a") + F.col("n_b")))
+        .where(_may_be_similar(percent))
     )
 
     def expanded(side: str, name: str) -> DataFrame:
