@@ -30,6 +30,8 @@ from postlake.operators.graph import connected_components
 FREQUENT = 1 << 17
 #: Rows of three numbers that may be broadcast; more are joined by a shuffle.
 BROADCAST_ROWS = 500_000
+#: Bits of the sketch that rules out most pairs before their sets are read.
+SKETCH_BITS = 2048
 
 
 BASE, STIR = 0x9E3779B97F4A7C15 | 1, np.uint64(0xBF58476D1CE4E5B9)
@@ -121,11 +123,11 @@ def frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def _shingled(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``row, doc_id, text_key, n_shingles, node, bundle, prefix`` of every document.
+    """``row, doc_id, text_key, n_shingles, node, bundle, sketch, prefix`` of every document.
 
     ``node`` stands for the set, ``prefix`` holds its rarest shingles: so many
     that no text similar enough can lack them all.  ``bundle`` stands for sets of
-    one size and prefix.
+    one size and prefix.  Each shingle flips one bit of ``sketch``.
     """
     frequent = frequent_shingles(docs, words)
     order = np.argsort(frequent)
@@ -135,9 +137,11 @@ def _shingled(docs: DataFrame, words: int, percent: int) -> DataFrame:
         shingles, (keys, ranks) = Shingler(words), known.value
 
         def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-            sizes, nodes, bundles, prefixes = [], [], [], []
+            sizes, nodes, bundles, sketches, prefixes = [], [], [], [], []
             for found in shingles(batch.column("text")):
                 sizes.append(len(found))
+                flipped = np.bincount(found & (SKETCH_BITS - 1), minlength=SKETCH_BITS) & 1
+                sketches.append(np.packbits(flipped.astype(np.uint8)).view(np.int64))
                 nodes.append(xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63))
                 if len(keys):
                     place = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
@@ -149,14 +153,15 @@ def _shingled(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 pa.array(sizes, pa.int64()),
                 pa.array(nodes, pa.int64()),
                 pa.array(bundles, pa.int64()),
+                pa.array(sketches, pa.list_(pa.int64())),
                 pa.array(prefixes, pa.list_(pa.int64())),
             ]
 
         return compute
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
-    return with_arrow_columns(rows, "n_shingles long, node long, bundle long, prefix array<long>", start).select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "text_key", "n_shingles", "node", "bundle", "prefix"
+    return with_arrow_columns(rows, "n_shingles long, node long, bundle long, sketch array<long>, prefix array<long>", start).select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", "text_key", "n_shingles", "node", "bundle", "sketch", "prefix"
     )
 
 
@@ -168,8 +173,17 @@ def _may_be_similar(percent: int) -> Column:
 
 
 def _similar(docs: DataFrame, pairs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
-    """Of ``pairs`` (``src, dst``) those whose shingle sets are similar enough."""
-    pairs = stored(pairs)
+    """Of ``pairs`` (``src, dst``) those whose shingle sets are similar enough.
+
+    At least as many shingles differ as bits of the sketches do, which leaves few
+    pairs whose sets must be read.
+    """
+    a = members.select(F.col("node").alias("src"), F.col("n").alias("n_a"), F.col("sketch").alias("sketch_a"))
+    b = members.select(F.col("node").alias("dst"), F.col("n").alias("n_b"), F.col("sketch").alias("sketch_b"))
+    bits = F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    both, differ = F.col("n_a") + F.col("n_b"), F.aggregate(bits, F.lit(0), lambda total, x: total + x)
+    likely = (100 + percent) * (both - differ) >= 2 * percent * both
+    pairs = stored(pairs.join(a, "src").join(b, "dst").where(likely).select("src", "dst"))
     ends = pairs.select(F.col("src").alias("node")).unionByName(pairs.select(F.col("dst").alias("node"))).distinct()
     sets = _sets(docs, members.join(ends, "node"), words)
     left = sets.select(F.col("node").alias("src"), F.col("shingles").alias("left"))
@@ -199,6 +213,7 @@ def link_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     nodes = full.groupBy("node").agg(
         F.first("bundle").alias("bundle"),
         F.first("n_shingles").alias("n"),
+        F.first("sketch").alias("sketch"),
         F.min(F.struct("row", "doc_id", "text_key")).alias("example"),
     )
     group = Window.partitionBy("bundle")
@@ -215,7 +230,7 @@ def link_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
         .select("shingle", "head")
     )
     members = stored(
-        nodes.join(index.select("head").distinct(), "head", "left_semi").select("node", "head", "n", "example")
+        nodes.join(index.select("head").distinct(), "head", "left_semi").select("node", "head", "n", "sketch", "example")
     )
     # Of near copies the least edited one is nearest to all others; its prefix
     # has the fewest shingles of its own.
