@@ -27,7 +27,7 @@ from postlake.llm.common import load, with_arrow_columns
 #: SentencePiece's sign for a blank.
 BLANK = "▁"
 #: Bytes of text whose lattices are in memory at once.
-GROUP_BYTES = 3_000_000
+GROUP_BYTES = 2_000_000
 BASE, STIR = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -78,13 +78,13 @@ class Pieces:
         ]
 
     def edges(self, points: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, length and id of the pieces that fit into words, the longest first.
+        """First and last character and id of the pieces that fit into words, the longest first.
 
         ``points`` are the words' code points and ``left`` says how many remain in
         the word from each on.  A character that is no piece has an edge of id -1.
         """
         at, key = np.arange(len(points)), np.zeros(len(points), np.uint64)
-        starts, lengths, ids = [], [], []
+        starts, ends, ids = [], [], []
         for length, (keys, found) in enumerate(self.known, 1):
             fits = left[at] >= length
             at, key = at[fits], key[fits]
@@ -94,10 +94,10 @@ class Pieces:
             piece = np.where(known, found[place], -1)
             some = (piece >= 0) | (length == 1)
             starts.append(at[some])
-            lengths.append(np.full(len(starts[-1]), length))
-            ids.append(piece[some])
+            ends.append(starts[-1] + (length - 1))
+            ids.append(piece[some].astype(np.int32))
             at, key = at[known], key[known]
-        return np.concatenate(starts[::-1]), np.concatenate(lengths[::-1]), np.concatenate(ids[::-1])
+        return np.concatenate(starts[::-1]), np.concatenate(ends[::-1]), np.concatenate(ids[::-1])
 
 
 class Lattices:
@@ -110,24 +110,24 @@ class Lattices:
         end = np.cumsum(self.size)
         self.last = end - 1  # of each word, the position of its final character
         place = np.arange(len(self.points)) - np.repeat(end - self.size, self.size)
-        start, length, piece = pieces.edges(self.points, np.repeat(self.size, self.size) - place)
+        start, stop, piece = pieces.edges(self.points, np.repeat(self.size, self.size) - place)
         width, weight = np.ones(len(piece), np.int8), pieces.log_p[piece]
         strange = np.flatnonzero(piece < 0)
         plain = self.points[start[strange]]
         width[strange] += (plain >= 0x80).astype(np.int8) + (plain >= 0x800) + (plain >= 0x10000)
         weight[strange] = width[strange] * pieces.log_byte
         # Edges by the place of their end in the word, then by that end; longest first.
-        stop = start + length - 1
         # (Equal lengths are in order already, so both sorts are fast.)
         order = np.argsort(stop, kind="stable")
         level = place[stop[order]].astype(np.uint16 if self.size.max() < 1 << 16 else np.int64)
         order = order[np.argsort(level, kind="stable")]
-        self.start, self.length, self.piece = start[order], length[order], piece[order]
+        self.start, self.piece = start[order], piece[order]
         self.width, weight, stop, depth = width[order], weight[order], stop[order], place[start[order]]
         self.first = np.zeros(len(self.points), np.int64)
         heads = np.flatnonzero(np.concatenate([[True], stop[1:] != stop[:-1]]))
         self.first[stop[heads]] = heads
         reach = np.zeros(len(self.points))  # log probability of all ways to each position
+        del start, piece, level, order
         self.upto = np.empty(len(stop))
         steps = np.searchsorted(place[stop[heads]], np.arange(self.size.max() + 1))
         for low, high in zip(steps[:-1], steps[1:], strict=True):
@@ -170,9 +170,10 @@ class Lattices:
         return ids, count
 
 
-def _model(spark: SparkSession, model_file: str):
+def _pieces(spark: SparkSession, model_file: str, sharpness: float = 1.0):
+    """The model's pieces, made once and broadcast: a few megabytes, whatever the input."""
     with open(model_file, "rb") as file:
-        return spark.sparkContext.broadcast(file.read())
+        return spark.sparkContext.broadcast(Pieces(file.read(), sharpness))
 
 
 def sample_pieces(docs: DataFrame, model_file: str, key: str = "doc_id", seed: int = 0, sharpness: float = 1.0) -> DataFrame:
@@ -183,10 +184,10 @@ def sample_pieces(docs: DataFrame, model_file: str, key: str = "doc_id", seed: i
     blank that SentencePiece puts before every text.  Characters that are no
     pieces become bytes.  A column named ``piece_ids`` is replaced.
     """
-    model = _model(docs.sparkSession, model_file)
+    known = _pieces(docs.sparkSession, model_file, sharpness)
 
     def start():
-        pieces = Pieces(model.value, sharpness)
+        pieces = known.value
 
         def compute(batch: pa.RecordBatch) -> list[pa.Array]:
             texts = batch.column("text").to_pylist()
@@ -211,10 +212,10 @@ def sample_pieces(docs: DataFrame, model_file: str, key: str = "doc_id", seed: i
 
 def decode_pieces(rows: DataFrame, model_file: str) -> DataFrame:
     """``rows`` with ``decoded``, the text that ``piece_ids`` stand for; null ids give null."""
-    model = _model(rows.sparkSession, model_file)
+    known = _pieces(rows.sparkSession, model_file)
 
     def start():
-        output = Pieces(model.value).output.__getitem__
+        output = known.value.output.__getitem__
 
         def texts(column: pa.Array) -> Iterator[str | None]:
             for ids in column:
