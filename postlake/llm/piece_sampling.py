@@ -17,7 +17,6 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -195,12 +194,13 @@ def sample_pieces(docs: DataFrame, model_file: str, key: str = "doc_id", seed: i
             if not words:
                 return [pa.array([None] * len(texts), pa.list_(pa.int32()))]
             counts = np.array([0 if t is None else t.count(" ") + 1 for t in texts])
-            codes, distinct = pd.factorize(np.array(words, object))
+            number = {w: i for i, w in enumerate(dict.fromkeys(words))}
+            codes = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
             keys = batch.column(key).cast(pa.int64()).fill_null(0).to_numpy().astype(np.uint64)
             firsts = np.cumsum(counts) - counts
             nth = np.arange(len(codes)) - np.repeat(firsts, counts)
             keys = np.repeat(_mix(keys * STIR + np.uint64(seed)), counts) ^ _mix(nth.astype(np.uint64))
-            ids, number = Lattices(list(distinct), pieces).sample(codes, keys)
+            ids, number = Lattices(list(number), pieces).sample(codes, keys)
             ends = np.concatenate([[0], np.cumsum(number)])[np.concatenate([[0], np.cumsum(counts)])]
             missing = pa.array([t is None for t in texts])
             return [pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids), mask=missing)]
