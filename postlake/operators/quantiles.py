@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlake.session import checkpoint_root
+
 
 def exact_quantiles(
     df: DataFrame, key: str, value: str, qs: list[float], partitions: int | None = None
@@ -28,6 +30,7 @@ def exact_quantiles(
     """Per ``key``: ``n``, ``max_value`` and one column ``q<i>`` per quantile
     (i = position in ``qs``), over the non-null values of ``value``."""
     spark = df.sparkSession
+    checkpoint_root(spark)
     parts = partitions or max(
         int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
     )
@@ -37,6 +40,9 @@ def exact_quantiles(
         .agg(F.count(F.lit(1)).alias("_c"))
         .repartitionByRange(parts, key, value)
         .withColumn("_slice", F.spark_partition_id())
+        # Range bounds are sampled anew whenever the plan runs again; both uses
+        # below need the same slices.
+        .checkpoint()
     )
     running = counts.withColumn(
         "_local",

@@ -129,7 +129,7 @@ def media_by_type(bronze: DataFrame) -> DataFrame:
         r["media"].alias("media"),
         r["likes"].alias("likes"),
         r["video_viewers_count"].alias("viewers"),
-        F.coalesce(F.size(r["comments"]), F.lit(0)).alias("n_comments"),
+        F.coalesce(F.array_size(r["comments"]), F.lit(0)).alias("n_comments"),
     ))
     cur = current_versions(bronze, slim).where(F.col("results").isNotNull())
     return cur.groupBy(F.col("results.media").alias("media")).agg(
@@ -284,8 +284,11 @@ UNION ALL SELECT 'repeated_rows', count(*) - (SELECT count(*) FROM (SELECT DISTI
 def silver_posts_current(bronze: DataFrame) -> DataFrame:
     """Silver post columns over the current version of each document only:
     one row per live document, where silver posts keep every change row."""
-    cur = current_versions(bronze).where(F.col("results").isNotNull())
-    return silver_posts(cur)
+    r = F.col("results")
+    # Only the flat fields: comment arrays are neither read nor shuffled.
+    fields = ("id", "date", "media", "media_url", "video_viewers_count", "caption", "likes", "post_comments", "ingestion_date")
+    slim = F.when(r.isNotNull(), F.struct(*[r[f].alias(f) for f in fields]))
+    return silver_posts(current_versions(bronze, slim).where(F.col("results").isNotNull()))
 
 
 def silver_posts_current_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -296,11 +299,11 @@ def silver_posts_current_job(spark: SparkSession, folder: str) -> DataFrame:
 def like_growth(bronze: DataFrame) -> DataFrame:
     """Likes gained between consecutive stored versions of each document.
 
-    Versions are the distinct ``_etag`` rows with results, ordered by store
+    Versions are the distinct ``_etag`` rows with results, deletions aside, ordered by store
     time; a document's versions are few, so the per-document window is small.
     """
     versions = (
-        bronze.where(F.col("results").isNotNull())
+        bronze.where(F.col("results").isNotNull() & ~F.col("__usr_opType").eqNullSafe("delete"))
         .select("id", "_etag", F.col("_ts").try_cast("long").alias("ts"),
                 F.col("results.likes").alias("likes"))
         .dropDuplicates(["_etag"])
@@ -338,7 +341,7 @@ FROM cur WHERE results IS NOT NULL
 
 LIKE_GROWTH_SQL = """
 WITH v AS (SELECT DISTINCT ON (_etag) id, _etag, TRY_CAST(_ts AS BIGINT) AS ts, results.likes AS likes
-           FROM bronze_posts WHERE results IS NOT NULL),
+           FROM bronze_posts WHERE results IS NOT NULL AND __usr_opType IS DISTINCT FROM 'delete'),
 s AS (SELECT id, ts AS version_ts, lag(ts) OVER w AS prev_ts, likes, lag(likes) OVER w AS prev_likes
       FROM v WHERE ts IS NOT NULL WINDOW w AS (PARTITION BY id ORDER BY ts, _etag))
 SELECT id, version_ts, prev_ts, likes, prev_likes, likes - prev_likes AS delta,

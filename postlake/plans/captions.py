@@ -299,11 +299,11 @@ SELECT n.post_key, g.group_first, g.group_size FROM n JOIN g USING (norm)
 """
 
 
-def hashtag_pair_lift(posts: DataFrame, min_posts: int = 2) -> DataFrame:
+def hashtag_pair_lift(posts: DataFrame, min_posts: int = 1) -> DataFrame:
     """How much more often two hashtags appear together than independence
     predicts: lift = posts(a, b) * N / (posts(a) * posts(b)), N = posts with
-    any hashtag.  Pairs used together in fewer than ``min_posts`` posts are
-    left out, since their lift is noise."""
+    any hashtag.  A caller who finds the lift of rare pairs too noisy can raise
+    ``min_posts``; by default every pair is returned."""
     tags = F.array_distinct(caption_hashtags("caption"))
     tagged = posts.select("post_key", tags.alias("tags")).where(F.size("tags") > 0)
     per_tag = tagged.select(F.explode("tags").alias("tag")).groupBy("tag").agg(
@@ -351,7 +351,6 @@ p AS (SELECT a.hashtag AS tag_a, b.hashtag AS tag_b, count(*) AS posts
 SELECT p.tag_a, p.tag_b, p.posts, ta.c AS posts_a, tb.c AS posts_b,
        p.posts * n.total::DOUBLE / (ta.c * tb.c) AS lift
 FROM p JOIN t ta ON ta.hashtag = p.tag_a JOIN t tb ON tb.hashtag = p.tag_b, n
-WHERE p.posts >= 2
 """
 
 MUTUAL_MENTIONS_SQL = f"""

@@ -152,10 +152,11 @@ def engagement_forecast(
     before the feed's latest week, weeks without posts counting as zero.  The
     sums that define it are aggregates over observed weeks only (the zero weeks
     add nothing to them), so no calendar of empty weeks is built.  Forecasts
-    are clipped at zero; the account's latest follower count is attached.
+    are clipped at zero; the account's latest follower count is attached.  An
+    account without posts in those weeks has a trend of zero.
     """
-    dated = posts.where(F.col("owner").isNotNull() & F.col("date").isNotNull())
-    weekly = dated.groupBy("owner", F.to_date(F.date_trunc("week", "date")).alias("week")).agg(
+    owned = posts.where(F.col("owner").isNotNull())
+    weekly = owned.groupBy("owner", F.to_date(F.date_trunc("week", "date")).alias("week")).agg(
         F.count(F.lit(1)).cast("double").alias("posts"),
         F.coalesce(F.sum("likes"), F.lit(0)).cast("double").alias("likes"),
     )
@@ -168,14 +169,14 @@ def engagement_forecast(
     sx = sum(range(history_weeks))
     sxx = sum(i * i for i in range(history_weeks))
     x = (F.lit(history_weeks - 1) - F.datediff("last_week", "week") / 7).cast("double")
-    recent = (
-        weekly
-        .where(F.datediff("last_week", "week") < history_weeks * 7)
-        .withColumn("x", x)
-    )
-    sums = recent.groupBy("owner", "last_week").agg(
-        F.sum("posts").alias("sy_p"), F.sum(F.col("x") * F.col("posts")).alias("sxy_p"),
-        F.sum("likes").alias("sy_l"), F.sum(F.col("x") * F.col("likes")).alias("sxy_l"),
+    recent = F.datediff("last_week", "week") < history_weeks * 7
+
+    def total(value):
+        return F.sum(F.when(recent, value).otherwise(F.lit(0.0)))
+
+    sums = weekly.groupBy("owner", "last_week").agg(
+        total(F.col("posts")).alias("sy_p"), total(x * F.col("posts")).alias("sxy_p"),
+        total(F.col("likes")).alias("sy_l"), total(x * F.col("likes")).alias("sxy_l"),
     )
     denom = n * sxx - sx * sx
 

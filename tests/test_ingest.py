@@ -315,3 +315,16 @@ def test_a_non_object_top_level_value_keeps_the_other_payloads(spark):
     assert got == [("posts/a.json", "data", "u1", 3), ("posts/a.json", "extra", None, None),
                    ("posts/b.json", "data", "u2", 4), ("posts/b.json", "extra", None, None),
                    ("posts/c.json", "data", "u3", None), ("posts/c.json", "more", None, 1)]
+
+
+def test_only_single_json_objects_are_accepted(spark):
+    # Deliberately broken files, made up for the test.
+    broken = ['{"a":{}}{"b":{}}', '{"a":{}} junk }', '{"a":{}},{"b":{}}', '[{"a":{}}]', '{"a":{}} }', '{"a":{}}, "x":{}']
+    raw = spark.createDataFrame([(f"{i}.json", text) for i, text in enumerate(broken)], "path string, json string")
+    assert {r.reason for r in ingest.quarantine(raw).collect()} == {"malformed"}
+    assert ingest.quarantine(raw).count() == len(broken)
+
+
+def test_a_fractional_post_date_counts_whole_seconds(spark):
+    raw = spark.createDataFrame([("a.json", '{"a": {"date": 1700000000.0}}')], "path string, json string")
+    assert [r.date for r in ingest.normalize_raw_files(raw).collect()] == [1700000000]

@@ -32,6 +32,8 @@ def test_forecast_covers_four_weeks_per_account(spark, small):
     rows = out.collect()
     assert {r.weeks_ahead for r in rows} == {1, 2, 3, 4}
     assert all(r.forecast_posts >= 0 and r.forecast_likes >= 0 for r in rows)
+    owners = read_table(spark, small, "feed_posts").where("owner IS NOT NULL").select("owner").distinct()
+    assert sorted({r.account for r in rows}) == sorted(r.owner for r in owners.collect())
 
 
 def test_topics_assign_every_captioned_post(spark, small):

@@ -4,7 +4,9 @@ from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from postlake.operators.quantiles import exact_quantiles
 from postlake.operators.ranking import rows_at_max, top_with_ties
 from postlake.plans import gold, silver
 from postlake.schemas import BRONZE
@@ -71,3 +73,15 @@ def test_exact_quantiles_equal_spark_percentile(spark, rows):
         F.count(F.lit(1)).alias("n"), F.percentile("v", [0.5, 0.9]).alias("p"),
         F.max("v").alias("m")).collect()}
     assert got == want
+
+
+def test_quantiles_do_not_depend_on_exchange_reuse(spark):
+    rows = spark.range(40_000).selectExpr("id % 97 AS k", "pmod(hash(id), 1000) AS v")
+    reuse = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = exact_quantiles(rows, "k", "v", [0.5, 0.9], partitions=13).collect()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+    want = rows.groupBy("k").agg(F.expr("percentile(v, array(0.5, 0.9))").alias("q")).collect()
+    assert {r.k: [r.q0, r.q1] for r in got} == {r.k: r.q for r in want}

@@ -114,7 +114,7 @@ def test_publish_table_fails_unless_forced(spark, tmp_path):
     df = spark.createDataFrame([("a", 1)], "k string, v long")
     db = "pl_test_publish"
     loc = str(tmp_path / "db")
-    assert publish_table(df, "t", db, location=loc) == "The table has been created"
+    assert publish_table(df, "t", db, location=loc) == f"published {db}.t"
     with pytest.raises(TableExistsError):
         publish_table(df, "t", db, location=loc)
     publish_table(df.union(df), "t", db, force=True, location=loc)
