@@ -32,6 +32,8 @@ FREQUENT = 1 << 17
 BROADCAST_ROWS = 500_000
 #: Bits of the sketch that rules out most pairs before their sets are read.
 SKETCH_BITS = 2048
+#: Columns of the sketch folded to a quarter, for the join of the index with itself.
+FOLDS = [f"fold_{i}" for i in range(SKETCH_BITS // 256)]
 
 
 BASE, STIR = 0x9E3779B97F4A7C15 | 1, np.uint64(0xBF58476D1CE4E5B9)
@@ -165,6 +167,15 @@ def _shingled(docs: DataFrame, words: int, percent: int) -> DataFrame:
     )
 
 
+def _folded(sketch: Column) -> list[Column]:
+    """The sketch with its quarters laid over each other; a shingle still flips one bit."""
+    n = len(FOLDS)
+    return [
+        sketch[i].bitwiseXOR(sketch[i + n]).bitwiseXOR(sketch[i + 2 * n]).bitwiseXOR(sketch[i + 3 * n]).alias(name)
+        for i, name in enumerate(FOLDS)
+    ]
+
+
 def _may_be_similar(percent: int) -> Column:
     """Whether sets of ``n_a`` and ``n_b`` shingles with ``c`` common ones in their prefixes
     can be similar: beyond those they share at most what the longer remainder holds."""
@@ -230,20 +241,20 @@ def link_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
         .select("shingle", "head")
     )
     members = stored(
-        nodes.join(index.select("head").distinct(), "head", "left_semi").select("node", "head", "n", "sketch", "example")
+        nodes.join(index.select("head").distinct(), "head", "left_semi").select("node", "head", "n", "members", "sketch", "example")
     )
     # Of near copies the least edited one is nearest to all others; its prefix
     # has the fewest shingles of its own.
-    size = members.where("node = head").select("head", "n")
+    size = members.where("node = head").select("head", "n", "members", *_folded(F.col("sketch")))
     own = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - F.col("count")
-    central = stored(index.groupBy("head").count().join(size, "head").select("head", "n", own.alias("own")))
+    central = stored(index.groupBy("head").count().join(size, "head").select("head", "n", own.alias("own"), "members", *FOLDS))
     votes = (
         index.join(central, "head")
         .withColumn("hub", F.min(F.struct(F.col("own") / F.col("n"), F.xxhash64("head"), "head")).over(shingle)["head"])
         .where("head != hub")
         .groupBy("head", "hub")
         .agg(F.count(F.lit(1)).alias("c"))
-        .join(size.withColumnRenamed("n", "n_a"), "head")
+        .join(size.select("head", F.col("n").alias("n_a")), "head")
         .join(size.select(F.col("head").alias("hub"), F.col("n").alias("n_b")), "hub")
         .where(_may_be_similar(percent))
     )
@@ -312,13 +323,18 @@ def _open_pairs(index: DataFrame, central: DataFrame, labelled: DataFrame, perce
         .withColumn("low", F.min("component").over(by_shingle))
         .withColumn("high", F.max("component").over(by_shingle))
         .where("low < high")
-        .select("shingle", "head", "n", "own", "component")
+        .select("shingle", "head", "n", "own", "component", "members", *FOLDS)
     )
-    a = mixed.select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("head", "n", "own", "component")])
-    b = mixed.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("head", "n", "own", "component")])
+    a = mixed.select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("head", "n", "own", "component", "members", *FOLDS)])
+    b = mixed.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("head", "n", "own", "component", "members", *FOLDS)])
     sized = (100 * F.col("n_a") >= percent * F.col("n_b")) & (100 * F.col("n_b") >= percent * F.col("n_a"))
     most = F.least(F.col("n_a") - F.col("own_a"), F.col("n_b") - F.col("own_b"))
-    open_pair = (F.col("component_a") < F.col("component_b")) & ((100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b")))
+    both = F.col("n_a") + F.col("n_b")
+    open_pair = (F.col("component_a") < F.col("component_b")) & ((100 + percent) * most >= percent * both)
+    # The sketch is that of one set, so it says nothing for a group of several.
+    differ = sum(F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in FOLDS)
+    alone = (F.col("members_a") == 1) & (F.col("members_b") == 1)
+    open_pair &= ~alone | ((100 + percent) * (both - differ) >= 2 * percent * both)
     pairs = (
         a.join(b, (a["shingle"] == b["shingle"]) & open_pair & sized)
         .groupBy("head_a", "n_a", "component_a", "head_b", "n_b", "component_b")
