@@ -10,6 +10,7 @@ starts, and a checksum of its ids, so any block can be read alone.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -28,6 +29,11 @@ BITS = 20
 FLOOR = np.uint64(1 << 31)
 WORD = np.uint64(32)
 
+#: Bytes of words and their ids that a task remembers before it starts over.
+REMEMBERED_BYTES = 150_000_000
+#: A byte-level tokenizer never joins what stands on the two sides of such a place.
+WORD_START = re.compile(r" (?=\S)")
+
 BLOCK = "part int, block int, doc_ids array<long>, lengths array<int>, "
 
 
@@ -74,12 +80,61 @@ def decode_ids(data: bytes, count: int, table: Frequencies) -> np.ndarray:
     return ids.reshape(-1)[:count]
 
 
+class WordTokenizer:
+    """Encodes whole texts, each word only when it is first met.
+
+    For byte-level tokenizers that put a space at the front of the word after
+    it: their ids for a text are those of its words one after another.
+    """
+
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True
+        names = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.spaced = np.array([name.startswith("\u0120") for name in names])
+        self.known, self.size = {}, 0
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit integers."""
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(f.ids, "<u4").tobytes() for f in found]
+
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of ``words`` with a space before each."""
+        plain, runs = [], []
+        for word in words:
+            (runs if " " in word else plain).append(word)
+        self.known.update(zip(runs, self.encode([f" {word}" for word in runs]), strict=True))
+        # Many words go in as one text; ids that begin with a space tell them apart.
+        for at in range(0, len(plain), 1000):
+            some = plain[at:at + 1000]
+            raw = self.encode([" " + " ".join(some)])[0]
+            starts = (4 * np.flatnonzero(self.spaced[np.frombuffer(raw, "<u4")])).tolist()
+            self.known.update(zip(some, map(raw.__getitem__, map(slice, starts, [*starts[1:], None])), strict=True))
+        self.size += sum(250 + 5 * len(word) for word in words)
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit integers."""
+        if self.size > REMEMBERED_BYTES:
+            self.known, self.size = {}, 0
+        heads, tails = [], []
+        for text in texts:
+            head, *tail = WORD_START.split(text)
+            heads.append(head)
+            tails.append(tail)
+        self.learn([word for word in set().union(*tails) if word not in self.known])
+        return [head + b"".join(map(self.known.__getitem__, tail)) for head, tail in zip(self.encode(heads), tails, strict=True)]
+
+
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, path: str) -> DataFrame:
     """Write the ids of all texts as plain blocks in the order of ``doc_id`` and return them.
 
     A text's ids end with ``end_id``, which is all that a null or empty text
     has.  Rows that share an id are neighbours, ordered by a hash of the text;
-    rows without an id come first.  The tokenizer is read in every task.
+    rows without an id come first.  The tokenizer, a byte-level one (see
+    ``WordTokenizer``), is read in every task.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -87,14 +142,12 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, path: str) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from pyspark import TaskContext
-        from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.encode_special_tokens = True
+        tokenizer, end = WordTokenizer(definition.value), np.array([end_id], "<u4").tobytes()
         part, block, held, ids, lengths, docs_held = TaskContext.get().partitionId(), 0, 0, [], [], []
 
         def row() -> pa.RecordBatch:
-            data = np.concatenate(ids).astype("<u4").tobytes()
+            data = b"".join(ids)
             return pa.RecordBatch.from_pylist(
                 [{"part": part, "block": block, "doc_ids": docs_held, "lengths": lengths, "ids": data}], schema
             )
@@ -103,9 +156,9 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, path: str) -> Da
             for at in range(0, batch.num_rows, 64):
                 some = batch.slice(at, 64)
                 texts = [t or "" for t in some.column("text").to_pylist()]
-                for doc_id, found in zip(some.column("doc_id").to_pylist(), tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-                    ids.append(np.array([*found.ids, end_id], np.uint32))
-                    lengths.append(len(ids[-1]))
+                for doc_id, found in zip(some.column("doc_id").to_pylist(), tokenizer(texts), strict=True):
+                    ids.append(found + end)
+                    lengths.append(len(ids[-1]) // 4)
                     docs_held.append(doc_id)
                     held += lengths[-1]
                     if held >= BLOCK_IDS:

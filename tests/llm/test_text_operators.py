@@ -167,6 +167,18 @@ def test_linked_texts_equal_brute_force(spark, odd_texts, words, percent):
     assert sorted(r["doc_id"] for r in kept.collect()) == [i for i, c in enumerate(component) if i == c]
 
 
+def test_words_encoded_once_give_the_ids_of_whole_texts(monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED_BYTES", 100_000)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = token_files.WordTokenizer(file.read())
+    rng = random.Random(2)
+    # Made-up strings in which white space and marks meet in every order.
+    parts = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\u3000", "\u200b", "a", "Bc", "'s", "12", ".", "\u00e9", "\u4e2d", "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(6000)]
+    for at in range(0, len(texts), 500):
+        assert tokenizer(texts[at:at + 500]) == tokenizer.encode(texts[at:at + 500])
+
+
 def test_token_files_round_trip(spark, odd_texts, tmp_path):
     from tokenizers import Tokenizer
 
