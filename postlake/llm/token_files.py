@@ -13,6 +13,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,8 @@ BITS = 20
 FLOOR = np.uint64(1 << 31)
 WORD = np.uint64(32)
 
-#: Bytes of words and their ids that a task remembers before it starts over.
-REMEMBERED_BYTES = 150_000_000
+#: Bytes of words and their ids that a Python worker remembers before it starts over.
+REMEMBERED_BYTES = 300_000_000
 #: A byte-level tokenizer never joins what stands on the two sides of such a place.
 WORD_START = re.compile(r" (?=\S)")
 
@@ -128,13 +129,19 @@ class WordTokenizer:
         return [head + b"".join(map(self.known.__getitem__, tail)) for head, tail in zip(self.encode(heads), tails, strict=True)]
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer for all tasks that a Python worker runs, with the words it knows."""
+    return WordTokenizer(definition)
+
+
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, path: str) -> DataFrame:
     """Write the ids of all texts as plain blocks in the order of ``doc_id`` and return them.
 
     A text's ids end with ``end_id``, which is all that a null or empty text
     has.  Rows that share an id are neighbours, ordered by a hash of the text;
     rows without an id come first.  The tokenizer, a byte-level one (see
-    ``WordTokenizer``), is read in every task.
+    ``WordTokenizer``), is read once in every Python worker.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -143,7 +150,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, path: str) -> Da
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from pyspark import TaskContext
 
-        tokenizer, end = WordTokenizer(definition.value), np.array([end_id], "<u4").tobytes()
+        tokenizer, end = word_tokenizer(definition.value), np.array([end_id], "<u4").tobytes()
         part, block, held, ids, lengths, docs_held = TaskContext.get().partitionId(), 0, 0, [], [], []
 
         def row() -> pa.RecordBatch:
