@@ -1,6 +1,6 @@
 """Collapsing repeated observations of a key to one current row.
 
-All of these are hash aggregates (``min``/``max``/``max_by``), which combine
+All of these are aggregates (``min``/``max``/``max_by``), which combine
 partially on the map side, so a key that holds a large share of the rows is
 reduced before any shuffle instead of being sorted in one task by a window.
 """

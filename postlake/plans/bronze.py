@@ -87,13 +87,15 @@ def current_versions(bronze: DataFrame, results: Column | None = None) -> DataFr
     ``id, results, version_ts, versions``.
 
     ``results`` may replace the stored struct with a smaller one, so that a
-    report carries (and the scan reads) only the fields it uses.
+    report carries (and the scan reads) only the fields it uses.  A document's
+    few version tags are gathered as a set: a distinct count beside the
+    document would shuffle whole documents twice.
     """
     payload = F.col("results") if results is None else results
     order = change_order(F.col("_ts"), F.col("__usr_opType"))
     picked = bronze.groupBy("id").agg(
         F.max_by(F.struct(payload.alias("results"), "__usr_opType", order.alias("o")), order).alias("w"),
-        F.count_distinct("_etag").alias("versions"),
+        F.size(F.collect_set("_etag")).cast("long").alias("versions"),
     )
     return picked.where(F.col("w.__usr_opType") != "delete").select(
         "id",

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlake.session import fresh_dir, lake_root, use_utc
+from postlake.session import DATABASE_CONF, FORCE_CONF, fresh_dir, lake_root, use_utc
 from postlake.sources.tables import read_table
 
 
@@ -19,6 +19,7 @@ class Run:
     folder: str
     root: str
     database: str
+    force: bool = False
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
@@ -30,11 +31,16 @@ class Run:
 
 
 def start(spark: SparkSession, folder: str, purpose: str = "lake") -> Run:
-    """Pin UTC and allocate a fresh lake root and catalog database for a run."""
+    """Pin UTC and allocate a fresh lake root for a run.
+
+    Reports are published to the database that ``postlake.database`` names, or
+    else to a new one.  ``postlake.force`` allows replacing tables there.
+    """
     use_utc(spark)
     root = fresh_dir(spark, purpose)
-    database = "postlake_" + uuid.uuid4().hex[:12]
-    return Run(spark, folder, root, database)
+    database = spark.conf.get(DATABASE_CONF, None) or "postlake_" + uuid.uuid4().hex[:12]
+    force = spark.conf.get(FORCE_CONF, "false").lower() == "true"
+    return Run(spark, folder, root, database, force)
 
 
 def inputs(spark: SparkSession, folder: str) -> Run:

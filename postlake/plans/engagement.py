@@ -1,7 +1,7 @@
 """Comment and account engagement analytics over the scraped feeds.
 
 Comment observations are first resolved to one current row per comment
-(``dedup_feed_comments``), with a hash aggregate that combines map-side, so the
+(``dedup_feed_comments``), with an aggregate that combines map-side, so the
 hot post's re-scrapes are reduced before the shuffle.  Comments are
 pre-aggregated per post before they meet the post table, so the join carries
 one row per post (or per post and commenter) rather than every comment.
@@ -23,9 +23,12 @@ from postlake.plans.context import inputs
 COMMENT_VALUES = ["text", "created_at_utc", "owner", "likes_count"]
 
 
-def dedup_feed_comments(comments: DataFrame) -> DataFrame:
-    """One row per (post_key, id): first position, last values, times seen."""
-    return first_and_last(comments, ["post_key", "id"], "seq", COMMENT_VALUES, "n_seen")
+def dedup_feed_comments(comments: DataFrame, values: list[str] = COMMENT_VALUES) -> DataFrame:
+    """One row per (post_key, id): first position, last ``values``, times seen.
+
+    Only the columns named in ``values`` are read, so name those you use.
+    """
+    return first_and_last(comments, ["post_key", "id"], "seq", values, "n_seen")
 
 
 def dedup_feed_comments_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,7 +181,7 @@ def comment_sessions(comments: DataFrame, gap_minutes: int = 30) -> DataFrame:
     previous time and the session count across days, so a very active
     commenter is never sorted in a single task.
     """
-    cur = dedup_feed_comments(comments).where(
+    cur = dedup_feed_comments(comments, ["owner", "created_at_utc"]).where(
         F.col("owner").isNotNull() & F.col("created_at_utc").isNotNull()
     ).select("owner", "post_key", "created_at_utc")
     prev = with_previous(cur, ["owner"], "created_at_utc", "_prev", strict=True)
@@ -202,7 +205,7 @@ def comment_sessions_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def _comments_on_posts(posts: DataFrame, comments: DataFrame) -> DataFrame:
     """Current comments with the post owner, unknown posts and null names skipped."""
-    cur = dedup_feed_comments(comments).where(F.col("owner").isNotNull())
+    cur = dedup_feed_comments(comments, ["owner"]).where(F.col("owner").isNotNull())
     owners = posts.where(F.col("owner").isNotNull()).select(
         "post_key", F.col("owner").alias("account")
     )
@@ -249,7 +252,7 @@ def cross_account_commenters_job(spark: SparkSession, folder: str) -> DataFrame:
 def comment_daily_growth(comments: DataFrame) -> DataFrame:
     """Per post and UTC day: new comments and the running total."""
     daily = (
-        dedup_feed_comments(comments)
+        dedup_feed_comments(comments, ["created_at_utc"])
         .where(F.col("created_at_utc").isNotNull())
         .groupBy("post_key", F.to_date("created_at_utc").alias("day"))
         .agg(F.count(F.lit(1)).alias("new_comments"))

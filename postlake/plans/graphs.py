@@ -14,7 +14,7 @@ from postlake.session import checkpoint_root
 
 def commenter_components(posts: DataFrame, comments: DataFrame) -> DataFrame:
     """Communities of accounts linked by commenting on each other's posts."""
-    cur = dedup_feed_comments(comments).where(F.col("owner").isNotNull())
+    cur = dedup_feed_comments(comments, ["owner"]).where(F.col("owner").isNotNull())
     owners = posts.where(F.col("owner").isNotNull()).select(
         "post_key", F.col("owner").alias("account")
     )

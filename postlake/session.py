@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 LAKE_ROOT_CONF = "postlake.lake.root"
 CHECKPOINT_ROOT_CONF = "postlake.checkpoint.root"
+DATABASE_CONF = "postlake.database"
+FORCE_CONF = "postlake.force"
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -67,36 +69,23 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{lake_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """A plain OS path for a ``file:`` URI or bare path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return os.fspath(path)
+def _located(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path itself."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
 
 
-def _file_type(path: str):
-    from pyarrow import fs as pafs
+def file_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as a percent-encoded URI of the file system that Spark's own readers and writers use for it."""
+    filesystem, found = _located(spark, path)
+    return re.sub("^file:/+", "file:///", filesystem.makeQualified(found).toUri().toString())
 
-    uri = path if "://" in path else "file://" + os.path.abspath(local_path(path))
-    try:
-        filesystem, inner = pafs.FileSystem.from_uri(uri)
-    except (pafs.ArrowInvalid, OSError, ValueError):
-        return None
-    return filesystem.get_file_info(inner).type
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    filesystem, found = _located(spark, path)
+    return filesystem.exists(found)
 
-def path_exists(path: str) -> bool:
-    """Whether a file or folder exists, for local paths and filesystem URIs
-    (assumed to exist when the filesystem cannot be inspected from here)."""
-    from pyarrow import fs as pafs
 
-    kind = _file_type(path)
-    return kind is None or kind != pafs.FileType.NotFound
-
-
-def is_directory(path: str) -> bool:
-    from pyarrow import fs as pafs
-
-    return _file_type(path) == pafs.FileType.Directory
+def is_directory(spark: SparkSession, path: str) -> bool:
+    filesystem, found = _located(spark, path)
+    return filesystem.exists(found) and filesystem.getFileStatus(found).isDirectory()

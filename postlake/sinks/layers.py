@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.utils import AnalysisException
 
-from postlake.session import path_exists
+from postlake.session import fresh_dir, path_exists
 
 
 class SchemaChangeError(ValueError):
@@ -27,7 +27,7 @@ def _shape(schema):
 
 
 def _stored_schema(df: DataFrame, path: str, fmt: str):
-    if not path_exists(path):
+    if not path_exists(df.sparkSession, path):
         return None
     try:
         return df.sparkSession.read.format(fmt).load(path).schema
@@ -35,6 +35,16 @@ def _stored_schema(df: DataFrame, path: str, fmt: str):
         return None
 
 
+def stored_copy(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a fresh folder and read back.
+
+    Spark then knows its size, and broadcasts it in a join only if it is small.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def overwrite_layer(
     df: DataFrame, root: str, layer: str, name: str | None = None, fmt: str = "parquet"
 ) -> str:

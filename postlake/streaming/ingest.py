@@ -18,6 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from postlake.plans.ingest import DOC_NAMES, normalize_raw_files, quarantine
 from postlake.schemas import FLAT_DOCUMENT
+from postlake.sources.files import file_path
 from postlake.streaming.sinks import appended_rows, batch_log_writer
 
 _QUARANTINE = StructType([StructField("path", StringType()), StructField("reason", StringType())])
@@ -30,7 +31,7 @@ def read_raw_file_stream(spark: SparkSession, folder: str, max_files: int | None
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.text(folder, wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("json")
+        file_path().alias("path"), F.col("value").alias("json")
     )
 
 

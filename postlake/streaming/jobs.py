@@ -37,7 +37,7 @@ def read_stream(
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     table_folder = f"{folder.rstrip('/')}/{name}.parquet"
-    if is_directory(table_folder):
+    if is_directory(spark, table_folder):
         return reader.parquet(table_folder)
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 

@@ -4,6 +4,7 @@ import pytest
 
 from postlake.plans import bronze, captions, engagement, profiles
 from postlake.schemas import FEED_COMMENTS, FEED_POSTS, PROFILE_SNAPSHOTS
+from postlake.sources.tables import read_table
 
 from sqlcheck import assert_same_rows, sample_folders
 
@@ -239,3 +240,15 @@ def test_follower_change_plan_has_no_range_join(spark, small):
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
     assert "SortMergeJoin" in text or "BroadcastHashJoin" in text
+
+
+def test_comment_counts_do_not_read_comment_texts(spark, small):
+    posts, comments = (read_table(spark, small, name) for name in ("feed_posts", "feed_comments"))
+    for df in (
+        engagement.comment_daily_growth(comments),
+        engagement.comment_sessions(comments),
+        engagement.top_commenters(posts, comments),
+        engagement.cross_account_commenters(posts, comments),
+    ):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "ReadSchema" in plan and "text:string" not in plan

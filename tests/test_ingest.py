@@ -10,6 +10,8 @@ from postlake.plans import exports, ingest, media, silver
 from postlake.plans.bronze import comments_array_to_map
 from postlake.schemas import FEED_COMMENTS, MEDIA_FILES, RAW_POST_FILES
 from postlake.sinks.documents import insert_documents, write_json_documents
+from postlake.sinks.layers import SchemaChangeError, overwrite_layer
+from postlake.sources.files import read_json_documents
 from postlake.sinks.media import read_media_store, store_media
 
 BASE = "https://m.example/media"
@@ -113,6 +115,18 @@ def test_named_json_documents_keep_nulls_and_replace(spark, tmp_path):
     assert json.load(open(os.path.join(out, "n1.json"))) == {"a": "y", "b": "z"}
 
 
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_local_paths_work_in_every_spelling(spark, tmp_path, scheme):
+    root = f"{scheme}{tmp_path}/my lake"
+    df = spark.createDataFrame([("a+b c%20.json", 1)], "name string, n int")
+    assert write_json_documents(df, f"{root}/docs", name_col="name").first().name == "a+b c%20.json"
+    read = read_json_documents(spark, f"{root}/docs").first()
+    assert json.loads(read.json) == {"n": 1} and read.path.endswith("/my lake/docs/a+b c%20.json")
+    overwrite_layer(df, root, "silver", "t")
+    with pytest.raises(SchemaChangeError):
+        overwrite_layer(df.select("name"), root, "silver", "t")
+
+
 def test_media_store_replaces_same_names_and_keeps_others(spark, tmp_path):
     path = str(tmp_path / "objects")
     first = spark.createDataFrame([("a.jpg", b"1"), ("b.mp4", b"22")], "name string, content binary")

@@ -1,3 +1,4 @@
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -146,3 +147,26 @@ def test_folded_rank_merges_case_form_and_spaces(spark):
     )
     got = sorted(tuple(r) for r in gold.hashtag_rank_folded(df).collect())
     assert got == [("caf\u00e9", 2, 2), ("sun", 4, 2)]
+
+
+def test_named_database_is_kept_unless_forced(spark, small):
+    name = "reports_" + uuid.uuid4().hex[:8]
+    spark.conf.set("postlake.database", name)
+    try:
+        gold.publish_mention_rank(spark, small)
+        with pytest.raises(TableExistsError):
+            gold.publish_mention_rank(spark, small)
+        spark.conf.set("postlake.force", "true")
+        gold.publish_mention_rank(spark, small)
+        assert spark.table(f"{name}.mention_rank").count() > 0
+    finally:
+        spark.conf.unset("postlake.database")
+        spark.conf.unset("postlake.force")
+        spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
+
+
+def test_comments_are_not_shuffled_to_find_those_of_the_winners(spark, small):
+    bronze = read_table(spark, small, "bronze_posts")
+    report = gold.comments_of_most_commented_post(silver.silver_posts(bronze), silver.silver_comments(bronze))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
