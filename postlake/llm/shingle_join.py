@@ -30,6 +30,8 @@ from postlake.operators.graph import connected_components
 FREQUENT = 1 << 17
 #: Rows of three numbers that may be broadcast; more are joined by a shuffle.
 BROADCAST_ROWS = 500_000
+#: Bytes of text hashed at once; the arrays for it take some 40 times as much.
+PART_BYTES = 2_000_000
 #: Bits of the sketch that rules out most pairs before their sets are read.
 SKETCH_BITS = 2048
 #: Columns of the sketch folded to a quarter, for the join of the index with itself.
@@ -81,6 +83,9 @@ class Shingler:
         texts = texts.cast(pa.large_binary())
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
         size = int(offsets[-1] - offsets[0])
+        if size > PART_BYTES and len(texts) > 1:
+            half = len(texts) // 2
+            return self(texts[:half]) + self(texts[half:])
         data = np.frombuffer(texts.buffers()[2], np.uint8, size, int(offsets[0])) if size else np.zeros(0, np.uint8)
         hashes, bounds = self.word_hashes(data, offsets - offsets[0])
 
@@ -176,11 +181,11 @@ def _folded(sketch: Column) -> list[Column]:
     ]
 
 
-def _may_be_similar(percent: int) -> Column:
-    """Whether sets of ``n_a`` and ``n_b`` shingles with ``c`` common ones in their prefixes
+def _may_be_similar(percent: int, common: Column) -> Column:
+    """Whether sets of ``n_a`` and ``n_b`` shingles with ``common`` ones in both prefixes
     can be similar: beyond those they share at most what the longer remainder holds."""
     remainder = F.ceil(F.greatest("n_a", "n_b") * percent / 100) - 1
-    return (100 + percent) * (F.col("c") + remainder) >= percent * (F.col("n_a") + F.col("n_b"))
+    return (100 + percent) * (common + remainder) >= percent * (F.col("n_a") + F.col("n_b"))
 
 
 def _similar(docs: DataFrame, pairs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
@@ -247,7 +252,9 @@ def link_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     # has the fewest shingles of its own.
     size = members.where("node = head").select("head", "n", "members", *_folded(F.col("sketch")))
     own = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - F.col("count")
-    central = stored(index.groupBy("head").count().join(size, "head").select("head", "n", own.alias("own"), "members", *FOLDS))
+    central = stored(
+        index.groupBy("head").count().join(size, "head").select("head", "n", "count", own.alias("own"), "members", *FOLDS)
+    )
     votes = (
         index.join(central, "head")
         .withColumn("hub", F.min(F.struct(F.col("own") / F.col("n"), F.xxhash64("head"), "head")).over(shingle)["head"])
@@ -256,7 +263,7 @@ def link_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("c"))
         .join(size.select("head", F.col("n").alias("n_a")), "head")
         .join(size.select(F.col("head").alias("hub"), F.col("n").alias("n_b")), "hub")
-        .where(_may_be_similar(percent))
+        .where(_may_be_similar(percent, F.col("c")))
     )
     first = (
         votes.groupBy("head").agg(F.max_by("hub", F.struct("c", "hub")).alias("dst")).select(F.col("head").alias("src"), "dst")
@@ -313,7 +320,8 @@ def _sets(docs: DataFrame, members: DataFrame, words: int) -> DataFrame:
 def _open_pairs(index: DataFrame, central: DataFrame, labelled: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets in different components that share enough of their prefixes.
 
-    A set shares none of its ``own`` shingles, so heavily edited copies drop out early.
+    Two prefixes share at most the ``count`` shingles that the one with fewer of
+    them has in the index, so heavily edited copies drop out early.
     """
     parts = labelled.select("head", "component").distinct().join(central, "head")
     by_shingle = Window.partitionBy("shingle")
@@ -323,14 +331,13 @@ def _open_pairs(index: DataFrame, central: DataFrame, labelled: DataFrame, perce
         .withColumn("low", F.min("component").over(by_shingle))
         .withColumn("high", F.max("component").over(by_shingle))
         .where("low < high")
-        .select("shingle", "head", "n", "own", "component", "members", *FOLDS)
+        .select("shingle", "head", "n", "count", "component", "members", *FOLDS)
     )
-    a = mixed.select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("head", "n", "own", "component", "members", *FOLDS)])
-    b = mixed.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("head", "n", "own", "component", "members", *FOLDS)])
+    a = mixed.select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("head", "n", "count", "component", "members", *FOLDS)])
+    b = mixed.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("head", "n", "count", "component", "members", *FOLDS)])
     sized = (100 * F.col("n_a") >= percent * F.col("n_b")) & (100 * F.col("n_b") >= percent * F.col("n_a"))
-    most = F.least(F.col("n_a") - F.col("own_a"), F.col("n_b") - F.col("own_b"))
     both = F.col("n_a") + F.col("n_b")
-    open_pair = (F.col("component_a") < F.col("component_b")) & ((100 + percent) * most >= percent * both)
+    open_pair = (F.col("component_a") < F.col("component_b")) & _may_be_similar(percent, F.least("count_a", "count_b"))
     # The sketch is that of one set, so it says nothing for a group of several.
     differ = sum(F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in FOLDS)
     alone = (F.col("members_a") == 1) & (F.col("members_b") == 1)
@@ -339,7 +346,7 @@ def _open_pairs(index: DataFrame, central: DataFrame, labelled: DataFrame, perce
         a.join(b, (a["shingle"] == b["shingle"]) & open_pair & sized)
         .groupBy("head_a", "n_a", "component_a", "head_b", "n_b", "component_b")
         .agg(F.count(F.lit(1)).alias("c"))
-        .where(_may_be_similar(percent))
+        .where(_may_be_similar(percent, F.col("c")))
     )
 
     def expanded(side: str, name: str) -> DataFrame:

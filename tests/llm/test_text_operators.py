@@ -144,12 +144,8 @@ def test_quality_of_odd_rows(spark, odd_texts):
     assert [r["selected"] for r in rows] == [bool((t or "").split()) for t in odd_texts]
 
 
-@pytest.mark.parametrize(("words", "percent"), [(4, 85), (5, 80), (1, 50)])
-def test_linked_texts_equal_brute_force(spark, odd_texts, words, percent):
-    rng = random.Random(words)
-    base = [f"w{i}" for i in range(60)]
-    edited = [" ".join(rng.choice(["x", "y", w]) if rng.random() < 0.04 else w for w in base) for _ in range(60)]
-    texts = odd_texts + edited
+def brute_force_components(texts, words, percent):
+    """The number of shingles and the component of each text."""
     sets = []
     for text in texts:
         found = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -160,11 +156,35 @@ def test_linked_texts_equal_brute_force(spark, odd_texts, words, percent):
             if a and b and 100 * len(a & b) >= percent * len(a | b) and component[i] != component[j]:
                 old, new = max(component[i], component[j]), min(component[i], component[j])
                 component = [new if c == old else c for c in component]
+    return list(zip(map(len, sets), component, strict=True))
+
+
+@pytest.mark.parametrize(("words", "percent"), [(4, 85), (5, 80), (1, 50)])
+def test_linked_texts_equal_brute_force(spark, odd_texts, words, percent):
+    rng = random.Random(words)
+    base = [f"w{i}" for i in range(60)]
+    edited = [" ".join(rng.choice(["x", "y", w]) if rng.random() < 0.04 else w for w in base) for _ in range(60)]
+    texts = odd_texts + edited
+    expected = brute_force_components(texts, words, percent)
     docs = documents(spark, texts)
     rows = shingle_join.link_texts(docs, words, percent).orderBy("doc_id").collect()
-    assert [(r["n_shingles"], r["component_id"]) for r in rows] == list(zip(map(len, sets), component, strict=True))
+    assert [(r["n_shingles"], r["component_id"]) for r in rows] == expected
     kept = shingle_join.keep_one_of_each(docs, words, percent)
-    assert sorted(r["doc_id"] for r in kept.collect()) == [i for i, c in enumerate(component) if i == c]
+    assert sorted(r["doc_id"] for r in kept.collect()) == [i for i, (_, c) in enumerate(expected) if i == c]
+
+
+def test_versions_of_different_length_are_linked(spark):
+    rng = random.Random(4)
+    texts = []
+    for story in range(12):
+        words = [f"s{story}w{i}" for i in range(400)]
+        texts += [" ".join(words[:n]) for n in (100, 112, 125, 140, 156)]
+        for _ in range(8):
+            begin = rng.randrange(200, 220)
+            texts.append(" ".join(words[begin:begin + rng.randrange(90, 160)]))
+    # In one partition the shingles that versions share are known as frequent.
+    rows = shingle_join.link_texts(documents(spark, texts).coalesce(1), 4, 85).orderBy("doc_id").collect()
+    assert [(r["n_shingles"], r["component_id"]) for r in rows] == brute_force_components(texts, 4, 85)
 
 
 def test_words_encoded_once_give_the_ids_of_whole_texts(monkeypatch):
