@@ -214,7 +214,7 @@ def _similar(docs: DataFrame, pairs: DataFrame, members: DataFrame, words: int,
 
 
 def link_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, text_key, n_shingles, component_id`` for every row of ``doc_id, text``.
+    """``doc_id, text_key, n_shingles, component_id, component`` for every row of ``doc_id, text``.
 
     Texts are linked if their sets of ``words``-word shingles have a Jaccard
     similarity of at least ``percent`` hundredths.  ``component_id`` is the
@@ -222,6 +222,8 @@ def link_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     texts have no shingles and are linked with nothing.  Rows may share an id;
     one without an id links texts but names no component.  ``text_key`` is
     Spark's ``xxhash64`` of the text, which tells rows with one id apart.
+    ``component`` numbers the components whatever their ids, and is null for
+    texts without shingles.
     """
     rows = stored(_shingled(docs, words, percent))
     full = rows.where("n_shingles > 0")
@@ -281,6 +283,7 @@ def link_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
         "text_key",
         "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        F.when(F.col("n_shingles") > 0, F.col("component")).alias("component"),
     )
 
 
@@ -288,16 +291,21 @@ def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     """``docs`` with one row of each component of near-duplicates, that of the smallest id.
 
     Texts without shingles are nobody's duplicates and stay.  Rows that repeat
-    both id and text stay once.
+    both id and text stay once.  Rows without an id are kept like others, but
+    give way to a near-duplicate that has one.
     """
     linked = link_texts(docs, words, percent)
     texts, empty = linked.where("n_shingles > 0"), linked.where("n_shingles = 0")
     key = F.struct("doc_id", "text_key").alias("kept_key")
-    kept = texts.groupBy("component_id").agg(F.min(key).alias("kept_key")).select("kept_key")
+    named_first = F.struct(F.col("doc_id").isNull().alias("unnamed"), key)
+    kept = texts.groupBy("component").agg(F.min(named_first)["kept_key"].alias("kept_key")).select("kept_key")
     kept = kept.unionByName(empty.select(key)).distinct()
     row_key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"))
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), row_key.alias("row_key"))
-    once = rows.join(kept, F.col("row_key") == F.col("kept_key"), "left_semi").dropDuplicates(["row_key"])
+    # Without an id and words, nothing shows that a row repeats another.
+    bare = F.col("doc_id").isNull() & ~F.coalesce(F.col("text").rlike(r"[^\x09-\x0D ]"), F.lit(False))
+    apart = F.when(bare, F.monotonically_increasing_id())
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), row_key.alias("row_key"), apart.alias("apart"))
+    once = rows.join(kept, F.col("row_key") == F.col("kept_key"), "left_semi").dropDuplicates(["row_key", "apart"])
     return once.select("doc.*")
 
 
@@ -363,4 +371,4 @@ def _open_pairs(index: DataFrame, central: DataFrame, labelled: DataFrame, perce
 
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's component of near-duplicates: four-word shingles, 85 % alike."""
-    return link_texts(load(spark, folder, "documents"), words=4, percent=85).drop("text_key")
+    return link_texts(load(spark, folder, "documents"), words=4, percent=85).drop("text_key", "component")

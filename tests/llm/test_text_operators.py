@@ -187,6 +187,17 @@ def test_versions_of_different_length_are_linked(spark):
     assert [(r["n_shingles"], r["component_id"]) for r in rows] == brute_force_components(texts, 4, 85)
 
 
+def test_different_texts_stay_without_or_with_equal_ids(spark):
+    a, b, c, d, e = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcde")
+    rows = [(None, a), (None, b), (None, c), (7, d), (7, e), (9, f"{a} more"), (None, f"{b} more"), (None, ""), (None, "")]
+    kept = shingle_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    of_b = [r["text"] for r in kept if r["text"].startswith("b0 ")]
+    assert len(of_b) == 1
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept if r["text"] not in of_b) == [
+        (0, ""), (0, ""), (0, c), (7, d), (7, e), (9, f"{a} more")
+    ]
+
+
 def test_words_encoded_once_give_the_ids_of_whole_texts(monkeypatch):
     monkeypatch.setattr(token_files, "REMEMBERED_BYTES", 100_000)
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
