@@ -63,20 +63,21 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
 
     Returns ``host, domain, suffix, pages, bad_pages, rate, spread``: mean and
     standard deviation of the host's beta posterior.  Pages with a null outcome
-    don't count, and an empty table gives an empty one.  Counts are combined
-    before they are shuffled, so a host with most of the pages is one row.
+    don't count, but their hosts are returned: one without any other page has
+    the rate of its domain, suffix or all pages.  Rates are null if no page at
+    all has an outcome, and an empty table gives an empty one.  Counts are
+    combined before they are shuffled, so a host with most of the pages is one row.
     """
     hosts = stored(
-        outcomes.where(F.col("bad").isNotNull())
-        .groupBy("host")
-        .agg(F.count(F.lit(1)).alias("pages"), F.sum(F.col("bad").cast("long")).alias("bad_pages"))
+        outcomes.groupBy("host")
+        .agg(F.count("bad").alias("pages"), F.count_if("bad").alias("bad_pages"))
         .withColumn("domain", registered_domain(F.col("host")))
         .withColumn("suffix", url_suffix(F.col("host")))
     )
     both = [F.sum("pages").alias("pages"), F.sum("bad_pages").alias("bad_pages")]
     suffixes = hosts.groupBy("suffix").agg(*both)
     bad, pages = hosts.agg(F.coalesce(F.sum("bad_pages"), F.lit(0)), F.coalesce(F.sum("pages"), F.lit(0))).first()
-    suffixes = _shrink(suffixes.withColumn("prior", F.lit((bad + 0.5) / (pages + 1))))
+    suffixes = _shrink(suffixes.withColumn("prior", F.lit((bad + 0.5) / (pages + 1) if pages else None).cast("double")))
     domains = hosts.groupBy("suffix", "domain").agg(*both)
     domains = _shrink(domains.join(suffixes.select("suffix", F.col("rate").alias("prior")), "suffix"))
     judged = _shrink(hosts.join(domains.select("domain", F.col("rate").alias("prior")), "domain"))
@@ -88,11 +89,12 @@ def _shrink(groups: DataFrame) -> DataFrame:
 
     The prior's weight in pages comes from the method of moments over all groups
     of the level: the less the rates differ beyond chance, the heavier it is.
-    It stays between 2 and 1,000 pages.
+    It stays between 2 and 1,000 pages.  Groups without pages have no say in it
+    and keep their parent's rate.
     """
     rate, prior, n = F.col("bad_pages") / F.col("pages"), F.col("prior"), F.col("pages")
     chance = prior * (1 - prior)
-    seen, expected, room = groups.agg(
+    seen, expected, room = groups.where(n > 0).agg(
         F.sum(n * F.pow(rate - prior, F.lit(2))), F.sum(chance), F.sum((n - 1) * chance)
     ).first()
     weight = 1000.0

@@ -68,7 +68,8 @@ def test_rules_and_reputation_judge_urls(spark):
     )
     reputation = url_reputation.host_reputation(outcomes)
     rates = {r["host"]: r["rate"] for r in reputation.collect()}
-    assert rates["good.net"] < rates["rare.net"] < rates["bad.net"] and "x.net" not in rates
+    assert rates["good.net"] < rates["rare.net"] < rates["bad.net"]
+    assert rates["good.net"] < rates["x.net"] < rates["bad.net"]
     rows = url_reputation.judge_urls(pages, reputation, url_reputation.RULES).orderBy("page_id").collect()
     assert [(r["host"], r["path"], r["rule"], r["verdict"]) for r in rows] == [
         ("a.example.org", "/es/1", "example.org/es/", "block"),
@@ -81,3 +82,14 @@ def test_rules_and_reputation_judge_urls(spark):
         ("notexample.org", "/es/", "org/", "allow"),
     ]
     assert url_reputation.judge_urls(pages, url_reputation.host_reputation(outcomes.limit(0)), []).count() == 8
+
+
+def test_hosts_without_outcomes_are_judged_by_their_domain(spark):
+    outcomes = spark.createDataFrame(
+        [("a.bad.org", True)] * 60 + [("a.good.org", False)] * 200 + [("new.bad.org", None), ("new.good.org", None)],
+        "host string, bad boolean",
+    )
+    pages = spark.createDataFrame([(1, "h://new.bad.org/"), (2, "h://new.good.org/")], "page_id long, url string")
+    for known, verdicts in ((outcomes, ["block", "allow"]), (outcomes.where("bad is null"), ["allow", "allow"])):
+        rows = url_reputation.judge_urls(pages, url_reputation.host_reputation(known), []).orderBy("page_id").collect()
+        assert [r["verdict"] for r in rows] == verdicts
