@@ -6,14 +6,15 @@ end.  A training run thus sees different segmentations of the same words.  The
 draws come from a hash of the row's key and the word's place, so a rerun gives
 the same ids.  Decoding restores every text exactly.
 
-Pieces never span the blank before a word, so a text is a sequence of
-independent words.  Equal words share a lattice, and all lattices and draws of
+Pieces never span the end of a word, so a text is a sequence of independent
+words, each with all blanks before it.  Equal words share a lattice, and all lattices and draws of
 a batch are computed together on whole arrays.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,8 @@ from postlake.llm.common import load, with_arrow_columns
 BLANK = "▁"
 #: Bytes of text whose lattices are in memory at once.
 GROUP_BYTES = 2_000_000
+#: The first blank after a word.
+WORD_END = re.compile("(?<=[^ ]) ")
 BASE, STIR = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -37,6 +40,11 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def split_words(text: str) -> list[str]:
+    """The words of ``text`` with the blanks before them, less the one that every word has."""
+    return WORD_END.split(text) if "  " in text or text.startswith(" ") else text.split(" ")
+
+
 class Pieces:
     """The pieces of a SentencePiece model, for sampling and decoding.
 
@@ -190,10 +198,12 @@ def sample_pieces(docs: DataFrame, model_file: str, key: str = "doc_id", seed: i
 
         def compute(batch: pa.RecordBatch) -> list[pa.Array]:
             texts = batch.column("text").to_pylist()
-            words = [w for t in texts if t is not None for w in t.split(" ")]
+            split = [[] if t is None else split_words(t) for t in texts]
+            words = [w for found in split for w in found]
             if not words:
                 return [pa.array([None] * len(texts), pa.list_(pa.int32()))]
-            counts = np.array([0 if t is None else t.count(" ") + 1 for t in texts])
+            counts = np.array([len(found) for found in split])
+            del split
             number = {w: i for i, w in enumerate(dict.fromkeys(words))}
             codes = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
             keys = batch.column(key).cast(pa.int64()).fill_null(0).to_numpy().astype(np.uint64)

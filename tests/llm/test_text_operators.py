@@ -106,6 +106,17 @@ def test_sampled_pieces_decode_to_the_text(spark, odd_texts):
     assert rows[6]["piece_ids"] != other[6]["piece_ids"]
 
 
+def test_runs_of_blanks_can_be_one_piece(spark):
+    texts = ["if x:\n        return  y  ", "    a", " b"] * 20
+    model = piece_sampling.piece_model()
+    with open(model, "rb") as file:
+        output = piece_sampling.Pieces(file.read()).output
+    rows = piece_sampling.decode_pieces(piece_sampling.sample_pieces(documents(spark, texts), model), model).collect()
+    assert sorted(r["decoded"] for r in rows) == sorted(texts)
+    drawn = {output[i] for r in rows for i in r["piece_ids"]}
+    assert {b" " * 2, b" " * 4, b" " * 7} <= drawn
+
+
 def test_sampling_frequencies_follow_the_lattice():
     with open(piece_sampling.piece_model(), "rb") as file:
         pieces = piece_sampling.Pieces(file.read(), sharpness=0.3)
