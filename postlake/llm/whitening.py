@@ -19,6 +19,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ from postlake.llm.common import load, stored, with_arrow_columns
 SCALE = 256
 #: Numbers in one packed block of rows.
 BLOCK = 2**18
+#: Bytes of blocks that one task reads, at least, where there are more tasks than cores.
+PARTITION_BYTES = 2**26
 #: Lengths below this share of the largest are rounding errors.
 TINY = 1e-12
 #: A component is found once its residual is below this share of the largest deviation.
@@ -65,11 +69,14 @@ def _blocks(vectors: DataFrame, width: int) -> DataFrame:
                 data = batch.column("x").slice(at, rows).flatten().to_numpy().astype(np.int32)
                 yield pa.record_batch({"block": pa.array([data.tobytes()], pa.binary())})
 
-    return stored(vectors.mapInArrow(pack, "block binary"))
+    blocks = stored(vectors.mapInArrow(pack, "block binary"))
+    size = blocks.agg(F.sum(F.length("block"))).first()[0]
+    # Each pass starts a task for every partition, however little it holds.
+    return blocks.coalesce(max(vectors.sparkSession.sparkContext.defaultParallelism, size // PARTITION_BYTES))
 
 
-def _summed(blocks: DataFrame, width: int, share: Callable[[np.ndarray], np.ndarray], kind: str = "double") -> np.ndarray:
-    """The sum over all blocks of what ``share`` makes of each."""
+def _totals(blocks: DataFrame, width: int, share: Callable[[np.ndarray], np.ndarray], kind: str) -> DataFrame:
+    """For each partition the sum of what ``share`` makes of its blocks, in ``total``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
@@ -80,8 +87,21 @@ def _summed(blocks: DataFrame, width: int, share: Callable[[np.ndarray], np.ndar
         if total is not None:
             yield pa.record_batch({"total": [total.tolist()]})
 
-    parts = blocks.mapInArrow(run, f"total array<{kind}>").select(F.posexplode("total"))
-    return np.array([r["sum"] for r in sorted(parts.groupBy("pos").agg(F.sum("col").alias("sum")).collect())])
+    return blocks.mapInArrow(run, f"total array<{kind}>")
+
+
+def _counted(blocks: DataFrame, width: int) -> tuple[int, np.ndarray]:
+    """The number of vectors and their exact sum."""
+    parts = _totals(blocks, width, lambda b: np.append(len(b), b.sum(axis=0, dtype=np.int64)), "long")
+    sums = parts.select(F.posexplode("total")).groupBy("pos").agg(F.sum("col").alias("sum")).collect()
+    n, *sums = (r["sum"] for r in sorted(sums))
+    return n, np.array(sums)
+
+
+def _summed(blocks: DataFrame, width: int, share: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum over all blocks of what ``share`` makes of each."""
+    parts = _totals(blocks, width, share, "double").select(array_to_vector("total").alias("total"))
+    return parts.agg(Summarizer.sum(F.col("total"))).first()[0].toArray()
 
 
 def _apart(vector: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -147,8 +167,8 @@ def fit_whitening(rows: DataFrame, components: int = 4) -> Whitening | None:
         return None
     width = widths["width"]
     blocks = _blocks(data.where(F.size("x") == width).distinct(), width)
-    n, *sums = _summed(blocks, width, lambda b: np.append(len(b), b.sum(axis=0, dtype=np.int64)), "long").tolist()
-    mean = np.array(sums) / n
+    n, sums = _counted(blocks, width)
+    mean = sums / n
 
     def product(h: np.ndarray, made: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
         def share(block: np.ndarray) -> np.ndarray:
@@ -173,7 +193,7 @@ def fit_whitening(rows: DataFrame, components: int = 4) -> Whitening | None:
     middle, covariance = total[1:k + 1], total[k + 1:].reshape(k, k)
     error = np.abs(covariance - np.outer(middle, middle) - np.eye(k))
     explained = np.nan_to_num(deviations**2) / (total[0] or 1.0)
-    return Whitening(n, np.array(sums), directions, explained, None if np.isnan(error).all() else float(np.nanmax(error)))
+    return Whitening(n, sums, directions, explained, None if np.isnan(error).all() else float(np.nanmax(error)))
 
 
 def whiten(rows: DataFrame, whitening: Whitening) -> DataFrame:
