@@ -7,12 +7,13 @@ draws come from a hash of the row's key and the word's place, so a rerun gives
 the same ids.  Decoding restores every text exactly.
 
 Pieces never span the end of a word, so a text is a sequence of independent
-words, each with all blanks before it.  Equal words share a lattice, and all lattices and draws of
-a batch are computed together on whole arrays.
+words, each with all blanks before it.  Equal words share a lattice, and the lattices
+and draws of many words are computed together on whole arrays.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections.abc import Iterator
@@ -26,8 +27,12 @@ from postlake.llm.common import load, with_arrow_columns
 
 #: SentencePiece's sign for a blank.
 BLANK = "▁"
-#: Bytes of text whose lattices are in memory at once.
-GROUP_BYTES = 2_000_000
+#: Bytes of text whose words are in memory at once, and characters whose lattices are.
+GROUP_BYTES, SLICE = 2_000_000, 100_000
+#: Words are few when there are less than one for so many characters of the longest.
+FEW = 16
+#: Bits of a random draw.
+DRAW_BITS = 40
 #: The first blank after a word.
 WORD_END = re.compile("(?<=[^ ]) ")
 BASE, STIR = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
@@ -133,48 +138,105 @@ class Lattices:
         self.first = np.zeros(len(self.points), np.int64)
         heads = np.flatnonzero(np.concatenate([[True], stop[1:] != stop[:-1]]))
         self.first[stop[heads]] = heads
-        reach = np.zeros(len(self.points))  # log probability of all ways to each position
-        del start, piece, level, order
-        self.upto = np.empty(len(stop))
-        steps = np.searchsorted(place[stop[heads]], np.arange(self.size.max() + 1))
-        for low, high in zip(steps[:-1], steps[1:], strict=True):
-            a, b = heads[low], heads[high] if high < len(heads) else len(stop)
-            begins, group = heads[low:high] - a, np.repeat(np.arange(high - low), np.diff([*heads[low:high], b]))
-            before = np.where(depth[a:b] > 0, reach[self.start[a:b] - 1], 0.0)
-            way = before + weight[a:b]
-            most = np.maximum.reduceat(way, begins)
-            share = np.exp(way - most[group])
-            total = np.add.reduceat(share, begins)
-            reach[stop[heads[low:high]]] = most + np.log(total)
-            running = np.cumsum(share)
-            self.upto[a:b] = (running - (running[begins] - share[begins])[group]) / total[group]
-        self.upto[np.concatenate([heads[1:], [len(stop)]]) - 1] = 2.0  # the last one always fits
+        ends = np.append(heads[1:], len(stop))
+        before = np.where(depth > 0, self.start - 1, len(self.points))
+        del start, piece, level, order, depth
+        # The log probability of all ways to each position, and 0 for the way to a word's begin.
+        reach = np.zeros(len(self.points) + 1)
+        if len(words) * FEW < self.size.max():
+            self._reach_one_by_one(reach, before, weight, stop[heads], ends)
+        else:
+            steps = np.searchsorted(place[stop[heads]], np.arange(self.size.max() + 1))
+            for low, high in zip(steps[:-1], steps[1:], strict=True):
+                a, b, begins = heads[low], ends[high - 1], heads[low:high] - heads[low]
+                way = reach[before[a:b]] + weight[a:b]
+                most = np.maximum.reduceat(way, begins)
+                share = np.exp(way - np.repeat(most, ends[low:high] - heads[low:high]))
+                reach[stop[heads[low:high]]] = most + np.log(np.add.reduceat(share, begins))
+        # Shares as integers, whose running sums are exact however many words there are.
+        share = (np.exp(reach[before] + weight - reach[stop]) * 2.0**DRAW_BITS).astype(np.uint64)
+        running = np.cumsum(share)
+        self.upto = running - np.repeat(running[heads] - share[heads], ends - heads)
+        self.upto[ends - 1] = 1 << 63  # the last one always fits
+
+    @staticmethod
+    def _reach_one_by_one(reach: np.ndarray, before: np.ndarray, weight: np.ndarray, stops: np.ndarray, ends: np.ndarray) -> None:
+        """The forward pass for few long words, where whole arrays would hold next to nothing."""
+        so_far, ways, a = reach.tolist(), list(zip(before.tolist(), weight.tolist(), strict=True)), 0
+        for stop, b in zip(stops.tolist(), ends.tolist(), strict=True):
+            way = [so_far[i] + w for i, w in ways[a:b]]
+            most, a = max(way), b
+            so_far[stop] = most + math.log(sum([math.exp(x - most) for x in way]))
+        reach[:] = so_far
+
+    def _drawn(self, at: np.ndarray, begin: np.ndarray, key: np.ndarray) -> np.ndarray:
+        """The edge drawn for the way back from each position of the words that start at ``begin``."""
+        draw = _mix(key + (at - begin + 1).astype(np.uint64) * STIR) >> np.uint64(64 - DRAW_BITS)
+        edge = self.first[at]
+        behind = np.flatnonzero(self.upto[edge] <= draw)
+        while len(behind):
+            edge[behind] += 1
+            behind = behind[self.upto[edge[behind]] <= draw[behind]]
+        return edge
 
     def sample(self, word: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a drawn segmentation of each word in turn, and the number for each."""
-        at, active, begin = self.last[word], np.arange(len(word)), (self.last - self.size + 1)[word]
-        steps, count = [], np.zeros(len(word), np.int64)
-        while len(active):
-            key = key + STIR
-            draw = (_mix(key) >> np.uint64(11)).astype(np.float64) / 2**53
-            edge = self.first[at]
-            behind = np.flatnonzero(self.upto[edge] <= draw)
-            while len(behind):
-                edge[behind] += 1
-                behind = behind[self.upto[edge[behind]] <= draw[behind]]
-            steps.append((active, edge))
-            count[active] += self.width[edge]
-            at = self.start[edge] - 1
-            more = at >= begin
-            at, active, begin, key = at[more], active[more], begin[more], key[more]
-        ids, end = np.empty(count.sum(), np.int32), np.cumsum(count)
-        for active, edge in steps:
-            end[active] -= self.width[edge]
-            ids[end[active]] = self.piece[edge]
-            for i in np.flatnonzero(self.piece[edge] < 0):
-                raw = chr(int(self.points[self.start[edge[i]]])).encode()
-                ids[end[active[i]]:end[active[i]] + len(raw)] = self.pieces.byte_ids[list(raw)]
-        return ids, count
+        last, begin = self.last[word], (self.last - self.size + 1)[word]
+        if len(word) * FEW < self.size[word].max():
+            ways = [self._walk(*one) for one in zip(last.tolist(), begin.tolist(), key, strict=True)]
+            edges, number = np.concatenate(ways), np.array([len(way) for way in ways])
+        else:
+            steps, number, active, at = [], np.zeros(len(word), np.int64), np.arange(len(word)), last
+            while len(active):
+                edge = self._drawn(at, begin[active], key[active])
+                steps.append((active, edge))
+                number[active] += 1
+                at = self.start[edge] - 1
+                more = at >= begin[active]
+                at, active = at[more], active[more]
+            edges, end = np.empty(number.sum(), np.int64), np.cumsum(number)
+            for active, edge in steps:
+                end[active] -= 1
+                edges[end[active]] = edge
+        width = self.width[edges]
+        ids, upto = np.repeat(self.piece[edges], width), np.append(0, np.cumsum(width, dtype=np.int64))
+        for i in np.flatnonzero(self.piece[edges] < 0):
+            raw = chr(int(self.points[self.start[edges[i]]])).encode()
+            ids[upto[i]:upto[i + 1]] = self.pieces.byte_ids[list(raw)]
+        return ids, np.diff(upto[np.append(0, np.cumsum(number))])
+
+    def _walk(self, last: int, begin: int, key: np.uint64) -> np.ndarray:
+        """The edges drawn for one long word, from its begin: draws for all positions, then a walk back over them."""
+        edge = self._drawn(np.arange(begin, last + 1), np.int64(begin), key)
+        back, at, way = (self.start[edge] - begin - 1).tolist(), last - begin, []
+        while at >= 0:
+            way.append(at)
+            at = back[at]
+        return edge[way[::-1]]
+
+
+def sample_words(words: list[str], keys: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of a drawn segmentation of each word in turn, and the number for each.
+
+    Lattices are made for words of similar length, and for ``SLICE`` characters at a
+    time, as they take some hundred times the memory of their words.
+    """
+    distinct = sorted(set(words), key=len)
+    number = dict(zip(distinct, range(len(distinct)), strict=True))
+    codes = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
+    part = np.cumsum(np.fromiter(map(len, distinct), np.int64, len(distinct)) + 1) // SLICE
+    order = np.argsort(part[codes], kind="stable")
+    found, counts = [], np.empty(len(words), np.int64)
+    for places in np.split(order, np.flatnonzero(np.diff(part[codes[order]])) + 1):
+        low, high = np.searchsorted(part, part[codes[places[0]]] + np.arange(2))
+        ids, counts[places] = Lattices(distinct[low:high], pieces).sample(codes[places] - low, keys[places])
+        found.append(ids)
+    # Back from the order of the slices to that of the words.
+    begin, size = np.cumsum(counts) - counts, counts[order]
+    place = np.repeat(begin[order] - (np.cumsum(size) - size), size) + np.arange(size.sum())
+    ids = np.empty(len(place), np.int32)
+    ids[place] = np.concatenate(found)
+    return ids, counts
 
 
 def _pieces(spark: SparkSession, model_file: str, sharpness: float = 1.0):
@@ -204,13 +266,11 @@ def sample_pieces(docs: DataFrame, model_file: str, key: str = "doc_id", seed: i
                 return [pa.array([None] * len(texts), pa.list_(pa.int32()))]
             counts = np.array([len(found) for found in split])
             del split
-            number = {w: i for i, w in enumerate(dict.fromkeys(words))}
-            codes = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
             keys = batch.column(key).cast(pa.int64()).fill_null(0).to_numpy().astype(np.uint64)
             firsts = np.cumsum(counts) - counts
-            nth = np.arange(len(codes)) - np.repeat(firsts, counts)
+            nth = np.arange(len(words)) - np.repeat(firsts, counts)
             keys = np.repeat(_mix(keys * STIR + np.uint64(seed)), counts) ^ _mix(nth.astype(np.uint64))
-            ids, number = Lattices(list(number), pieces).sample(codes, keys)
+            ids, number = sample_words(words, keys, pieces)
             ends = np.concatenate([[0], np.cumsum(number)])[np.concatenate([[0], np.cumsum(counts)])]
             missing = pa.array([t is None for t in texts])
             return [pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids), mask=missing)]

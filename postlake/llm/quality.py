@@ -86,22 +86,25 @@ def _features(docs: DataFrame) -> DataFrame:
     return with_arrow_columns(docs, "word_buckets array<int>, shape_shares array<float>", start)
 
 
-def fit(graded: DataFrame, grades: int, most: int = 8000, rounds: int = 150, seed: int = 0) -> OrdinalModel:
+def fit(
+    graded: DataFrame, grades: int, most: int = 8000, fewest: int = 10, rounds: int = 150, seed: int = 0
+) -> OrdinalModel:
     """Fit the model to ``graded`` (``doc_id, text, grade`` from 0 to ``grades - 1``).
 
     At most about ``most`` rows, drawn by a hash of their ids, go to the driver
-    as features; all other work of the classifier covers every document.  Rows
-    without a grade are left out.  Without any row the model gives all texts
+    as features; all other work of the classifier covers every document.  Words
+    seen in under ``fewest`` of those rows say little about others and get no
+    weight.  Rows without a grade are left out.  Without any row the model gives all texts
     the best grade.
     """
     graded = graded.where(F.col("grade").isNotNull())
     share = min(1.0, most / max(1, graded.count()))
-    drawn = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
+    drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) < share * 2.0**53
     rows = _features(graded.where(drawn).select("text", "grade")).select("grade", "word_buckets", "shape_shares")
-    return _descend(rows.toArrow(), grades, rounds)
+    return _descend(rows.toArrow(), grades, fewest, rounds)
 
 
-def _descend(rows: pa.Table, grades: int, rounds: int) -> OrdinalModel:
+def _descend(rows: pa.Table, grades: int, fewest: int, rounds: int) -> OrdinalModel:
     """Minimise the model's log loss by Adam, dropping word weights that earn too little."""
     model = OrdinalModel(np.zeros(WORDS), np.zeros(SHAPES), np.arange(grades - 1.0) - 10)
     if not rows.num_rows:
@@ -110,8 +113,7 @@ def _descend(rows: pa.Table, grades: int, rounds: int) -> OrdinalModel:
     buckets = rows["word_buckets"].combine_chunks()
     ids, lengths = buckets.flatten().to_numpy(), np.diff(buckets.offsets.to_numpy())
     owner = np.repeat(np.arange(len(grade)), lengths)
-    # A word seen in a handful of texts says little about others.
-    known = np.bincount(ids, minlength=WORDS)[ids] >= 10
+    known = np.bincount(ids, minlength=WORDS)[ids] >= fewest
     ids, owner = ids[known], owner[known]
     shapes = np.asarray(rows["shape_shares"].combine_chunks().flatten()).reshape(len(grade), SHAPES) * SHAPE_SCALE
     reached = np.cumsum(np.bincount(grade, minlength=grades)[::-1])[::-1][1:] / len(grade)

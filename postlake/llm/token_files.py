@@ -92,9 +92,10 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         names = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
         self.spaced = np.array([name.startswith("\u0120") for name in names])
+        added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.special = re.compile("|".join(map(re.escape, added)) or "(?!)")
         self.known, self.size = {}, 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -122,7 +123,8 @@ class WordTokenizer:
             self.known, self.size = {}, 0
         heads, tails = [], []
         for text in texts:
-            head, *tail = WORD_START.split(text)
+            # A special token takes its place among the ids whole, whatever stands around it.
+            head, *tail = [text] if self.special.search(text) else WORD_START.split(text)
             heads.append(head)
             tails.append(tail)
         self.learn([word for word in set().union(*tails) if word not in self.known])
