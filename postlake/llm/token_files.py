@@ -10,13 +10,14 @@ starts, and a checksum of its ids, so any block can be read alone.
 from __future__ import annotations
 
 import os
-import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,10 +31,20 @@ BITS = 20
 FLOOR = np.uint64(1 << 31)
 WORD = np.uint64(32)
 
-#: Bytes of words and their ids that a Python worker remembers before it starts over.
+#: Bytes of parts and their ids that a Python worker remembers before it starts over.
 REMEMBERED_BYTES = 300_000_000
-#: A byte-level tokenizer never joins what stands on the two sides of such a place.
-WORD_START = re.compile(r" (?=\S)")
+#: Bytes of texts whose ids are looked up at once.
+GROUP_BYTES = 4_000_000
+#: Kinds of UTF-8 bytes: visible ASCII but for the apostrophe, white space, and first
+#: bytes of characters that are surely no white space.
+LETTER, DIGIT, MARK, NEWLINE, BLANK, LETTER_AHEAD, OTHER = range(7)
+KINDS = np.full(256, OTHER, np.uint8)
+KINDS[0x21:0x7F] = MARK
+KINDS[ord("'")] = OTHER
+KINDS[0x30:0x3A] = DIGIT
+KINDS[0x41:0x5B] = KINDS[0x61:0x7B] = LETTER
+KINDS[ord("\n")], KINDS[ord(" ")] = NEWLINE, BLANK
+KINDS[0xC3:0xE0] = KINDS[0xE4:0xF5] = LETTER_AHEAD
 
 BLOCK = "part int, block int, doc_ids array<long>, lengths array<int>, "
 
@@ -81,60 +92,83 @@ def decode_ids(data: bytes, count: int, table: Frequencies) -> np.ndarray:
     return ids.reshape(-1)[:count]
 
 
-class WordTokenizer:
-    """Encodes whole texts, each word only when it is first met.
+def part_starts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+    """Where the parts of texts begin that a byte-level tokenizer never joins.
+
+    ``data`` holds the texts' UTF-8 bytes.  Words start with the blank before them,
+    and letters, digits and marks of ASCII part from each other, as does a lone line
+    break.  Nothing is split at apostrophes or within longer white space.
+    """
+    kind = KINDS[data]
+    visible, newline = kind <= MARK, kind == NEWLINE
+    start = np.zeros(len(data), bool)
+    start[:-1] = (kind[:-1] == BLANK) & (visible[1:] | (kind[1:] == LETTER_AHEAD))
+    start[text_starts[text_starts > 0] - 1] = False  # the next text doesn't follow a last blank
+    start[1:] |= visible[:-1] & (newline[1:] | (visible[1:] & (kind[1:] != kind[:-1])))
+    start[2:] |= visible[2:] & newline[1:-1] & visible[:-2]
+    start[text_starts[text_starts < len(data)]] = True
+    return np.flatnonzero(start)
+
+
+class PartTokenizer:
+    """Encodes whole texts, each distinct part only when it is first met.
 
     For byte-level tokenizers that put a space at the front of the word after
-    it: their ids for a text are those of its words one after another.
+    it: their ids for a text are those of its parts (see ``part_starts``) one
+    after another.  Texts that hold a special token are encoded whole.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        names = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
-        self.spaced = np.array([name.startswith("\u0120") for name in names])
-        added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
-        self.special = re.compile("|".join(map(re.escape, added)) or "(?!)")
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known, self.size = {}, 0
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(f.ids, "<u4").tobytes() for f in found]
-
-    def learn(self, words: list[str]) -> None:
-        """Remember the ids of ``words`` with a space before each."""
-        plain, runs = [], []
-        for word in words:
-            (runs if " " in word else plain).append(word)
-        self.known.update(zip(runs, self.encode([f" {word}" for word in runs]), strict=True))
-        # Many words go in as one text; ids that begin with a space tell them apart.
-        for at in range(0, len(plain), 1000):
-            some = plain[at:at + 1000]
-            raw = self.encode([" " + " ".join(some)])[0]
-            starts = (4 * np.flatnonzero(self.spaced[np.frombuffer(raw, "<u4")])).tolist()
-            self.known.update(zip(some, map(raw.__getitem__, map(slice, starts, [*starts[1:], None])), strict=True))
-        self.size += sum(250 + 5 * len(word) for word in words)
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
+    def learn(self, parts: Iterable[bytes]) -> None:
+        """Remember the ids of ``parts`` as little-endian 32-bit integers."""
+        found = self.tokenizer.encode_batch_fast(list(map(bytes.decode, parts)), add_special_tokens=False)
+        for part, encoding in zip(parts, found, strict=True):
+            ids = encoding.ids
+            self.known[part] = pack(f"<{len(ids)}I", *ids)
+            self.size += 250 + len(part)
+
+    def __call__(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit integers; none for null."""
         if self.size > REMEMBERED_BYTES:
             self.known, self.size = {}, 0
-        heads, tails = [], []
-        for text in texts:
-            # A special token takes its place among the ids whole, whatever stands around it.
-            head, *tail = [text] if self.special.search(text) else WORD_START.split(text)
-            heads.append(head)
-            tails.append(tail)
-        self.learn([word for word in set().union(*tails) if word not in self.known])
-        return [head + b"".join(map(self.known.__getitem__, tail)) for head, tail in zip(self.encode(heads), tails, strict=True)]
+        texts = pa.concat_arrays([pc.fill_null(texts, "").cast(pa.large_binary())])
+        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+        offsets = offsets - offsets[0]
+        if not len(data):
+            return [b""] * len(texts)
+        starts = part_starts(data, offsets[:-1])
+        for special in self.special:
+            for i in np.flatnonzero(pc.match_substring(texts, special)):
+                starts = starts[(starts <= offsets[i]) | (starts >= offsets[i + 1])]
+        ends = pa.py_buffer(np.append(starts, len(data)))
+        parts = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, ends, pa.py_buffer(data)]).dictionary_encode()
+        distinct, codes = parts.dictionary.to_numpy(zero_copy_only=False), parts.indices.to_numpy()
+        found = list(map(self.known.get, distinct))
+        if new := [i for i, ids in enumerate(found) if ids is None]:
+            self.learn(distinct[new])
+            for i in new:
+                found[i] = self.known[distinct[i]]
+        # The ids of all parts in the order of the texts, gathered from those of the distinct ones.
+        size = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        first, sizes = np.cumsum(size) - size, size[codes]
+        upto = np.append(0, np.cumsum(sizes))
+        place = np.repeat(first[codes] - upto[:-1], sizes) + np.arange(upto[-1])
+        raw = np.frombuffer(b"".join(found), "<u4")[place].tobytes()
+        bounds = (4 * upto[np.searchsorted(starts, offsets)]).tolist()
+        return [raw[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
 
 @lru_cache(maxsize=1)
-def word_tokenizer(definition: str) -> WordTokenizer:
-    """One tokenizer for all tasks that a Python worker runs, with the words it knows."""
-    return WordTokenizer(definition)
+def part_tokenizer(definition: str) -> PartTokenizer:
+    """One tokenizer for all tasks that a Python worker runs, with the parts it knows."""
+    return PartTokenizer(definition)
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, path: str) -> DataFrame:
@@ -143,7 +177,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, path: str) -> Da
     A text's ids end with ``end_id``, which is all that a null or empty text
     has.  Rows that share an id are neighbours, ordered by a hash of the text;
     rows without an id come first.  The tokenizer, a byte-level one (see
-    ``WordTokenizer``), is read once in every Python worker.
+    ``PartTokenizer``), is read once in every Python worker.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -152,7 +186,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, path: str) -> Da
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from pyspark import TaskContext
 
-        tokenizer, end = word_tokenizer(definition.value), np.array([end_id], "<u4").tobytes()
+        tokenizer, end = part_tokenizer(definition.value), np.array([end_id], "<u4").tobytes()
         part, block, held, ids, lengths, docs_held = TaskContext.get().partitionId(), 0, 0, [], [], []
 
         def row() -> pa.RecordBatch:
@@ -162,10 +196,10 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, path: str) -> Da
             )
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 64):
-                some = batch.slice(at, 64)
-                texts = [t or "" for t in some.column("text").to_pylist()]
-                for doc_id, found in zip(some.column("doc_id").to_pylist(), tokenizer(texts), strict=True):
+            size = max(1, batch.num_rows * GROUP_BYTES // max(1, batch.nbytes))
+            for at in range(0, batch.num_rows, size):
+                some = batch.slice(at, size)
+                for doc_id, found in zip(some.column("doc_id").to_pylist(), tokenizer(some.column("text")), strict=True):
                     ids.append(found + end)
                     lengths.append(len(ids[-1]) // 4)
                     docs_held.append(doc_id)

@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -209,16 +210,24 @@ def test_different_texts_stay_without_or_with_equal_ids(spark):
     ]
 
 
-def test_words_encoded_once_give_the_ids_of_whole_texts(monkeypatch):
+def test_parts_encoded_once_give_the_ids_of_whole_texts(monkeypatch):
+    from tokenizers import Tokenizer
+
     monkeypatch.setattr(token_files, "REMEMBERED_BYTES", 100_000)
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        tokenizer = token_files.WordTokenizer(file.read())
+        definition = file.read()
+    tokenizer, plain = token_files.PartTokenizer(definition), Tokenizer.from_str(definition)
     rng = random.Random(2)
     # Made-up strings in which white space and marks meet in every order.
-    parts = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\u3000", "\u200b", "a", "Bc", "'s", "12", ".", "\u00e9", "\u4e2d", "<|endoftext|>"]
-    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(6000)]
+    parts = [" ", " ", "  ", "\n", "\n", "\t", "\r", "\x1c", "\x85", "\u3000", "\u2003", "\u200b", "a", "Bc", "'s", "'", "12", ".",
+             "#,", "\u00e9", "e\u0301", "\u4e2d", "\U0001f600", "\u0663", "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts[:rng.choice((9, 20, 25))], k=rng.randint(0, 12))) for _ in range(30_000)]
     for at in range(0, len(texts), 500):
-        assert tokenizer(texts[at:at + 500]) == tokenizer.encode(texts[at:at + 500])
+        some = texts[at:at + 500]
+        found = tokenizer(pa.array([None, *some, None])[1:-1])
+        for text, ids in zip(some, found, strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
+    assert tokenizer(pa.array([None, ""])) == [b"", b""] and tokenizer(pa.array([], pa.string())) == []
 
 
 def test_token_files_round_trip(spark, odd_texts, tmp_path):
