@@ -60,4 +60,6 @@ def with_arrow_columns(
                 arrays = [part.column(i) for i in kept] + compute(part)
                 yield pa.RecordBatch.from_arrays(arrays, names=result.names)
 
-    return df.mapInArrow(run, result)
+    # Spark looks the input's columns up by name, which fails for names with dots.
+    plain = df.toDF(*(c if c.isidentifier() else f"column_{i}" for i, c in enumerate(df.columns)))
+    return plain.mapInArrow(run, result)
