@@ -75,7 +75,7 @@ def upload_media(files: DataFrame, store_path: str) -> str:
     """Store ``.jpg``/``.mp4`` files (case-sensitive) as ``media/<name>``."""
     from postlake.sinks.media import store_media
 
-    named = files.select(media_file_name(F.col("path")).alias("name"), "content")
+    named = files.withColumn("name", media_file_name(F.col("path")))
     chosen = named.where(is_media_name(F.col("name")))
     return store_media(chosen, store_path)
 

@@ -69,7 +69,7 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{lake_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
-def _located(spark: SparkSession, path: str):
+def located(spark: SparkSession, path: str):
     """The Hadoop file system of ``path`` and the path itself."""
     found = spark._jvm.org.apache.hadoop.fs.Path(path)
     return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
@@ -77,15 +77,15 @@ def _located(spark: SparkSession, path: str):
 
 def file_uri(spark: SparkSession, path: str) -> str:
     """``path`` as a percent-encoded URI of the file system that Spark's own readers and writers use for it."""
-    filesystem, found = _located(spark, path)
+    filesystem, found = located(spark, path)
     return re.sub("^file:/+", "file:///", filesystem.makeQualified(found).toUri().toString())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    filesystem, found = _located(spark, path)
+    filesystem, found = located(spark, path)
     return filesystem.exists(found)
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
-    filesystem, found = _located(spark, path)
+    filesystem, found = located(spark, path)
     return filesystem.exists(found) and filesystem.getFileStatus(found).isDirectory()

@@ -1,17 +1,18 @@
 """Replacing the rows of a lake table.
 
-Parquet accepts any schema on overwrite, so ``overwrite_layer`` compares names
-and types itself and refuses a change; ``replace_layer`` replaces rows and
-schema.  Neither may target the path its input reads: Spark refuses to
-overwrite a path the same plan reads.
+Parquet tables are versioned (``postlake.versions``): the new rows count from the
+moment that all are written, and a write that fails leaves the old ones.  Other
+formats, such as Delta, bring their own transactions.  Parquet accepts any schema,
+so ``overwrite_layer`` compares names and types itself and refuses a change;
+``replace_layer`` replaces rows and schema.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.utils import AnalysisException
 
-from postlake.session import fresh_dir, path_exists
+from postlake.session import fresh_dir
+from postlake.versions import has_rows_stored, read_version, replace_rows
 
 
 class SchemaChangeError(ValueError):
@@ -26,15 +27,6 @@ def _shape(schema):
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
-def _stored_schema(df: DataFrame, path: str, fmt: str):
-    if not path_exists(df.sparkSession, path):
-        return None
-    try:
-        return df.sparkSession.read.format(fmt).load(path).schema
-    except AnalysisException:
-        return None
-
-
 def stored_copy(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written to a fresh folder and read back.
 
@@ -48,24 +40,27 @@ def stored_copy(df: DataFrame, purpose: str) -> DataFrame:
 def overwrite_layer(
     df: DataFrame, root: str, layer: str, name: str | None = None, fmt: str = "parquet"
 ) -> str:
-    """Replace a table's rows, refusing a schema that differs from the stored one."""
-    path = layer_path(root, layer, name)
-    stored = _stored_schema(df, path, fmt)
-    if stored is not None and _shape(stored) != _shape(df.schema):
-        raise SchemaChangeError(
-            f"{path}: stored schema {_shape(stored)} differs from {_shape(df.schema)}"
-        )
-    df.write.mode("overwrite").format(fmt).save(path)
-    return path
+    """Replace a table's rows, refusing a schema that differs from the stored one.
+
+    Returns the folder that holds the new rows.
+    """
+    path, spark = layer_path(root, layer, name), df.sparkSession
+    if fmt == "parquet" and has_rows_stored(spark, path):
+        stored = read_version(spark, path).schema
+        if _shape(stored) != _shape(df.schema):
+            raise SchemaChangeError(f"{path}: stored schema {_shape(stored)} differs from {_shape(df.schema)}")
+    return _replace(df, path, fmt)
 
 
 def replace_layer(
     df: DataFrame, root: str, layer: str, name: str | None = None, fmt: str = "parquet"
 ) -> str:
-    """Replace a table's rows and schema."""
-    path = layer_path(root, layer, name)
-    writer = df.write.mode("overwrite").format(fmt)
-    if fmt == "delta":
-        writer = writer.option("overwriteSchema", "true")
-    writer.save(path)
+    """Replace a table's rows and schema; returns the folder that holds the new rows."""
+    return _replace(df, layer_path(root, layer, name), fmt, overwriteSchema="true")
+
+
+def _replace(df: DataFrame, path: str, fmt: str, **options: str) -> str:
+    if fmt == "parquet":
+        return replace_rows(df, path)
+    df.write.mode("overwrite").format(fmt).options(**options).save(path)
     return path

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postlake.schemas import TABLE_SCHEMAS
+from postlake.versions import read_version
 
 
 def table_path(folder: str, name: str) -> str:
@@ -31,6 +32,6 @@ def read_layer(
     name: str | None = None,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Full scan of ``<root>/bronze`` or ``<root>/<layer>/<name>``."""
+    """The current rows of ``<root>/bronze`` or ``<root>/<layer>/<name>``."""
     path = f"{root.rstrip('/')}/{layer}" + (f"/{name}" if name else "")
-    return spark.read.format(fmt).load(path)
+    return read_version(spark, path) if fmt == "parquet" else spark.read.format(fmt).load(path)

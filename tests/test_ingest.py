@@ -12,6 +12,7 @@ from postlake.schemas import FEED_COMMENTS, MEDIA_FILES, RAW_POST_FILES
 from postlake.sinks.documents import insert_documents, write_json_documents
 from postlake.sinks.layers import SchemaChangeError, overwrite_layer
 from postlake.sources.files import read_json_documents
+from postlake.versions import read_version
 from postlake.sinks.media import read_media_store, store_media
 
 BASE = "https://m.example/media"
@@ -95,14 +96,14 @@ def test_insert_only_load_refuses_conflicts_and_skips_known_ids(spark, tmp_path)
     batch = spark.createDataFrame([("a", "p1"), ("b", "p1"), ("b", "p0")], "id string, path string")
     conflicts = {r.id: r.n for r in insert_documents(batch, store).collect()}
     assert conflicts == {"b": 2}
-    assert spark.read.parquet(store).count() == 0
+    assert read_version(spark, store).count() == 0
     ok = spark.createDataFrame([("a", "p1"), ("B ", "p1")], "id string, path string")
     assert insert_documents(ok, store).count() == 0
-    assert spark.read.parquet(store).count() == 2
+    assert read_version(spark, store).count() == 2
     again = {r.id: r.n for r in insert_documents(ok.limit(1), store).collect()}
     assert again == {"a": 2}
     insert_documents(batch, store, on_conflict="skip", order_col="path")
-    assert sorted(tuple(r) for r in spark.read.parquet(store).collect()) == [
+    assert sorted(tuple(r) for r in read_version(spark, store).collect()) == [
         ("B ", "p1"), ("a", "p1"), ("b", "p0")]
 
 
@@ -342,3 +343,13 @@ def test_only_single_json_objects_are_accepted(spark):
 def test_a_fractional_post_date_counts_whole_seconds(spark):
     raw = spark.createDataFrame([("a.json", '{"a": {"date": 1700000000.0}}')], "path string, json string")
     assert [r.date for r in ingest.normalize_raw_files(raw).collect()] == [1700000000]
+
+
+def test_comments_without_a_body_come_back_from_bronze_as_null(spark, tmp_path):
+    text = '{"data": {"uuid": "u1", "comments": {"7": null, "8": {"author": "ann"}}}}'
+    raw = spark.createDataFrame([("a.json", text)], "path string, json string")
+    docs = ingest.normalize_raw_files(raw)
+    folder = ingest.land_bronze(docs, str(tmp_path))
+    stored = ingest.flatten_envelopes(spark.read.parquet(folder)).select(F.map_entries("comments")).first()[0]
+    assert [(e["key"], e["value"] and e["value"]["author"]) for e in stored] == [("7", None), ("8", "ann")]
+    assert stored == docs.select(F.map_entries("comments")).first()[0]

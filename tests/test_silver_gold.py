@@ -8,6 +8,7 @@ from postlake.plans.refresh import refresh_lake
 from postlake.schemas import SILVER_POSTS
 from postlake.sinks.catalog import TableExistsError, publish_table
 from postlake.sinks.layers import SchemaChangeError, overwrite_layer
+from postlake.sources.tables import read_layer
 from postlake.sources.tables import read_table
 
 from fixtures import hand_worked_bronze
@@ -107,7 +108,7 @@ def test_replace_accepts_a_new_schema(spark, tmp_path):
     root = str(tmp_path)
     replace_layer(spark.createDataFrame([("a", 1)], "k string, v long"), root, "silver", "t")
     replace_layer(spark.createDataFrame([("b", "x", 2)], "k string, w string, v long"), root, "silver", "t")
-    got = spark.read.parquet(f"{root}/silver/t")
+    got = read_layer(spark, root, "silver", "t")
     assert got.columns == ["k", "w", "v"] and [tuple(r) for r in got.collect()] == [("b", "x", 2)]
 
 
