@@ -23,6 +23,8 @@ from pyspark.sql.types import StringType
 HASHTAG_PATTERN = r"#([\p{L}\p{N}_]+)"
 # '@' not preceded by a letter, digit or '_', then a dotted lower-case name.
 MENTION_PATTERN = r"(?<![\p{L}\p{N}_])@([a-z0-9_]+(?:\.[a-z0-9_]+)*)"
+# A mention at the start of a text, after any white space.
+OPENING_MENTION_PATTERN = r"^[\s\p{Z}]*@([a-z0-9_]+(?:\.[a-z0-9_]+)*)"
 # A word: a maximal run of letters, combining marks and digits.
 WORD_PATTERN = r"([\p{L}\p{M}\p{N}]+)"
 # Emoji counted by the lake: single code points in these two blocks.
