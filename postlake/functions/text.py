@@ -12,6 +12,7 @@ vectorized pandas UDF is used.
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column
@@ -25,6 +26,9 @@ HASHTAG_PATTERN = r"#([\p{L}\p{N}_]+)"
 MENTION_PATTERN = r"(?<![\p{L}\p{N}_])@([a-z0-9_]+(?:\.[a-z0-9_]+)*)"
 # A mention at the start of a text, after any white space.
 OPENING_MENTION_PATTERN = r"^[\s\p{Z}]*@([a-z0-9_]+(?:\.[a-z0-9_]+)*)"
+# The name in a mention, in any case, and a dotted name wherever it stands.
+NAME_PATTERN = r"[A-Za-z0-9_]+(?:\.[A-Za-z0-9_]+)*"
+MENTIONED_NAME_PATTERN = rf"(?<=(?<![\p{{L}}\p{{N}}_])@){NAME_PATTERN}"
 # A word: a maximal run of letters, combining marks and digits.
 WORD_PATTERN = r"([\p{L}\p{M}\p{N}]+)"
 # Emoji counted by the lake: single code points in these two blocks.
@@ -50,6 +54,14 @@ def caption_mentions(caption) -> Column:
     return F.coalesce(found, F.array().cast("array<string>"))
 
 
+def replace_matches(text: Column, pattern: str, new: Callable[[Column], Column]) -> Column:
+    """``text`` with ``new(match)`` in place of each match of ``pattern``; null stays null."""
+    between = F.split(text, pattern, -1)
+    found = F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), new)
+    joined = F.zip_with(between, found, lambda before, match: F.concat(before, F.coalesce(match, F.lit(""))))
+    return F.when(text.isNotNull(), F.array_join(joined, ""))
+
+
 def _normalizer(form: str):
     @pandas_udf(StringType())
     def normalize(s: pd.Series) -> pd.Series:

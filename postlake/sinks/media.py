@@ -38,6 +38,7 @@ def store_media(files: DataFrame, path: str, prefix: str = "media/") -> str:
         F.concat(F.lit(prefix), F.col("name")).alias("key"),
         F.length("content").cast("long").alias("length"),
         "content",
+        F.sha2("content", 256).alias("_digest"),
         F.lit(time.time_ns()).alias("_upload"),
         optional("modification_time", "timestamp").alias("_modified"),
         optional("path", "string").alias("_path"),
@@ -60,6 +61,32 @@ def read_media_store(spark: SparkSession, path: str) -> DataFrame:
     return _current(read_version(spark, path)).select(OBJECT)
 
 
+def sync_media(files: DataFrame, path: str) -> DataFrame:
+    """Bring the store up to date with ``files`` (``path, name, modification_time, content``).
+
+    Only new files and those whose bytes changed are written.  Objects without a
+    file stay.  Returns ``(key, path, change)`` for each name, where ``change`` is
+    ``new``, ``replaced`` or ``unchanged``.  Bytes are compared by their digest, so
+    that a second scan reads those of changed files only to write them.
+    """
+    spark = files.sparkSession
+    found = files.groupBy(F.concat(F.lit("media/"), F.col("name")).alias("key")).agg(
+        F.max(F.struct("modification_time", "path", F.sha2("content", 256).alias("digest"))).alias("file")
+    )
+    if latest_version(spark, path).number:
+        known = _current(read_version(spark, path)).select("key", F.col("_digest").alias("known"))
+    else:
+        known = spark.createDataFrame([], "key string, known string")
+    change = (
+        F.when(F.col("known").isNull(), "new").when(F.col("known") == F.col("file.digest"), "unchanged").otherwise("replaced")
+    )
+    changes = stored_copy(found.join(known, "key", "left").select("key", "file.path", change.alias("change")), "media-changes")
+    written = changes.where("change != 'unchanged'")
+    if not written.isEmpty():
+        store_media(files.join(written.select("path"), "path", "left_semi"), path)
+    return changes
+
+
 def compact_media(spark: SparkSession, path: str) -> None:
     """Rewrite the store with its current objects only.
 
@@ -69,4 +96,4 @@ def compact_media(spark: SparkSession, path: str) -> None:
     """
     before = latest_version(spark, path)
     store = read_version(spark, path, before)
-    commit(spark, path, (write_rows(_current(store).select(*OBJECT, *AGE), path),), before)
+    commit(spark, path, (write_rows(_current(store).select(*OBJECT, "_digest", *AGE), path),), before)
