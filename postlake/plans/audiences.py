@@ -15,7 +15,7 @@ from postlake.plans.engagement import DEDUP_FEED_COMMENTS_SQL, dedup_feed_commen
 from postlake.sinks.layers import stored_copy
 
 #: Accounts of one commenter that a task pairs with as many others.
-BLOCK = 1000
+BLOCK = 250
 
 
 def reply_links(comments: DataFrame) -> DataFrame:
@@ -114,30 +114,42 @@ def audience_overlap(posts: DataFrame, comments: DataFrame, k: int = 10) -> Data
         .distinct(),
         "audiences",
     )
-    sizes = members.groupBy("account").agg(F.count(F.lit(1)).alias("people"))
-    reach = members.groupBy("person").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")).where("blocks > 1")
-    dealt = members.join(reach, "person", "left").select(
-        "person",
-        "account",
-        F.coalesce("blocks", F.lit(1)).alias("blocks"),
-        F.pmod(F.xxhash64("account"), F.coalesce("blocks", F.lit(1))).alias("block"),
+    # Pairs are counted by numbers, which take far less time than names.
+    sizes = stored_copy(
+        members.groupBy("account")
+        .agg(F.count(F.lit(1)).alias("people"))
+        .withColumn("number", F.monotonically_increasing_id()),
+        "audience-sizes",
     )
-    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    left = dealt.select("person", "account", F.col("block").alias("a"), F.explode(every).alias("b"))
-    right = dealt.select("person", F.col("account").alias("other"), F.explode(every).alias("a"), F.col("block").alias("b"))
+    reach = members.groupBy("person").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    dealt = members.join(sizes, "account").join(reach, "person").select(
+        "person", "number", "blocks", F.pmod(F.xxhash64("number"), "blocks").alias("block")
+    )
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    left = dealt.select("person", F.col("number").alias("first"), F.col("block").alias("a"), every.alias("b"))
+    right = dealt.select("person", F.col("number").alias("second"), every.alias("a"), F.col("block").alias("b"))
+    # A named number of partitions stays, where Spark would see little input and use few tasks for many pairs.
+    tasks, key = int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["person", "a", "b"]
     pairs = (
-        left.join(right, ["person", "a", "b"])
-        .where("account < other")
-        .groupBy("account", "other")
+        left.repartition(tasks, *key)
+        .join(right.repartition(tasks, *key), key)
+        .where("first < second")
+        .groupBy("first", "second")
         .agg(F.count(F.lit(1)).alias("shared"))
     )
-    both = F.explode(F.array(F.struct("account", "other"), F.struct(F.col("other").alias("account"), F.col("account").alias("other"))))
-    of_other = sizes.select(F.col("account").alias("other"), F.col("people").alias("other_people"))
+
+    def audience(number: str):
+        return sizes.select(F.col("number").alias(number), F.struct("account", "people").alias(f"{number}_one"))
+
+    one, other = F.col("first_one"), F.col("second_one")
+    both = F.explode(F.array(
+        F.struct(one["account"].alias("account"), other["account"].alias("other")),
+        F.struct(other["account"].alias("account"), one["account"].alias("other")),
+    ))
     scored = (
-        pairs.join(sizes, "account")
-        .join(of_other, "other")
-        .withColumn("similarity", F.col("shared") / (F.col("people") + F.col("other_people") - F.col("shared")))
-        .select(both.alias("pair"), "shared", "similarity")
+        pairs.join(audience("first"), "first")
+        .join(audience("second"), "second")
+        .select("shared", (F.col("shared") / (one["people"] + other["people"] - F.col("shared"))).alias("similarity"), both.alias("pair"))
         .select("pair.*", "shared", "similarity")
     )
     return top_with_ties(scored, ["account"], "similarity", k)
