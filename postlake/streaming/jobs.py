@@ -21,7 +21,7 @@ from postlake.plans.bronze import change_order, comments_array_to_map, RESULT_FI
 from postlake.plans.context import start
 from postlake.schemas import BRONZE, PROFILE_SNAPSHOTS, TABLE_SCHEMAS
 from postlake.session import is_directory
-from postlake.streaming.sinks import appended_rows, batch_log_writer, latest_by_key
+from postlake.streaming.sinks import appended_rows, batch_log_writer, latest_by_key, merging_writer
 
 
 def read_stream(
@@ -42,10 +42,11 @@ def read_stream(
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
-def _start(df: DataFrame, mode: str, path: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+def _start(df: DataFrame, keys: list[str] | None, path: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Keep the latest row for ``keys`` at ``path``, or without keys append all rows there."""
     return (
-        df.writeStream.outputMode(mode)
-        .foreachBatch(batch_log_writer(path))
+        df.writeStream.outputMode("update" if keys else "append")
+        .foreachBatch(merging_writer(path, keys) if keys else batch_log_writer(path))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
@@ -67,7 +68,7 @@ def profile_upsert(snapshots: DataFrame, path: str, checkpoint: str, trigger=AVA
     latest = snapshots.groupBy("username").agg(
         F.max_by(F.struct(*PROFILE_VALUES), order).alias("v")
     ).select("username", *[F.col("v")[c].alias(c) for c in PROFILE_VALUES])
-    return _start(latest, "update", path, checkpoint, trigger)
+    return _start(latest, ["username"], path, checkpoint, trigger)
 
 
 def current_profiles(spark: SparkSession, path: str) -> DataFrame:
@@ -104,7 +105,7 @@ def bronze_upsert(changes: DataFrame, path: str, checkpoint: str, trigger=AVAILA
         F.max(order).alias("o"),
     ).select("id", F.col("v.results").alias("results"), F.col("v.op").alias("op"),
              F.col("o.ts").alias("version_ts"))
-    return _start(merged, "update", path, checkpoint, trigger)
+    return _start(merged, ["id"], path, checkpoint, trigger)
 
 
 def current_posts(spark: SparkSession, path: str) -> DataFrame:
@@ -150,8 +151,8 @@ def comment_counts(comments: DataFrame, path: str, checkpoint: str, trigger=AVAI
     )
     last = comments.groupBy("post_key").agg(F.max("created_at_utc").alias("last_comment_at"))
     return [
-        _start(counts, "update", f"{path}/counts", f"{checkpoint}/counts", trigger),
-        _start(last, "update", f"{path}/last", f"{checkpoint}/last", trigger),
+        _start(counts, ["post_key"], f"{path}/counts", f"{checkpoint}/counts", trigger),
+        _start(last, ["post_key"], f"{path}/last", f"{checkpoint}/last", trigger),
     ]
 
 
@@ -182,7 +183,7 @@ def comment_dedup(comments: DataFrame, path: str, checkpoint: str, trigger=AVAIL
     """Forward each (post_key, id) once to an append-only sink; re-scrapes and
     repeated rows are dropped by the deduplication state."""
     first = comments.dropDuplicates(["post_key", "id"]).select("post_key", "id", "created_at_utc")
-    return _start(first, "append", path, checkpoint, trigger)
+    return _start(first, None, path, checkpoint, trigger)
 
 
 def stream_comment_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,7 +221,7 @@ def hashtag_windows(posts: DataFrame, path: str, checkpoint: str, length: str =
     counts = _post_tags(posts).groupBy(w.alias("w"), "hashtag").agg(
         F.count(F.lit(1)).alias("posts")
     ).select(F.col("w.start").alias("window_start"), "hashtag", "posts")
-    return _start(counts, "update", path, checkpoint, trigger)
+    return _start(counts, ["window_start", "hashtag"], path, checkpoint, trigger)
 
 
 def current_windows(spark: SparkSession, path: str) -> DataFrame:
@@ -303,9 +304,13 @@ def late_comment_router(path: str, delay_seconds: int):
 
 def late_comments(comments: DataFrame, path: str, checkpoint: str, delay_seconds: int = 6 * 3600,
                   trigger=AVAILABLE_NOW) -> StreamingQuery:
-    """Count comments per post and hour; divert those behind the watermark."""
+    """Count comments per post and hour; divert those behind the watermark.
+
+    A comment counts when it is first seen; later observations of it change nothing.
+    """
+    first = comments.dropDuplicates(["post_key", "id"])
     return (
-        comments.writeStream.foreachBatch(late_comment_router(path, delay_seconds))
+        first.writeStream.foreachBatch(late_comment_router(path, delay_seconds))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
@@ -326,15 +331,6 @@ def hourly_with_late(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def stream_late_comments(spark: SparkSession, folder: str) -> DataFrame:
-    """Comments per post and hour with an event-time watermark; late ones diverted."""
-    run = start(spark, folder, "streams")
-    q = late_comments(read_stream(spark, folder, "feed_comments"), f"{run.root}/late",
-                      f"{run.root}/_checkpoint")
-    q.awaitTermination()
-    return hourly_with_late(spark, f"{run.root}/late")
-
-
 # Reference SQL (DuckDB dialect) for the final result after the whole input
 # has streamed, used to check the jobs.
 COMMENT_COUNTS_SQL = """

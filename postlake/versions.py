@@ -73,9 +73,12 @@ def has_rows_stored(spark: SparkSession, path: str) -> bool:
     )
 
 
-def write_rows(df: DataFrame, path: str) -> str:
-    """Write ``df`` to a new folder of the table, which no version names yet."""
-    folder = f"data/{uuid.uuid4().hex}"
+def write_rows(df: DataFrame, path: str, label: str = "") -> str:
+    """Write ``df`` to a new folder of the table, which no version names yet.
+
+    The folder's name starts with ``label``.
+    """
+    folder = f"data/{label}{uuid.uuid4().hex}"
     df.write.parquet(f"{path}/{folder}")
     return folder
 

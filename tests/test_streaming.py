@@ -7,7 +7,8 @@ from postlake.plans.bronze import latest_post_versions
 from postlake.plans.profiles import latest_profiles
 from postlake.schemas import BRONZE, FEED_COMMENTS, PROFILE_SNAPSHOTS
 from postlake.streaming import jobs
-from postlake.streaming.sinks import batch_log_writer, latest_by_key
+from postlake.streaming.sinks import batch_log_writer, latest_by_key, merging_writer
+from postlake.versions import latest_version, read_version
 
 
 def land(df, folder, name, part):
@@ -29,6 +30,21 @@ def test_log_sink_replay_is_idempotent(spark, tmp_path):
     assert spark.read.parquet(path).count() == 2
 
 
+def test_merged_tables_grow_with_their_keys_only(spark, tmp_path):
+    path = str(tmp_path / "merged")
+    write = merging_writer(path, ["k"], merge_every=3)
+    rows = [spark.createDataFrame([(None if i % 3 else "a", i), ("b", i)], "k string, v long") for i in range(8)]
+    for i, df in enumerate(rows):
+        write(df, i)
+        write(df.withColumn("v", F.lit(-1)), i)  # a replay, whatever it holds
+        assert len(latest_version(spark, path).folders) <= 3
+        got = {r.k: r.v for r in latest_by_key(spark, path, ["k"], df.schema).collect()}
+        assert got == {"b": i, "a": i - i % 3} | ({None: i - (i % 3 == 0)} if i else {})
+    assert read_version(spark, path).count() < 9
+    write(rows[0], 5)
+    assert {r.k: r.v for r in latest_by_key(spark, path, ["k"], rows[0].schema).collect()} == got
+
+
 def test_profile_upsert_survives_restarts_and_ignores_late_rows(spark, tmp_path):
     folder, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     os.makedirs(folder)
@@ -96,7 +112,8 @@ def test_late_comments_are_diverted_not_dropped(spark, tmp_path):
     waves = [
         [("p", 1, 1, "a", t, "u", 0), ("p", 2, 2, "b", t + dt.timedelta(minutes=10), "u", 0)],
         # Watermark is now 12:10 - 6 h = 06:10; 05:00 is late, 07:00 is not.
-        [("p", 3, 3, "c", t - dt.timedelta(hours=7), "u", 0), ("q", 1, 4, "d", t - dt.timedelta(hours=5), "u", 0)],
+        # A comment seen again doesn't count again.
+        [("p", 3, 3, "c", t - dt.timedelta(hours=7), "u", 0), ("p", 4, 1, "a", t, "u", 9), ("q", 1, 4, "d", t - dt.timedelta(hours=5), "u", 0)],
     ]
     for i, rows in enumerate(waves):
         land(spark.createDataFrame(rows, FEED_COMMENTS), folder, "feed_comments", i)
