@@ -15,6 +15,8 @@ from postlake.llm.common import load, stored, without
 
 #: Rates are broadcast up to so many numbers (8 bytes each) and joined by a shuffle beyond.
 BROADCAST_NUMBERS = 2_000_000
+#: A higher rate is the sum of several draws, as the steps of one distribution get many.
+MOST_RATE = 500
 
 
 def _size(text: Column) -> Column:
@@ -70,18 +72,26 @@ def mix_sources(docs: DataFrame, weights: DataFrame, epochs: float = 1.0, seed:
     shares = stored(sizes.select(key.alias("key"), "bytes").join(wanted, "key"))
     all_bytes, all_weight = shares.agg(F.sum("bytes"), F.sum("weight")).first()
     scale = epochs * (all_bytes or 0.0) / (all_weight or 1.0)
-    rates = stored(
-        shares.select(F.col("key").alias("rate_key"), _poisson_steps(F.col("weight") / F.col("bytes") * scale).alias("upto"))
-    )
+    rate = F.col("weight") / F.col("bytes") * scale
+    draws = F.greatest(F.ceil(rate / MOST_RATE), F.lit(1))
+    rates = stored(shares.select(F.col("key").alias("rate_key"), draws.alias("draws"), _poisson_steps(rate / draws).alias("upto")))
     # Spark can't tell the size of stored rows, so it would shuffle all texts for this join.
     if (rates.agg(F.sum(F.size("upto") + 10)).first()[0] or 0) <= BROADCAST_NUMBERS:
         rates = F.broadcast(rates)
     rows = docs.select(F.struct(*without(docs, ["copy"])).alias("doc"), key.alias("key"))
     drawn = F.xxhash64(F.lit(seed), F.col("doc.doc_id"), F.col("doc.text"))
-    uniform = (F.shiftrightunsigned(drawn, 11).cast("double") + 0.5) / F.lit(float(2**53))
+
+    def times(number: Column) -> Column:
+        uniform = (F.shiftrightunsigned(number, 11).cast("double") + 0.5) / F.lit(float(2**53))
+        return F.size(F.filter("upto", lambda p: p <= uniform))
+
+    # Poisson numbers add up to a Poisson number of the summed rate.
+    more = F.aggregate(
+        F.sequence(F.lit(2).cast("long"), F.col("draws")), times(drawn), lambda n, i: n + times(F.xxhash64(drawn, i))
+    )
     copies = (
         rows.join(rates, F.col("key") == F.col("rate_key"))
-        .select("doc", drawn.alias("drawn"), F.size(F.filter("upto", lambda p: p <= uniform)).alias("times"))
+        .select("doc", drawn.alias("drawn"), F.when(F.col("draws") > 1, more).otherwise(times(drawn)).alias("times"))
         .where("times > 0")
         .select("doc", "drawn", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("copy"))
         .withColumn("place", F.xxhash64("drawn", "copy", F.lit(seed)))

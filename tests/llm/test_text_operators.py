@@ -44,6 +44,16 @@ def test_mixture_follows_weights_and_repeats_itself(spark):
     assert mixing.mix_sources(docs.limit(0), weights).count() == 0
 
 
+def test_high_rates_keep_mean_and_spread(spark):
+    # 40 tiny documents of one source must make up as many bytes as a thousand times the other's.
+    docs = documents(spark, ["a"] * 40 + ["b" * 400_000], lambda i: "tiny" if i < 40 else "big")
+    weights = spark.createDataFrame([("tiny", 1.0), ("big", 1.0)], "source string, weight double")
+    mixed = mixing.mix_sources(docs, weights).where("source = 'tiny'")
+    times = np.array([r["count"] for r in mixed.groupBy("doc_id").count().collect()])
+    assert len(times) == 40 and abs(times.mean() - 5000.5) < 5 * (5000 / 40) ** 0.5
+    assert 0.6 < times.std() / 5000**0.5 < 1.5
+
+
 def test_growing_moves_slots_only_to_even_out_bytes(spark, tmp_path):
     rng = random.Random(1)
     docs = documents(spark, ["y" * rng.randint(0, 900) for _ in range(3000)] + [None])
