@@ -80,14 +80,20 @@ _NFC = _normalizer("NFC")
 _NFKC = _normalizer("NFKC")
 
 
+def _normalized(c, normalize) -> Column:
+    """Plain ASCII is in every normal form already, so only other texts go through Python."""
+    text = _col(c)
+    return F.coalesce(normalize(F.when(text.rlike(r"[^\x00-\x7F]"), text)), text)
+
+
 def nfc(c) -> Column:
     """Unicode NFC of a text column (null stays null)."""
-    return _NFC(_col(c))
+    return _normalized(c, _NFC)
 
 
 def nfkc(c) -> Column:
     """Unicode NFKC of a text column (null stays null)."""
-    return _NFKC(_col(c))
+    return _normalized(c, _NFKC)
 
 
 WHITESPACE = r"[\s\p{Z}]"

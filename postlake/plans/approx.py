@@ -1,7 +1,7 @@
 """Approximate and sampled analytics for dashboards over very large volumes.
 
-* Distinct counts use HyperLogLog++ (``approx_count_distinct``): fixed-size
-  registers per group, merged map-side, so no distinct value is shuffled.
+* Distinct counts use HyperLogLog: sketches of bounded size, merged map-side, so
+  no distinct value is shuffled.
 * Quantiles use Spark's mergeable quantile summaries (``percentile_approx``).
 * The top hashtags use an exact partial/final count and a top-k take: the
   tag vocabulary, not the occurrences, is what crosses the shuffle.
@@ -29,18 +29,28 @@ from postlake.session import checkpoint_root
 
 # Relative standard deviation of the HyperLogLog++ sketches (2^12 registers).
 HLL_RSD = 0.02
+# Each post's sketch of its commenters has 2^12 registers: a standard error below 2 %.
+SKETCH_BITS = 12
 # Accuracy of the quantile summaries: rank error about n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_commenters(posts: DataFrame, comments: DataFrame) -> DataFrame:
-    """Estimated distinct commenters per post owner (HyperLogLog++)."""
+    """Estimated distinct commenters per post owner.
+
+    Each post's commenters become one sketch, and only the sketches are joined to
+    the posts' owners and merged, however many comments there are.
+    """
     owners = posts.where(F.col("owner").isNotNull()).select("post_key", F.col("owner").alias("account"))
-    commenters = comments.where(F.col("owner").isNotNull()).select("post_key", "owner")
+    sketches = (
+        comments.where(F.col("owner").isNotNull())
+        .groupBy("post_key")
+        .agg(F.hll_sketch_agg("owner", SKETCH_BITS).alias("people"))
+    )
     return (
-        commenters.join(owners, "post_key")
+        sketches.join(owners, "post_key")
         .groupBy("account")
-        .agg(F.approx_count_distinct("owner", HLL_RSD).alias("estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("people")).alias("estimate"))
     )
 
 
@@ -228,13 +238,13 @@ def near_duplicate_pairs(
     across = similar.join(ma, "x").join(mb, "y").select("pa", "pb", "similarity")
     within = (
         ma.alias("m1").join(mb.alias("m2"), F.col("m1.x") == F.col("m2.y"))
-        .where(F.col("pa") != F.col("pb"))
+        .where(F.col("pa") < F.col("pb"))
         .select("pa", "pb", F.lit(1.0).alias("similarity"))
     )
-    pairs = across.unionByName(within)
-    return pairs.select(
+    # A post has one set, and two sets are compared once, so no pair comes twice.
+    return across.unionByName(within).select(
         F.least("pa", "pb").alias("post_a"), F.greatest("pa", "pb").alias("post_b"), "similarity"
-    ).dropDuplicates(["post_a", "post_b"])
+    )
 
 
 def approx_caption_near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

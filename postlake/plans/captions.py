@@ -114,10 +114,9 @@ def hashtag_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
     return hashtag_pairs(inputs(spark, folder).table("feed_posts"))
 
 
-def mention_edges(posts: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Who mentions whom: per (owner, mentioned account) the distinct posts and
-    occurrences, and whether the target is a known profile."""
-    edges = (
+def mention_counts(posts: DataFrame) -> DataFrame:
+    """Who mentions whom: per (owner, mentioned account) the distinct posts and occurrences."""
+    return (
         mention_occurrences(posts.where(F.col("owner").isNotNull()), "owner")
         .groupBy(F.col("owner").alias("source"), F.col("mention").alias("target"))
         .agg(
@@ -125,6 +124,11 @@ def mention_edges(posts: DataFrame, profiles: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("occurrences"),
         )
     )
+
+
+def mention_edges(posts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``mention_counts`` with whether the target is a known profile."""
+    edges = mention_counts(posts)
     known = profiles.select(F.col("username").alias("target"), F.lit(True).alias("known"))
     return edges.join(known, "target", "left").select(
         "source", "target", "posts", "occurrences",
@@ -324,10 +328,10 @@ def hashtag_pair_lift_job(spark: SparkSession, folder: str) -> DataFrame:
     return hashtag_pair_lift(inputs(spark, folder).table("feed_posts"))
 
 
-def mutual_mentions(posts: DataFrame, profiles: DataFrame) -> DataFrame:
+def mutual_mentions(posts: DataFrame) -> DataFrame:
     """Pairs of accounts that mention each other in captions, with the posts
     each way (account_a < account_b)."""
-    edges = mention_edges(posts, profiles).where(F.col("source") != F.col("target"))
+    edges = mention_counts(posts).where(F.col("source") != F.col("target"))
     fwd = edges.select(F.col("source").alias("account_a"), F.col("target").alias("account_b"),
                        F.col("posts").alias("posts_a_to_b"))
     back = edges.select(F.col("target").alias("account_a"), F.col("source").alias("account_b"),
@@ -337,8 +341,7 @@ def mutual_mentions(posts: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def mutual_mentions_job(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts that mention each other."""
-    run = inputs(spark, folder)
-    return mutual_mentions(run.table("feed_posts"), run.table("profiles"))
+    return mutual_mentions(inputs(spark, folder).table("feed_posts"))
 
 
 HASHTAG_PAIR_LIFT_SQL = f"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.operators.graph import component_sizes, connected_components, pagerank
-from postlake.plans.captions import hashtag_occurrences, mention_edges
+from postlake.plans.captions import hashtag_occurrences, mention_counts
 from postlake.plans.context import inputs
 from postlake.plans.engagement import dedup_feed_comments
 from postlake.session import checkpoint_root
@@ -63,11 +63,11 @@ def hashtag_components_job(spark: SparkSession, folder: str) -> DataFrame:
     return hashtag_components(inputs(spark, folder).table("feed_posts"))
 
 
-def mention_pagerank(posts: DataFrame, profiles: DataFrame) -> DataFrame:
+def mention_pagerank(posts: DataFrame) -> DataFrame:
     """PageRank (damping 0.85) of the mention graph without self-mentions,
     edges weighted by occurrences."""
     edges = (
-        mention_edges(posts, profiles)
+        mention_counts(posts)
         .where(F.col("source") != F.col("target"))
         .select(
             F.col("source").alias("src"),
@@ -80,5 +80,4 @@ def mention_pagerank(posts: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def mention_pagerank_job(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts ranked by influence in the mention graph."""
-    run = inputs(spark, folder)
-    return mention_pagerank(run.table("feed_posts"), run.table("profiles"))
+    return mention_pagerank(inputs(spark, folder).table("feed_posts"))

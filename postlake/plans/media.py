@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from postlake.plans.context import start
 from postlake.plans.ingest import document_id, parse_raw_files
+from postlake.sinks.layers import stored_copy
 from postlake.sources.files import is_media_name
 
 
@@ -51,11 +52,14 @@ def media_inventory_job(spark: SparkSession, folder: str) -> DataFrame:
 def media_duplicates(media: DataFrame) -> DataFrame:
     """Files stored more than once under different names (identical bytes).
 
-    Files are grouped by SHA-256 and length of their content, so only the
-    digests shuffle, never the bytes.
+    Files are grouped by SHA-256 and length of their content.  These digests are
+    stored first, so the bytes are read once and never shuffled.
     """
-    digests = media.where(F.length("content") > 0).select(
-        "path", F.sha2("content", 256).alias("_h"), F.length("content").alias("_n")
+    digests = stored_copy(
+        media.where(F.length("content") > 0).select(
+            "path", F.sha2("content", 256).alias("_h"), F.length("content").alias("_n")
+        ),
+        "media-digests",
     )
     groups = (
         digests.groupBy("_h", "_n")

@@ -14,12 +14,12 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer, OneHotEncoder, VectorAssembler
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlake.functions.media import feed_media
-from postlake.functions.text import caption_hashtags, caption_mentions
+from postlake.functions.text import WORD_PATTERN, caption_hashtags, caption_mentions
 from postlake.plans.context import inputs
 from postlake.plans.profiles import latest_profiles
 from postlake.session import checkpoint_root
@@ -58,15 +58,15 @@ def likes_regression(posts: DataFrame, profiles: DataFrame, cutoff=PUBLISH_CUTOF
     """Predicted likes for posts published on or after ``cutoff``.
 
     A ridge regression on ``ln(1 + likes)``, trained on the posts before
-    ``cutoff`` with known likes.  The penalty is chosen by five-fold
-    cross-validation on the training posts: when the features carry little signal the strongest
+    ``cutoff`` with known likes.  The penalty is the one of four that
+    does best on a quarter of the training posts, held out: when the features carry little signal the strongest
     penalty wins and predictions shrink toward the mean, so the model never
     does much worse than the mean; when they do carry signal it is kept.
     Predictions are ``exp(y) - 1`` clipped at zero.
     """
     feats = post_features(posts, profiles)
     before = F.col("date") < F.lit(cutoff)
-    # Cross-validation scans the training rows once per fold and setting:
+    # The training rows are scanned once for each penalty:
     # derive the features once and checkpoint them.
     checkpoint_root(posts.sparkSession)
     train = feats.where(before & F.col("likes").isNotNull()).withColumn(
@@ -81,10 +81,10 @@ def likes_regression(posts: DataFrame, profiles: DataFrame, cutoff=PUBLISH_CUTOF
         ridge,
     ])
     grid = ParamGridBuilder().addGrid(
-        ridge.regParam, [0.0, 0.01, 0.1, 1.0, 10.0, 100.0, 1000.0]
+        ridge.regParam, [0.0, 0.1, 10.0, 1000.0]
     ).build()
-    search = CrossValidator(
-        estimator=pipeline, estimatorParamMaps=grid, numFolds=5, seed=11, parallelism=4,
+    search = TrainValidationSplit(
+        estimator=pipeline, estimatorParamMaps=grid, trainRatio=0.75, seed=11, parallelism=4,
         evaluator=RegressionEvaluator(labelCol="label", metricName="rmse"),
     )
     model = search.fit(train).bestModel
@@ -99,21 +99,25 @@ def likes_regression_job(spark: SparkSession, folder: str) -> DataFrame:
     return likes_regression(run.table("feed_posts"), run.table("profiles"))
 
 
-def caption_topic_clusters(posts: DataFrame, topics: int = 8, top_terms: int = 5, seed: int = 5) -> DataFrame:
+def caption_topic_clusters(
+    posts: DataFrame, topics: int = 8, top_terms: int = 5, seed: int = 5, slots: int = 1 << 16
+) -> DataFrame:
     """Topics learned from caption words and hashtags (TF-IDF + k-means on
     unit-length vectors, i.e. cosine similarity).
 
-    Returns one row per post with a caption: ``post_key, topic`` and the
+    Every word and hashtag counts, rare and short ones too.  Terms are hashed to
+    ``slots`` numbers, which bounds the size of a topic's centre; terms that share
+    a slot count as one.  Returns one row per post with a caption: ``post_key, topic`` and the
     topic's most frequent hashtags as ``topic_terms``.
     """
     tokens = F.concat(
-        F.regexp_extract_all(F.lower("caption"), F.lit(r"([\p{L}\p{N}_]{3,})"), 1),
+        F.regexp_extract_all(F.lower("caption"), F.lit(WORD_PATTERN), 1),
         F.transform(caption_hashtags("caption"), lambda h: F.concat(F.lit("#"), h)),
     )
     docs = posts.where(F.col("caption").isNotNull()).select("post_key", tokens.alias("tokens"))
     pipeline = Pipeline(stages=[
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 14),
-        IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
+        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=slots),
+        IDF(inputCol="tf", outputCol="tfidf"),
         Normalizer(inputCol="tfidf", outputCol="features", p=2.0),
         KMeans(featuresCol="features", predictionCol="topic", k=topics, seed=seed,
                maxIter=30),

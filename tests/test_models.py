@@ -40,3 +40,10 @@ def test_topics_assign_every_captioned_post(spark, small):
     posts = read_table(spark, small, "feed_posts")
     out = models.caption_topic_clusters(posts, topics=4)
     assert out.count() == posts.where("caption IS NOT NULL").count()
+
+
+def test_topics_follow_short_words_too(spark):
+    captions = ["ab cd", "ef gh"] * 10
+    posts = spark.createDataFrame([(f"p{i}", c) for i, c in enumerate(captions)], "post_key string, caption string")
+    found = {(int(r.post_key[1:]) % 2, r.topic) for r in models.caption_topic_clusters(posts, topics=2).collect()}
+    assert len(found) == 2 and len({topic for _, topic in found}) == 2
