@@ -245,7 +245,7 @@ def read_incremental_silver(spark: SparkSession, silver_path: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) over the input tables, used to check the jobs.
-_CURRENT_CTE = """
+CURRENT_CTE = """
 cur AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY TRY_CAST(_ts AS BIGINT) DESC NULLS LAST,
@@ -256,7 +256,7 @@ cur AS (
 """
 
 MEDIA_BY_TYPE_SQL = f"""
-WITH {_CURRENT_CTE}
+WITH {CURRENT_CTE}
 SELECT results.media AS media, count(*) AS documents, avg(results.likes) AS avg_likes,
        avg(results.video_viewers_count) AS avg_viewers,
        avg(coalesce(len(results.comments), 0)) AS avg_comments
@@ -331,7 +331,7 @@ def like_growth_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SILVER_POSTS_CURRENT_SQL = f"""
-WITH {_CURRENT_CTE}
+WITH {CURRENT_CTE}
 SELECT results.id AS id,
        strftime(make_timestamp(results.date * 1000000), '%Y-%m-%d %H:%M:%S') AS created_date,
        results.media AS media, results.media_url AS media_url,

@@ -213,7 +213,7 @@ def caption_exact_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) over the input tables, used to check the jobs.
-_HASHTAGS_CTE = r"""
+HASHTAGS_CTE = r"""
 occ AS (
   SELECT post_key, owner, likes, date,
          unnest(range(len(hs))) AS pos, unnest(hs) AS hashtag
@@ -221,7 +221,7 @@ occ AS (
         FROM feed_posts WHERE caption IS NOT NULL))
 """
 
-_MENTIONS_CTE = r"""
+MENTIONS_CTE = r"""
 mocc AS (
   SELECT post_key, owner, unnest(range(len(ms))) AS pos, unnest(ms) AS mention
   FROM (SELECT *, regexp_extract_all(lower(caption),
@@ -230,17 +230,17 @@ mocc AS (
 """
 
 CAPTION_HASHTAGS_SQL = f"""
-WITH {_HASHTAGS_CTE}
+WITH {HASHTAGS_CTE}
 SELECT post_key, CAST(pos AS INTEGER) AS pos, hashtag FROM occ
 """
 
 CAPTION_MENTIONS_SQL = f"""
-WITH {_MENTIONS_CTE}
+WITH {MENTIONS_CTE}
 SELECT post_key, CAST(pos AS INTEGER) AS pos, mention FROM mocc
 """
 
 HASHTAG_POST_REACH_SQL = f"""
-WITH {_HASHTAGS_CTE},
+WITH {HASHTAGS_CTE},
 per_post AS (SELECT hashtag, post_key, count(*) AS occ, any_value(owner) AS owner,
                     any_value(likes) AS likes FROM occ GROUP BY hashtag, post_key)
 SELECT hashtag, sum(occ)::BIGINT AS occurrences, count(*) AS posts,
@@ -249,7 +249,7 @@ FROM per_post GROUP BY hashtag
 """
 
 HASHTAG_MONTHLY_RANK_SQL = f"""
-WITH {_HASHTAGS_CTE},
+WITH {HASHTAGS_CTE},
 m AS (SELECT strftime(date, '%Y-%m') AS month, hashtag, count(DISTINCT post_key) AS posts
       FROM occ WHERE date IS NOT NULL GROUP BY 1, 2),
 r AS (SELECT *, CAST(rank() OVER (PARTITION BY month ORDER BY posts DESC) AS INTEGER) AS rank FROM m)
@@ -257,7 +257,7 @@ SELECT month, hashtag, posts, rank FROM r WHERE rank <= 10
 """
 
 HASHTAG_PAIRS_SQL = f"""
-WITH {_HASHTAGS_CTE},
+WITH {HASHTAGS_CTE},
 d AS (SELECT DISTINCT post_key, hashtag FROM occ)
 SELECT a.hashtag AS tag_a, b.hashtag AS tag_b, count(*) AS posts
 FROM d a JOIN d b ON a.post_key = b.post_key AND a.hashtag < b.hashtag
@@ -265,7 +265,7 @@ GROUP BY 1, 2
 """
 
 MENTION_EDGES_SQL = f"""
-WITH {_MENTIONS_CTE}
+WITH {MENTIONS_CTE}
 SELECT owner AS source, mention AS target, count(DISTINCT post_key) AS posts,
        count(*) AS occurrences,
        mention IN (SELECT username FROM profiles WHERE username IS NOT NULL) AS known
@@ -273,7 +273,7 @@ FROM mocc WHERE owner IS NOT NULL GROUP BY owner, mention
 """
 
 HASHTAG_TRENDS_WEEKLY_SQL = f"""
-WITH {_HASHTAGS_CTE},
+WITH {HASHTAGS_CTE},
 w AS (SELECT CAST(date_trunc('week', date) AS DATE) AS week, hashtag,
              count(DISTINCT post_key) AS posts
       FROM occ WHERE date IS NOT NULL GROUP BY 1, 2)
@@ -283,7 +283,7 @@ FROM w LEFT JOIN w p ON p.hashtag = w.hashtag AND p.week = w.week - INTERVAL 7 D
 """
 
 ACCOUNT_HASHTAG_ROLLUP_SQL = f"""
-WITH {_HASHTAGS_CTE},
+WITH {HASHTAGS_CTE},
 o AS (SELECT * FROM occ WHERE owner IS NOT NULL)
 SELECT 'account_hashtag' AS level, owner, hashtag, count(DISTINCT post_key) AS posts
 FROM o GROUP BY owner, hashtag
@@ -345,7 +345,7 @@ def mutual_mentions_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 HASHTAG_PAIR_LIFT_SQL = f"""
-WITH {_HASHTAGS_CTE},
+WITH {HASHTAGS_CTE},
 d AS (SELECT DISTINCT post_key, hashtag FROM occ),
 n AS (SELECT count(DISTINCT post_key) AS total FROM d),
 t AS (SELECT hashtag, count(*) AS c FROM d GROUP BY hashtag),
@@ -357,7 +357,7 @@ FROM p JOIN t ta ON ta.hashtag = p.tag_a JOIN t tb ON tb.hashtag = p.tag_b, n
 """
 
 MUTUAL_MENTIONS_SQL = f"""
-WITH {_MENTIONS_CTE},
+WITH {MENTIONS_CTE},
 e AS (SELECT owner AS source, mention AS target, count(DISTINCT post_key) AS posts
       FROM mocc WHERE owner IS NOT NULL AND owner <> mention GROUP BY 1, 2)
 SELECT f.source AS account_a, f.target AS account_b, f.posts AS posts_a_to_b, b.posts AS posts_b_to_a
