@@ -106,6 +106,34 @@ def test_redaction_learns_from_the_patterns(spark):
     assert not pii.fit_judge(docs.limit(0)).trees
 
 
+def test_trees_find_what_the_patterns_miss(spark):
+    # All personal data and secrets here are made up for the test.
+    rng = random.Random(4)
+
+    def number(n):
+        return "".join(rng.choices("0123456789", k=n))
+
+    def card():
+        digits = number(15)
+        return next(digits + d for d in "0123456789" if pii.passes_luhn(digits + d))
+
+    def secret():
+        return "".join(rng.choices("0123456789abcdef", k=40))
+
+    texts = [
+        f"mail jo{number(2)}@mail{number(1)}.example.com or call +1 ({number(3)}) 555-{number(4)} from {number(2)}.1.2.3, "
+        f'paid by {card()} and not {number(15)}x, token = "{secret()}" end' for _ in range(600)
+    ]
+    judge = pii.fit_judge(documents(spark, texts))
+    missed = [("call (212) 555-0187 now", "phone"), ("write to ann22 (at) mail3.example.com now", "email"),
+              (f'the token = "{secret()}" ends', "secret")]
+    for text, kind in missed:
+        assert not pii.pattern_spans(text) or kind == "secret"
+        assert f"[{kind}]" in pii._redact(text, pii.personal_spans(text, judge)), text
+    for text in ["on 2024-11-21 14:30 we met", 'token = "next_token_of_line"', "thanks @somebody.home", "in 1999", ""]:
+        assert pii.personal_spans(text, judge) == [], text
+
+
 def test_sampled_pieces_decode_to_the_text(spark, odd_texts):
     docs = documents(spark, odd_texts)
     model = piece_sampling.piece_model()
