@@ -182,3 +182,20 @@ def test_raw_file_ingest_processes_each_file_once_across_restarts(spark, tmp_pat
                     ("posts/c_20240602.json", "k3"), ("posts/e_20240602.json", "u1")]
     bad = sorted(tuple(r) for r in quarantined_files(spark, out["quarantine"]).collect())
     assert bad == [("posts/b_20240601.json", "malformed"), ("posts/d_20240602.JSON", "name")]
+
+
+def test_raw_file_ingest_lists_a_batch_in_few_tasks(spark, tmp_path):
+    from postlake.streaming.ingest import ingest_raw_files, ingested_documents, read_raw_file_stream
+
+    landing, out = tmp_path / "landing", str(tmp_path / "bronze")
+    landing.mkdir()
+    count = 4 * spark.sparkContext.defaultParallelism + 33
+    for i in range(count):
+        (landing / f"{i}.json").write_text('{"k": {"date": 1}}')
+    query = ingest_raw_files(read_raw_file_stream(spark, str(landing)), str(landing), out, str(tmp_path / "quarantine"),
+                             str(tmp_path / "ckpt"), "https://m.example")
+    query.awaitTermination()
+    assert ingested_documents(spark, out).count() == count
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) < count
