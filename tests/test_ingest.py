@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from postlake.plans import exports, ingest, media, silver
 from postlake.plans.bronze import comments_array_to_map
 from postlake.schemas import FEED_COMMENTS, MEDIA_FILES, RAW_POST_FILES
+from postlake.sinks import documents
 from postlake.sinks.documents import insert_documents, write_json_documents
 from postlake.sinks.layers import SchemaChangeError, overwrite_layer
 from postlake.sources.files import read_json_documents
@@ -353,3 +354,11 @@ def test_comments_without_a_body_come_back_from_bronze_as_null(spark, tmp_path):
     stored = ingest.flatten_envelopes(spark.read.parquet(folder)).select(F.map_entries("comments")).first()[0]
     assert [(e["key"], e["value"] and e["value"]["author"]) for e in stored] == [("7", None), ("8", "ann")]
     assert stored == docs.select(F.map_entries("comments")).first()[0]
+
+
+def test_long_documents_are_written_in_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(documents, "PIECE", 5)
+    texts = {"a": "", "b": "12345", "c/d": "zażółć 👏 " * 50, "c/e": "123456"}
+    written = documents.write_files(spark.createDataFrame(list(texts.items()), "name string, text string"), str(tmp_path), "name", "text", 1)
+    assert {name: (tmp_path / name).read_text(encoding="utf-8") for name in texts} == texts
+    assert {r["name"]: r["bytes"] for r in written.collect()} == {name: len(text.encode()) for name, text in texts.items()}
