@@ -362,3 +362,11 @@ def test_long_documents_are_written_in_pieces(spark, tmp_path, monkeypatch):
     written = documents.write_files(spark.createDataFrame(list(texts.items()), "name string, text string"), str(tmp_path), "name", "text", 1)
     assert {name: (tmp_path / name).read_text(encoding="utf-8") for name in texts} == texts
     assert {r["name"]: r["bytes"] for r in written.collect()} == {name: len(text.encode()) for name, text in texts.items()}
+
+
+def test_files_are_opened_once(spark, tmp_path):
+    for name, text in {"a b+.json": "{}", "c.json": "", "d.txt": "x"}.items():
+        (tmp_path / name).write_text(text)
+    read = read_json_documents(spark, str(tmp_path))
+    (tmp_path / "a b+.json").unlink()
+    assert {(r["path"].rsplit("/", 1)[1], r["json"]) for r in read.collect()} == {("a b+.json", "{}"), ("c.json", "")}
