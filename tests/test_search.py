@@ -10,6 +10,7 @@ from sqlcheck import duck, sample_folders
 
 from postlake.plans import search
 from postlake.plans.engagement import DEDUP_FEED_COMMENTS_SQL
+from postlake.versions import replace_rows
 
 
 def words_of(text):
@@ -61,3 +62,24 @@ def test_searches_read_the_index_only(spark, tmp_path):
     assert "word" in found._jdf.queryExecution().executedPlan().toString().split("PushedFilters")[1][:80]
     search.build_search_index(posts.limit(0), comments, path)
     assert search.search_posts(spark, path, ("bar",)).count() == 0
+
+
+def test_all_words_are_shuffled_once_to_lay_out_the_index(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def kept(index, path):
+        plans.append(index._jdf.queryExecution().executedPlan().toString())
+        return replace_rows(index, path)
+
+    monkeypatch.setattr(search, "replace_rows", kept)
+    posts = spark.createDataFrame(
+        [("a", "red car"), ("a", "red car"), (None, "red bus"), ("b", None), ("c", "blue car CAR")], "post_key string, caption string")
+    comments = spark.createDataFrame(
+        [("b", 1, 1, "red"), ("b", 2, 2, None), (None, 1, 1, "red blue")], "post_key string, seq long, id long, text string")
+    path = os.path.join(tmp_path, "index")
+    search.build_search_index(posts, comments, path)
+    assert plans[0].count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plans[0]
+    # A post without a key can't be found, but its words count in what others are worth.
+    found = {(r.search, r.post_key): r.score for r in search.search_posts(spark, path, ("red", "car", "blue", "bus")).collect()}
+    assert found == {
+        ("blue", "c"): 1.150886, ("car", "c"): 1.05536, ("car", "a"): 0.939527, ("red", "b"): 0.677596, ("red", "a"): 0.578435}
