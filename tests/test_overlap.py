@@ -26,3 +26,11 @@ def test_only_the_best_others_leave_a_task(monkeypatch, common):
         expected |= {(i, j, n, similarity) for similarity, i, j, n in pairs if similarity >= last}
     found = [tuple(r.values()) for t in overlap.best_others(table, table, 5) for r in t.to_pylist()]
     assert set(found) == expected and len(found) == len(expected) < 300 * 20
+
+
+@pytest.mark.parametrize("cores", [1, 6, 200])
+@pytest.mark.parametrize("least", [0, 1, 40])
+def test_sets_are_not_copied_for_each_task(least, cores):
+    across, down = overlap.grid(least, cores)
+    assert across * down >= 3 * cores and min(across, down) >= least
+    assert across + down <= max(2 * least, 4 * cores**0.5 + 2)
