comment_word_counts: count a word's comments without shuffling every word

Symptom: Counting the words of comments shuffled several times the size of the comments.
Evidence: On 0.03 GB of comments (1.5 million) comment_word_counts wrote and read 232 MB of shuffle data each. 124 MB were one row for each word of each comment, to count distinct comments per word, and 108 MB were comments with likes, times and owners, which the counts don't use.
Fix: Each comment is one row by then, so its list of different words is counted where it is read, and only totals per word are shuffled. Of the comments themselves only the texts are.
Effect: at 1 GB of input CPU 566 -> 313 s, shuffle 2.86 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.15 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 604 -> 202 MB; at 6 GB of input CPU 2186 -> 1128 s, shuffle 17.14 -> 4.89 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 0.90 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 604 -> 470 MB; with hot keys, at 1 GB of input CPU 542 -> 335 s, shuffle 2.82 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.15 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 638 -> 235 MB.

@@ -314,11 +314,17 @@ def comment_mentions_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def comment_word_counts(comments: DataFrame) -> DataFrame:
     """Word occurrences and distinct comments per word (NFKC, lower-cased)."""
-    cur = dedup_feed_comments(comments).where(F.col("text").isNotNull())
-    occ = cur.select("post_key", "id", F.explode(words("text")).alias("word"))
-    return occ.groupBy("word").agg(
-        F.count(F.lit(1)).alias("occurrences"),
-        F.count_distinct("post_key", "id").alias("comments"),
+    cur = dedup_feed_comments(comments, ["text"]).where(F.col("text").isNotNull())
+    # Each comment is one row, so counting the rows whose list has a word needs no shuffle by word and comment.
+    different = F.when(F.col("post_key").isNotNull() & F.col("id").isNotNull(), F.array_distinct("every"))
+    lists = (
+        cur.select("post_key", "id", words("text").alias("every"))
+        .select("every", different.alias("different"))
+        .unpivot([], ["every", "different"], "list", "words")
+    )
+    return lists.select("list", F.explode("words").alias("word")).groupBy("word").agg(
+        F.count_if(F.col("list") == "every").alias("occurrences"),
+        F.count_if(F.col("list") == "different").alias("comments"),
     )
 
 

@@ -252,3 +252,14 @@ def test_comment_counts_do_not_read_comment_texts(spark, small):
     ):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "ReadSchema" in plan and "text:string" not in plan
+
+
+def test_word_counts_shuffle_comments_and_totals_only(spark):
+    at = T(2024, 1, 1)
+    rows = [("p", 1, 1, "old", at, "u", 0), ("p", 2, 1, "Wow wow  café", at, "u", 0), ("p", 3, 2, "wow CAFÉ", at, "u", 0),
+            ("q", 4, 1, "café", at, "v", 0), ("q", 5, 2, None, at, "v", 0), ("q", 6, 3, "?!", at, "v", 0),
+            # Comments without a full key count as occurrences alone.
+            (None, 7, 4, "wow hm", at, "v", 0), ("q", 8, None, "wow", at, "v", 0)]
+    found = engagement.comment_word_counts(feed_comments(spark, rows))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert {tuple(r) for r in found.collect()} == {("wow", 5, 2), ("café", 3, 3), ("hm", 1, 0)}
