@@ -10,6 +10,7 @@ from sqlcheck import duck, sample_folders
 
 from postlake.plans import search
 from postlake.plans.engagement import DEDUP_FEED_COMMENTS_SQL
+from postlake.sinks.layers import stored_copy
 from postlake.versions import replace_rows
 
 
@@ -65,13 +66,18 @@ def test_searches_read_the_index_only(spark, tmp_path):
 
 
 def test_all_words_are_shuffled_once_to_lay_out_the_index(spark, tmp_path, monkeypatch):
-    plans = []
+    plans, copies = [], {}
+
+    def stored(df, purpose):
+        copies[purpose] = stored_copy(df, purpose)
+        return copies[purpose]
 
     def kept(index, path):
         plans.append(index._jdf.queryExecution().executedPlan().toString())
         return replace_rows(index, path)
 
     monkeypatch.setattr(search, "replace_rows", kept)
+    monkeypatch.setattr(search, "stored_copy", stored)
     posts = spark.createDataFrame(
         [("a", "red car"), ("a", "red car"), (None, "red bus"), ("b", None), ("c", "blue car CAR")], "post_key string, caption string")
     comments = spark.createDataFrame(
@@ -79,6 +85,7 @@ def test_all_words_are_shuffled_once_to_lay_out_the_index(spark, tmp_path, monke
     path = os.path.join(tmp_path, "index")
     search.build_search_index(posts, comments, path)
     assert plans[0].count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plans[0]
+    assert {tuple(r) for r in copies["word-spread"].collect()} == {("red", 3), ("car", 2)}
     # A post without a key can't be found, but its words count in what others are worth.
     found = {(r.search, r.post_key): r.score for r in search.search_posts(spark, path, ("red", "car", "blue", "bus")).collect()}
     assert found == {
